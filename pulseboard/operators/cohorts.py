@@ -31,8 +31,8 @@ def cohort_retention(events: DataFrame, start, end, horizon: int = 14,
     s, e = as_date(start), as_date(end)
     # (user, day, segment) is unique here, so counting rows per cell counts distinct users.
     user_days = (events.where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
-                 .groupBy("user_id", F.to_date("time").alias("day"), F.col(segment).alias("_seg"))
-                 .agg())
+                 .select("user_id", F.to_date("time").alias("day"), F.col(segment).alias("_seg"))
+                 .distinct())
     by_user = Window.partitionBy("user_id")
     cells = (user_days.withColumn("cohort_day", F.min("day").over(by_user))
              .where(F.col("cohort_day").between(F.lit(s), F.lit(e)) & F.col("day").between(F.lit(s), F.lit(e)))
@@ -65,7 +65,7 @@ def retention_matrix(cells: DataFrame, horizon: int = 14, values=("ads", "organi
 
 def _user_weeks(events: DataFrame) -> DataFrame:
     return (events.where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
-            .groupBy("user_id", week_start("time").alias("week_start")).agg())
+            .select("user_id", week_start("time").alias("week_start")).distinct())
 
 
 def weekly_cohort_audience(events: DataFrame) -> DataFrame:

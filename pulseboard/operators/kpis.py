@@ -169,7 +169,7 @@ def week_over_week(feed_kpis: DataFrame, message_kpis: DataFrame, overlap: DataF
 
 def _user_days(events: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     return (events.where(day_range("time", lo, hi) & F.col("user_id").isNotNull())
-            .groupBy("user_id", F.to_date("time").alias("day")).agg())
+            .select("user_id", F.to_date("time").alias("day")).distinct())
 
 
 def stickiness(feed: DataFrame, messages: DataFrame, as_of, days: int = 30) -> DataFrame:
