@@ -143,7 +143,7 @@ WITH e AS (
          avg(sum_gamerounds) AS mean
   FROM game_players GROUP BY version),
 b AS (
-  SELECT g.version, 1 + len(list_filter(e.edges[2:10], x -> x < g.sum_gamerounds)) AS bin
+  SELECT g.version, 1 + len(list_filter(e.edges[2:10], lambda x: x < g.sum_gamerounds)) AS bin
   FROM game_players g JOIN e USING (version)),
 c AS (SELECT version, bin, count(*) AS units FROM b GROUP BY 1, 2),
 grid AS (SELECT version, edges, mean, unnest(range(1, 11)) AS bin FROM e)

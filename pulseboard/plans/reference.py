@@ -1,4 +1,9 @@
-"""DuckDB SQL for the queries whose results SQL can state, with the standard parameters filled in."""
+"""Reference SQL (DuckDB) of the standard runs, with the same parameters filled in.
+
+The SQL constants live beside each operator; this module fills in the
+parameters that ``plans.standard`` uses, so both can be run over the same
+tables (registered as views under their names) and compared.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +18,8 @@ def _window(as_of: dt.date, days: int):
     return (hi - dt.timedelta(days=days - 1)).isoformat(), hi.isoformat()
 
 
-def oracle_queries() -> dict[str, str]:
+def standard_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL stating the same result as the standard run."""
     day = s.DAY.isoformat()
     lo30, hi30 = _window(s.AS_OF, 30)
     lo14, hi14 = _window(s.AS_OF, 14)
