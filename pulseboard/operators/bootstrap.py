@@ -31,26 +31,44 @@ def _replicated(units: DataFrame, key: Sequence[str], reps: int, seed: int) -> D
     return exploded.withColumn("_w", poisson_weight(seed, F.col("replicate"), *key))
 
 
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint", "boolean")
+
+
+def _exact_type(df: DataFrame, col: str) -> str:
+    """Type in which weighted sums are exact, so replicates do not depend on summation order."""
+    return "bigint" if dict(df.dtypes).get(col) in _INTEGRAL else "decimal(38,12)"
+
+
+def _weighted_sum(col: str, kind: str):
+    return F.sum(F.col("_w").cast(kind) * F.col(col).cast(kind)).cast("double")
+
+
 def bootstrap_mean(units: DataFrame, arm: str, value: str, key: Sequence[str], reps: int = 2000,
                    seed: int = 0, by: Sequence[str] = (), normalize: str = "units") -> DataFrame:
-    """Replicates of an arm's mean: ``sum(w * x) / n`` (or ``/ sum(w)`` with ``normalize='weights'``)."""
-    x = F.col(value).cast("double")
+    """Replicates of an arm's mean: ``sum(w * x) / n`` (or ``/ sum(w)`` with ``normalize='weights'``).
+
+    Weighted sums are taken in exact integer or decimal arithmetic and divided
+    once, so the same seed gives bit-identical replicates however the units
+    are partitioned.
+    """
+    kind = _exact_type(units, value)
+    x = F.col(value).cast("int") if dict(units.dtypes).get(value) == "boolean" else F.col(value)
     units = units.where(x.isNotNull()).select(*by, arm, *key, x.alias("_x"))
     rep = _replicated(units, key, reps, seed)
     den = F.count(F.lit(1)) if normalize == "units" else F.sum("_w")
     return (rep.groupBy(*by, arm, "replicate")
-            .agg(F.try_divide(F.sum(F.col("_w") * F.col("_x")), den.cast("double")).alias("estimate"))
+            .agg(F.try_divide(_weighted_sum("_x", kind), den.cast("double")).alias("estimate"))
             .select(*by, arm, F.col("replicate").cast("int"), "estimate"))
 
 
 def bootstrap_ratio(units: DataFrame, arm: str, num: str, den: str, key: Sequence[str],
                     reps: int = 2000, seed: int = 0, by: Sequence[str] = ()) -> DataFrame:
     """Replicates of an arm's ratio of sums, one weight per unit shared by both sums."""
-    units = units.select(*by, arm, *key, F.col(num).cast("double").alias("_n"),
-                         F.col(den).cast("double").alias("_d"))
+    kn, kd = _exact_type(units, num), _exact_type(units, den)
+    units = units.select(*by, arm, *key, F.col(num).alias("_n"), F.col(den).alias("_d"))
     rep = _replicated(units, key, reps, seed)
     return (rep.groupBy(*by, arm, "replicate")
-            .agg(F.try_divide(F.sum(F.col("_w") * F.col("_n")), F.sum(F.col("_w") * F.col("_d"))).alias("estimate"))
+            .agg(F.try_divide(_weighted_sum("_n", kn), _weighted_sum("_d", kd)).alias("estimate"))
             .select(*by, arm, F.col("replicate").cast("int"), "estimate"))
 
 

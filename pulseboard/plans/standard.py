@@ -327,9 +327,13 @@ def mann_whitney(spark, data_dir):
         .select("n_control", "n_treatment", "u", "z", "p_value", "significant")
 
 
-def aa_test(spark, data_dir, k=500, reps=10000, seed=SEED):
-    units = unit_metrics(spark, data_dir, arms=(2, 3))
-    return sampling.aa_test(units, "exp_group", "ctr", (2, 3), ["user_id"], k, reps, seed)
+# Groups 0 and 3 see the same feed; group 2 is the treatment arm of the CTR experiment.
+AA_ARMS = (0, 3)
+
+
+def aa_test(spark, data_dir, k=500, reps=10000, seed=SEED, arms=AA_ARMS):
+    units = unit_metrics(spark, data_dir, arms=arms)
+    return sampling.aa_test(units, "exp_group", "ctr", arms, ["user_id"], k, reps, seed)
 
 
 def aa_false_positive_rate(spark, data_dir, alpha=0.05):
