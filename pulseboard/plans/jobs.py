@@ -22,6 +22,7 @@ from pulseboard.operators.kpis import (feed_daily_kpis, kpi_report_rows, message
                                        service_user_days, stickiness, week_over_week)
 from pulseboard.operators.profiles import impute_capped
 from pulseboard.operators.rfm import rfm_segments
+from pulseboard.session import checkpoint_root
 from pulseboard.sources.sinks import overwrite_partition, read_partition
 
 MART_SCHEMA = T.StructType([
@@ -135,9 +136,19 @@ def _test_rows(obs: DataFrame, control: str, treatment: str, welch_tests, rank_t
     return welch.unionByName(rank).withColumn("significant", F.col("p_value") < 0.05)
 
 
+def _reused(df: DataFrame) -> DataFrame:
+    """Checkpoint a result that several branches of one plan read, so the log is scanned once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ctr_experiment_run(feed: DataFrame, start, end, control: int = 1, treatment: int = 2) -> DataFrame:
-    """CTR experiment: Welch and rank tests on per-user CTR, smoothed CTR, bucket CTR and linearized likes."""
-    units = unit_metrics(feed, start, end, arms=(control, treatment))
+    """CTR experiment: Welch and rank tests on per-user CTR, smoothed CTR, bucket CTR and linearized likes.
+
+    The per-user units feed five tests; they are aggregated from the log once
+    and checkpointed, instead of once per test.
+    """
+    units = _reused(unit_metrics(feed, start, end, arms=(control, treatment)))
     obs = (_observations(units.where(F.col("ctr").isNotNull()), "ctr", "exp_group", "ctr")
            .unionByName(_observations(smoothed_ratio(units).where(F.col("smoothed_ctr").isNotNull()),
                                       "smoothed", "exp_group", "smoothed_ctr"))
@@ -214,7 +225,7 @@ def experiment_scorecard(feed: DataFrame, players: DataFrame, revenue_rows: Data
     All observations are stacked as (experiment, metric, arm, value) so every
     statistic is one grouped aggregation keyed by (experiment, metric).
     """
-    units = unit_metrics(feed, ctr_start, ctr_end, arms=(1, 2))
+    units = _reused(unit_metrics(feed, ctr_start, ctr_end, arms=(1, 2)))
 
     def obs(df, experiment, arm, value, metric, control, treatment):
         a = F.col(arm)
