@@ -23,7 +23,7 @@ from pulseboard.operators.kpis import (feed_daily_kpis, kpi_report_rows, message
 from pulseboard.operators.profiles import impute_capped
 from pulseboard.operators.rfm import rfm_segments
 from pulseboard.session import checkpoint_root
-from pulseboard.sources.sinks import overwrite_partition, read_partition
+from pulseboard.sources.sinks import overwrite_partition, read_partition, register_partitioned_table
 
 MART_SCHEMA = T.StructType([
     T.StructField("dimension", T.StringType()), T.StructField("dimension_value", T.StringType()),
@@ -54,16 +54,20 @@ TEST_RESULT_COLUMNS = ["n_control", "n_treatment", "statistic", "p_value", "effe
 
 
 def daily_activity_mart_load(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of,
-                             location: str) -> DataFrame:
+                             location: str, table: str | None = None) -> DataFrame:
     """Build the activity mart of the day before ``as_of``, store it as that day's partition, read it back.
 
     The table at ``location`` is partitioned by ``event_date``; only the
     partition of that day is rewritten, so a rerun replaces it and other days
-    stay untouched.  A day without activity leaves an empty partition.
+    stay untouched.  A day without activity leaves an empty partition.  With
+    ``table`` the location is also registered in the catalog under that name
+    (created if absent, partitions recovered after the write).
     """
     day = as_date(as_of) - dt.timedelta(days=1)
     mart = daily_dimension_mart(feed, messages, day).drop("event_date")
     overwrite_partition(mart.select(*MART_SCHEMA.fieldNames()), location, "event_date", day)
+    if table:
+        register_partitioned_table(spark, table, location, MART_SCHEMA, "event_date", T.DateType())
     back = read_partition(spark, location, MART_SCHEMA, "event_date", day, T.DateType())
     return back.select("event_date", *MART_SCHEMA.fieldNames())
 

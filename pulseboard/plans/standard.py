@@ -85,10 +85,12 @@ def dimension_mart(spark, data_dir, day=DAY):
     return activity.daily_dimension_mart(_feed(spark, data_dir), _messages(spark, data_dir), day)
 
 
-def daily_activity_mart_load(spark, data_dir, as_of=AS_OF, location=None):
-    location = location or _home(spark, data_dir, "activity_mart")
+def daily_activity_mart_load(spark, data_dir, as_of=AS_OF, location=None, table=None):
+    if location is None:
+        location = _home(spark, data_dir, "activity_mart")
+        table = table or "activity_mart_" + location.rsplit("/", 1)[-1]
     return jobs.daily_activity_mart_load(spark, _feed(spark, data_dir), _messages(spark, data_dir), as_of,
-                                         location)
+                                         location, table)
 
 
 # --- cohorts ---------------------------------------------------------------------------------

@@ -26,6 +26,16 @@ def test_mart_load_is_idempotent_per_day(spark, sf001, scratch):
     assert per_day[dt.date(2024, 4, 20)] == n
 
 
+def test_mart_is_registered_as_a_partitioned_table(spark, sf001, scratch):
+    loc = f"{scratch}/mart"
+    standard.daily_activity_mart_load(spark, sf001, dt.date(2024, 4, 21), location=loc, table="mart_test")
+    standard.daily_activity_mart_load(spark, sf001, dt.date(2024, 4, 22), location=loc, table="mart_test")
+    parts = {r.partition for r in spark.sql("SHOW PARTITIONS mart_test").collect()}
+    assert parts == {"event_date=2024-04-20", "event_date=2024-04-21"}
+    n = spark.sql("SELECT count(*) AS n FROM mart_test WHERE event_date = DATE'2024-04-20'").first().n
+    assert n == standard.dimension_mart(spark, sf001).count()
+
+
 def test_mart_load_of_a_quiet_day_empties_the_partition(spark, sf001, scratch):
     loc = f"{scratch}/mart"
     standard.daily_activity_mart_load(spark, sf001, dt.date(2024, 4, 21), location=loc)
