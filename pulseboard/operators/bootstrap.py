@@ -54,11 +54,15 @@ def bootstrap_mean(units: DataFrame, arm: str, value: str, key: Sequence[str], r
     kind = _exact_type(units, value)
     x = F.col(value).cast("int") if dict(units.dtypes).get(value) == "boolean" else F.col(value)
     units = units.where(x.isNotNull()).select(*by, arm, *key, x.alias("_x"))
-    rep = _replicated(units, key, reps, seed)
-    den = F.count(F.lit(1)) if normalize == "units" else F.sum("_w")
-    return (rep.groupBy(*by, arm, "replicate")
-            .agg(F.try_divide(_weighted_sum("_x", kind), den.cast("double")).alias("estimate"))
-            .select(*by, arm, F.col("replicate").cast("int"), "estimate"))
+    # Units with weight 0 add nothing to a replicate's sums; only the unit count needs them.
+    rep = _replicated(units, key, reps, seed).where(F.col("_w") > 0)
+    sums = rep.groupBy(*by, arm, "replicate").agg(_weighted_sum("_x", kind).alias("_s"),
+                                                   F.sum("_w").alias("_sw"))
+    sizes = units.groupBy(*by, arm).agg(F.count(F.lit(1)).alias("_n"))
+    den = F.col("_n") if normalize == "units" else F.col("_sw")
+    return (sums.join(sizes, [*by, arm])
+            .select(*by, arm, F.col("replicate").cast("int"),
+                    F.try_divide(F.col("_s"), den.cast("double")).alias("estimate")))
 
 
 def bootstrap_ratio(units: DataFrame, arm: str, num: str, den: str, key: Sequence[str],

@@ -106,8 +106,9 @@ def density(df: DataFrame, value: str, by: str, grid: int = 200) -> DataFrame:
                           "_lo", "_hi")
     points = points.withColumn("x", F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo")) / F.lit(grid - 1))
     counts = vals.groupBy("arm", "_x").agg(F.count(F.lit(1)).alias("_c"))
-    # One row per (group, point): bounded by the grid parameter and the group count.
-    pairs = counts.join(F.broadcast(points.select("arm", "point", "x", "_h")), "arm")
+    # Groups x grid points is small; AQE broadcasts it once its measured size is known,
+    # and falls back to a skew-split shuffle join if it is not.
+    pairs = counts.join(points.select("arm", "point", "x", "_h"), "arm")
     z = (F.col("x") - F.col("_x")) / F.col("_h")
     sums = pairs.groupBy("arm", "point").agg(F.sum(F.col("_c") * F.exp(-z * z / 2)).alias("_s"))
     return (sums.join(points.select("arm", "point", "x", "_n", "_h"), ["arm", "point"])
