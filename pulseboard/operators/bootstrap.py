@@ -54,15 +54,25 @@ def bootstrap_mean(units: DataFrame, arm: str, value: str, key: Sequence[str], r
     kind = _exact_type(units, value)
     x = F.col(value).cast("int") if dict(units.dtypes).get(value) == "boolean" else F.col(value)
     units = units.where(x.isNotNull()).select(*by, arm, *key, x.alias("_x"))
-    # Units with weight 0 add nothing to a replicate's sums; only the unit count needs them.
+    sizes = units.groupBy(*by, arm).agg(F.count(F.lit(1)).alias("_n"))
+    if normalize == "units":
+        # Units with value 0 or weight 0 add nothing to sum(w * x), so only the others are
+        # replicated (revenue is mostly 0).  The (group, replicate) grid restores replicates
+        # that no nonzero unit reached; it holds groups x reps rows, whatever the data size.
+        rep = _replicated(units.where(F.col("_x") != 0), key, reps, seed).where(F.col("_w") > 0)
+        sums = rep.groupBy(*by, arm, "replicate").agg(_weighted_sum("_x", kind).alias("_s"))
+        grid = sizes.select(*by, arm, "_n", F.explode(F.sequence(F.lit(1), F.lit(int(reps)))).alias("replicate"))
+        return (grid.join(sums, [*by, arm, "replicate"], "left")
+                .select(*by, arm, F.col("replicate").cast("int"),
+                        F.try_divide(F.coalesce(F.col("_s"), F.lit(0.0)), F.col("_n").cast("double"))
+                        .alias("estimate")))
+    # Units with weight 0 add nothing to a replicate's sums.
     rep = _replicated(units, key, reps, seed).where(F.col("_w") > 0)
     sums = rep.groupBy(*by, arm, "replicate").agg(_weighted_sum("_x", kind).alias("_s"),
                                                    F.sum("_w").alias("_sw"))
-    sizes = units.groupBy(*by, arm).agg(F.count(F.lit(1)).alias("_n"))
-    den = F.col("_n") if normalize == "units" else F.col("_sw")
     return (sums.join(sizes, [*by, arm])
             .select(*by, arm, F.col("replicate").cast("int"),
-                    F.try_divide(F.col("_s"), den.cast("double")).alias("estimate")))
+                    F.try_divide(F.col("_s"), F.col("_sw").cast("double")).alias("estimate")))
 
 
 def bootstrap_ratio(units: DataFrame, arm: str, num: str, den: str, key: Sequence[str],
