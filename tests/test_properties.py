@@ -132,6 +132,32 @@ def test_aa_splitter_is_calibrated(spark):
     assert np.all(np.abs(hist - 0.1) < 0.03)
 
 
+def test_aa_samples_have_exact_sizes(spark):
+    # Arm 0 has fewer units than k (every replicate takes all of them); arm 1 has 30 units, k = 6.
+    rows = [(0, i, float(i)) for i in range(4)] + [(1, 100 + i, float(i % 7)) for i in range(30)]
+    units = spark.createDataFrame(rows, "g int, id bigint, x double")
+    p = sampling.aa_test(units, "g", "x", (0, 1), ["id"], k=6, reps=3000, seed=11).collect()
+    assert len(p) == 3000 and {(r.n_0, r.n_1) for r in p} == {(4, 6)}
+    # Units are numbered 0..n-1 within their arm.
+    idx = sampling.dense_index(units.where("g = 1"), ["g"], ["id"])
+    assert sorted(r._idx for r in idx.collect()) == list(range(30))
+
+
+def test_aa_unit_inclusion_is_uniform(spark):
+    units = spark.createDataFrame([(1, i, float(i)) for i in range(40)] + [(2, i, 0.0) for i in range(25)],
+                                  "g int, id bigint, x double")
+    sample = sampling.replicate_samples(units, "g", "x", (1, 2), ["id"], k=10, reps=4000, seed=3)
+    per_rep = {(r.g, r.replicate): r.n for r in sample.groupBy("g", "replicate").agg(
+        F.countDistinct("id").alias("n")).collect()}
+    assert len(per_rep) == 8000 and set(per_rep.values()) == {10}
+    # Every unit enters a replicate with probability 10 / n: 0.25 in arm 1, 0.4 in arm 2.
+    freq = {(r.g, r.id): r["count"] / 4000 for r in sample.groupBy("g", "id").count().collect()}
+    assert len(freq) == 65
+    assert all(abs(f - (0.25 if g == 1 else 0.4)) < 0.03 for (g, _), f in freq.items())
+    again = sampling.replicate_samples(units, "g", "x", (1, 2), ["id"], k=10, reps=4000, seed=3)
+    assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, again.collect()))
+
+
 def test_histogram_counts_sum_to_non_null_rows(spark, odd):
     h = standard.histogram(spark, odd).groupBy("outcome").agg(F.sum("count").alias("n"))
     t = standard._trials(spark, odd).where(F.col("rounds").isNotNull()).groupBy("outcome").count()
