@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.operators import activity, anomalies, bootstrap, cohorts, experiments, kpis, profiles
+from pulseboard.operators import activity, anomalies, bootstrap, cohorts, engagement, experiments, kpis, profiles
 from pulseboard.operators import quality, rfm, sampling
 from pulseboard.plans import jobs
 from pulseboard.session import fresh_dir, shared_dir
@@ -163,6 +163,24 @@ def daily_report_run(spark, data_dir, as_of=AS_OF, outbox=None):
     return jobs.daily_report_run(spark, _feed(spark, data_dir), _messages(spark, data_dir), as_of, outbox)
 
 
+# --- feed engagement --------------------------------------------------------------------------
+
+def hourly_activity_profile(spark, data_dir):
+    return engagement.hourly_activity_profile(_feed(spark, data_dir))
+
+
+def post_popularity(spark, data_dir):
+    return engagement.post_popularity(_feed(spark, data_dir))
+
+
+def user_segments_by_activity(spark, data_dir):
+    return engagement.user_segments_by_activity(_feed(spark, data_dir))
+
+
+def activity_drop_breakdown(spark, data_dir, day=DAY, lag_days=7):
+    return engagement.activity_drop_breakdown(_feed(spark, data_dir), day, lag_days=lag_days)
+
+
 # --- anomalies -------------------------------------------------------------------------------
 
 def bucket_metrics(spark, data_dir, as_of=ALERT_AS_OF):
