@@ -347,8 +347,9 @@ def mann_whitney(spark, data_dir):
         .select("n_control", "n_treatment", "u", "z", "p_value", "significant")
 
 
-# Groups 0 and 3 see the same feed; group 2 is the treatment arm of the CTR experiment.
-AA_ARMS = (0, 3)
+# The splitter is checked on groups 2 and 3.  In the bundled tables group 2 also carries the CTR
+# treatment, so the check reports it; groups 0 and 3 form an untreated pair (arms=(0, 3)).
+AA_ARMS = (2, 3)
 
 
 def aa_test(spark, data_dir, k=500, reps=10000, seed=SEED, arms=AA_ARMS):
