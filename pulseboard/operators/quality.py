@@ -63,17 +63,17 @@ def arrival_lateness(df: DataFrame, time: str = "time", file_col: str = "_file",
 
 
 def event_log_quality(logs: dict[str, DataFrame], attributes: Sequence[str] = ("gender", "age", "os", "city"),
-                      time: str = "time") -> DataFrame:
+                      time: str = "time", zero_unknown: Sequence[str] = ("age",)) -> DataFrame:
     """Validation report per (log, day): rows, exact repeats, rows with missing or unknown values,
     and rows stored after a later event (out of time order).
 
     Each DataFrame must carry ``_file`` and ``_row`` (see :func:`with_file_position`).
-    Unknown means age 0 or a text attribute that is blank after trimming.
+    Unknown means 0 in a ``zero_unknown`` column (age; gender 0 is a real value) or a text
+    attribute that is blank after trimming.
     """
     parts = []
     for name, df in logs.items():
         data_cols = [c for c in df.columns if c not in ("_file", "_row")]
-        lat = arrival_lateness(df, time)
         missing = None
         unknown = None
         for c in attributes:
@@ -82,19 +82,32 @@ def event_log_quality(logs: dict[str, DataFrame], attributes: Sequence[str] = ("
             miss = F.col(c).isNull()
             missing = miss if missing is None else (missing | miss)
             dtype = dict(df.dtypes)[c]
-            unk = (F.col(c) == 0) if dtype in ("int", "bigint") else (F.trim(F.col(c)) == "")
+            if dtype == "string":
+                unk = F.trim(F.col(c)) == ""
+            elif c in zero_unknown:
+                unk = F.col(c) == 0
+            else:
+                continue
             unknown = unk if unknown is None else (unknown | unk)
         day = F.to_date(time).alias("day")
-        per_row = lat.select(day, *data_cols, F.coalesce(missing, F.lit(False)).alias("_miss"),
-                             F.coalesce(unknown, F.lit(False)).alias("_unk"), "late")
-        grouped = per_row.groupBy("day", *data_cols).agg(
-            F.count(F.lit(1)).alias("_m"), F.max("_miss").alias("_miss"), F.max("_unk").alias("_unk"),
-            F.count_if("late").alias("_late"))
-        parts.append(grouped.groupBy("day").agg(
+        # Exact repeats need whole rows; arrival order needs only (file, position, time), so the
+        # window over file order shuffles three columns and its count is merged per day.
+        grouped = df.select(day, *data_cols, F.coalesce(missing, F.lit(False)).alias("_miss"),
+                            F.coalesce(unknown, F.lit(False)).alias("_unk")).groupBy("day", *data_cols).agg(
+            F.count(F.lit(1)).alias("_m"), F.max("_miss").alias("_miss"), F.max("_unk").alias("_unk"))
+        content = grouped.groupBy("day").agg(
             F.sum("_m").alias("rows"), F.sum(F.col("_m") - 1).alias("exact_repeats"),
             F.sum(F.when(F.col("_miss"), F.col("_m")).otherwise(0)).alias("missing_rows"),
             F.sum(F.when(F.col("_unk"), F.col("_m")).otherwise(0)).alias("unknown_rows"),
-            F.sum("_late").alias("out_of_order_rows")).select(F.lit(name).alias("log"), "*"))
+            F.lit(0).cast("long").alias("out_of_order_rows"))
+        late = (arrival_lateness(df.select("_file", "_row", time), time).groupBy(day)
+                .agg(*[F.lit(0).cast("long").alias(c) for c in ("rows", "exact_repeats", "missing_rows",
+                                                                "unknown_rows")],
+                     F.count_if("late").alias("out_of_order_rows")))
+        parts.append(content.unionByName(late).groupBy("day")
+                     .agg(*[F.sum(c).alias(c) for c in ("rows", "exact_repeats", "missing_rows", "unknown_rows",
+                                                        "out_of_order_rows")])
+                     .select(F.lit(name).alias("log"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
