@@ -88,21 +88,87 @@ def metric_alert_run(spark: SparkSession, feed: DataFrame, messages: DataFrame,
     return read_partition(spark, outbox, ALERT_SCHEMA, "run", ts).select(*ALERT_SCHEMA.fieldNames())
 
 
-def daily_report_rows(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
-    """Report rows for the day before ``as_of``: KPI changes by section, plus stickiness."""
+FIRST_SEEN_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("first_day", T.DateType())])
+
+
+def update_first_seen_store(spark: SparkSession, events: DataFrame, location: str, through_day,
+                            lookback_days: int = 2) -> DataFrame:
+    """Bring the first-seen table at ``location`` up to ``through_day`` and return ``user_id, first_day``.
+
+    The table holds one row per user, partitioned by ``first_day``.  The first
+    run builds it from the whole log up to ``through_day``; later runs scan only
+    the days from ``lookback_days`` before the last stored first day (so rows
+    that arrived late are still counted) and store the users not seen before.
+    The days rescanned are rewritten as a whole, so a rerun gives the same table.
+    Days already covered are not rescanned when an older day is run again.
+    """
+    through = as_date(through_day)
+    stored, covered = None, None
+    try:
+        stored = spark.read.schema(FIRST_SEEN_SCHEMA).parquet(location)
+        covered = stored.agg(F.max("first_day")).first()[0]
+    except Exception as err:  # first run: the table does not exist yet
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    lo = None if covered is None else covered - dt.timedelta(days=int(lookback_days))
+    if lo is not None and lo > through:
+        return stored
+    rows = events.where(F.col("user_id").isNotNull() & F.col("time").isNotNull()
+                        & (F.col("time") < F.lit(dt.datetime.combine(through + dt.timedelta(days=1), dt.time()))))
+    if lo is not None:
+        rows = rows.where(F.col("time") >= F.lit(dt.datetime.combine(lo, dt.time())))
+    fresh = rows.groupBy("user_id").agg(F.min(F.to_date("time")).alias("first_day"))
+    if stored is not None and covered is not None:
+        fresh = fresh.join(stored.where(F.col("first_day") < F.lit(lo)).select("user_id"), "user_id", "left_anti")
+    # The new rows are stored in the shared folder before the partitions they were read against are replaced.
+    checkpoint_root(spark)
+    fresh = fresh.checkpoint(eager=True)
+    present = {r["first_day"] for r in fresh.select("first_day").distinct().collect()}
+    if present:
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("first_day").parquet(location))
+    if lo is not None:
+        empty = spark.createDataFrame([], T.StructType([FIRST_SEEN_SCHEMA["user_id"]]))
+        for i in range((covered - lo).days + 1):
+            day = lo + dt.timedelta(days=i)
+            if day not in present:
+                overwrite_partition(empty, location, "first_day", day)
+    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(location)
+
+
+def daily_report_rows(feed: DataFrame, messages: DataFrame, as_of, feed_first: DataFrame | None = None,
+                      message_first: DataFrame | None = None) -> DataFrame:
+    """Report rows for the day before ``as_of``: KPI changes by section, plus stickiness.
+
+    ``feed_first`` and ``message_first`` are stored first-seen tables (see
+    :func:`update_first_seen_store`); without them first activity is read from
+    the whole of each log.
+    """
     day = as_date(as_of) - dt.timedelta(days=1)
-    feed_k = feed_daily_kpis(feed, as_of)
-    msg_k = message_daily_kpis(messages, as_of)
+    feed_k = feed_daily_kpis(feed, as_of, first=feed_first)
+    msg_k = message_daily_kpis(messages, as_of, first=message_first)
     overlap = service_overlap(service_user_days(feed, messages, as_of, 14))
     wow = week_over_week(feed_k, msg_k, overlap, day)
     return kpi_report_rows(wow, stickiness(feed, messages, as_of))
 
 
-def daily_report_run(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of, outbox: str) -> DataFrame:
-    """Daily KPI report written to an outbox partition per ``as_of`` and read back."""
+def daily_report_run(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of, outbox: str,
+                     first_seen: str | None = None) -> DataFrame:
+    """Daily KPI report written to an outbox partition per ``as_of`` and read back.
+
+    With ``first_seen`` (a folder), each log's first-seen table is kept under it
+    and brought up to the report day, so a run reads the recent days of the
+    logs instead of their whole history.
+    """
     d = as_date(as_of)
-    rows = daily_report_rows(feed, messages, d).select(F.lit(d).alias("as_of"), "section", "metric", "value",
-                                                      "week_ago", "change_pct", "line")
+    firsts = {}
+    if first_seen:
+        last = d - dt.timedelta(days=1)
+        base = first_seen.rstrip("/")
+        firsts = {"feed_first": update_first_seen_store(spark, feed, f"{base}/feed", last),
+                  "message_first": update_first_seen_store(spark, messages, f"{base}/messages", last)}
+    rows = daily_report_rows(feed, messages, d, **firsts).select(F.lit(d).alias("as_of"), "section", "metric",
+                                                                "value", "week_ago", "change_pct", "line")
     overwrite_partition(rows, outbox, "run", d)
     return read_partition(spark, outbox, REPORT_SCHEMA, "run", d).select(*REPORT_SCHEMA.fieldNames())
 

@@ -158,9 +158,11 @@ def kpi_digest(spark, data_dir, as_of=AS_OF):
     return kpis.kpi_digest(jobs.daily_report_rows(_feed(spark, data_dir), _messages(spark, data_dir), as_of))
 
 
-def daily_report_run(spark, data_dir, as_of=AS_OF, outbox=None):
+def daily_report_run(spark, data_dir, as_of=AS_OF, outbox=None, first_seen=None):
     outbox = outbox or _home(spark, data_dir, "report_outbox")
-    return jobs.daily_report_run(spark, _feed(spark, data_dir), _messages(spark, data_dir), as_of, outbox)
+    first_seen = first_seen or _home(spark, data_dir, "first_seen")
+    return jobs.daily_report_run(spark, _feed(spark, data_dir), _messages(spark, data_dir), as_of, outbox,
+                                 first_seen)
 
 
 # --- feed engagement --------------------------------------------------------------------------

@@ -125,3 +125,27 @@ def test_locale_csv_round_trip_and_rejects(spark, scratch):
     assert got["536368"].customer_id is None
     reasons = sorted(r.reason for r in rejects.collect())
     assert reasons == ["invoice_date", "price"]
+
+
+def test_first_seen_store_grows_to_the_whole_log_result(spark, sf001, scratch):
+    from pulseboard.operators.cohorts import first_seen
+    feed = standard._feed(spark, sf001)
+    loc = f"{scratch}/first_seen"
+    whole = {(r.user_id, r.first_day) for r in first_seen(feed).collect()}
+    # Built up to 2024-03-10, then moved on in irregular steps, with a rerun and an older day in between.
+    for day in (dt.date(2024, 3, 10), dt.date(2024, 3, 11), dt.date(2024, 3, 20), dt.date(2024, 3, 20),
+                dt.date(2024, 3, 12), dt.date(2024, 4, 30)):
+        got = {(r.user_id, r.first_day) for r in jobs.update_first_seen_store(spark, feed, loc, day).collect()}
+        assert {u for u, _ in got if _ <= day} == {u for u, d in whole if d <= day}
+        assert len({u for u, _ in got}) == len(got)
+    assert got == whole
+
+
+def test_report_with_first_seen_store_equals_whole_log_report(spark, sf001, scratch):
+    as_of = dt.date(2024, 4, 21)
+    feed, messages = standard._feed(spark, sf001), standard._messages(spark, sf001)
+    plain = jobs.daily_report_run(spark, feed, messages, as_of, f"{scratch}/a")
+    # The feed store starts three weeks behind the report; the message store is built by the run.
+    jobs.update_first_seen_store(spark, feed, f"{scratch}/fs/feed", dt.date(2024, 4, 1))
+    stored = jobs.daily_report_run(spark, feed, messages, as_of, f"{scratch}/b", first_seen=f"{scratch}/fs")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, stored.collect()))
