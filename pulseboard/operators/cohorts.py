@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.operators.common import as_date, week_start
+from pulseboard.operators.common import as_date, day_range, week_start
 
 
 def first_seen(events: DataFrame, user: str = "user_id", time: str = "time") -> DataFrame:
@@ -21,21 +21,26 @@ def first_seen(events: DataFrame, user: str = "user_id", time: str = "time") ->
 
 
 def cohort_retention(events: DataFrame, start, end, horizon: int = 14,
-                     segment: str = "source", values=("ads", "organic")) -> DataFrame:
+                     segment: str = "source", values=("ads", "organic"),
+                     first: DataFrame | None = None) -> DataFrame:
     """Active users per (cohort day, days since first activity), split by acquisition source.
 
     The cohort is the user's first day over the whole log, so the date range
-    applies after first activity is known.  ``max_<v>`` is the largest
+    applies after first activity is known.  Only first activity needs the whole
+    history (two columns, one row per user; a stored first-seen table can be
+    passed as ``first``); user-days are read for the date range alone, which
+    reaches the Parquet scan as a pushed filter.  ``max_<v>`` is the largest
     ``users_<v>`` over the cohort's cells.  Cells with no active user have no row.
     """
     s, e = as_date(start), as_date(end)
+    first = first if first is not None else first_seen(events)
+    cohorts = (first.select("user_id", F.col("first_day").alias("cohort_day"))
+               .where(F.col("cohort_day").between(F.lit(s), F.lit(e))))
     # (user, day, segment) is unique here, so counting rows per cell counts distinct users.
-    user_days = (events.where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
+    user_days = (events.where(F.col("user_id").isNotNull() & day_range("time", s, e))
                  .select("user_id", F.to_date("time").alias("day"), F.col(segment).alias("_seg"))
                  .distinct())
-    by_user = Window.partitionBy("user_id")
-    cells = (user_days.withColumn("cohort_day", F.min("day").over(by_user))
-             .where(F.col("cohort_day").between(F.lit(s), F.lit(e)) & F.col("day").between(F.lit(s), F.lit(e)))
+    cells = (user_days.join(cohorts, "user_id")
              .withColumn("days_distance", F.datediff("day", "cohort_day"))
              .where(F.col("days_distance").between(0, horizon))
              .groupBy("cohort_day", "days_distance")
