@@ -122,12 +122,14 @@ def replicate_samples(units: DataFrame, arm: str, value: str, arms: Sequence, ke
     pairs = plan.select(arm, "_n", "_k", "_m", F.explode(F.sequence(F.lit(1), F.lit(int(reps)))).alias("replicate"))
     # Draw positions per (arm, replicate) as one array; array_distinct keeps first occurrences in order.
     h = lambda i: F.pmod(F.xxhash64(F.lit(int(seed)), F.col(arm), F.col("replicate"), i), F.col("_n"))
+    distinct = F.array_distinct(F.transform(F.sequence(F.lit(1), F.col("_m")), h))
+    # At most reps x k positions per arm, whatever the data size: stored once, read by both paths below.
     arrays = (pairs.where(F.col("_m") > 0).repartition(parts, arm, "replicate")
-              .select(arm, "replicate", "_k", F.array_distinct(F.transform(F.sequence(F.lit(1), F.col("_m")), h))
-                      .alias("_d")))
-    picked = (arrays.where(F.size("_d") >= F.col("_k"))
-              .select(arm, "replicate", F.explode(F.slice("_d", 1, F.col("_k"))).alias("_idx")))
-    short = (arrays.where(F.size("_d") < F.col("_k")).select(arm, "replicate")
+              .select(arm, "replicate", F.slice(distinct, 1, F.col("_k")).alias("_d"),
+                      (F.size(distinct) < F.col("_k")).alias("_short"))
+              .checkpoint(eager=True))
+    picked = arrays.where(~F.col("_short")).select(arm, "replicate", F.explode("_d").alias("_idx"))
+    short = (arrays.where(F.col("_short")).select(arm, "replicate")
              .unionByName(pairs.where(F.col("_m") == 0).select(arm, "replicate")))
     # The sample holds about reps x k rows, which the planner cannot see through the explode.  The
     # numbered units are broadcast to it when their counted size is within the bound; beyond it
