@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.hashing import poisson_weight
 from pulseboard.functions.numeric import round_half_even
 from pulseboard.functions.quantiles import exact_quantiles
+from pulseboard.session import checkpoint_root
 
 
 def _spread(units: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -124,7 +125,9 @@ def quantile_edges(units: DataFrame, arm: str, value: str, q: int = 10) -> DataF
     """Interpolated quantile edges ``e0..eq`` per arm, as an array column ``edges``."""
     names = [f"e{i}" for i in range(q + 1)]
     e = exact_quantiles(units, value, [i / q for i in range(q + 1)], by=[arm], names=names)
-    return e.select(arm, F.array(*names).alias("edges"))
+    # One row per arm, read by every branch that bins units: computed once, stored in the shared folder.
+    checkpoint_root(units.sparkSession)
+    return e.select(arm, F.array(*names).alias("edges")).checkpoint(eager=True)
 
 
 def assign_bins(units: DataFrame, edges: DataFrame, arm: str, value: str) -> DataFrame:
@@ -159,6 +162,9 @@ def decile_bootstrap(units: DataFrame, arm: str, value: str, key: Sequence[str],
     edges = quantile_edges(units, arm, value, q)
     binned = assign_bins(units, edges, arm, value)
     reps_df = bootstrap_mean(binned, arm, value, key, reps, seed, by=["bin"])
+    # bins x arms x reps rows feed both summaries: computed once, stored in the shared folder.
+    checkpoint_root(units.sparkSession)
+    reps_df = reps_df.checkpoint(eager=True)
     diff = bootstrap_difference(reps_df, arm, control, treatment, by=["bin"])
     var = reps_df.groupBy("bin").agg(
         F.var_pop(F.when(F.col(arm) == F.lit(control), F.col("estimate"))).alias("_vc"),
