@@ -28,17 +28,21 @@ def describe_exact(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
     """
     by = list(by)
     parts = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        basic = df.where(x.isNotNull()).groupBy(*by).agg(
+    if cols:
+        # One (group, column, value) row per value: a single aggregate and a single quantile pass
+        # serve every column instead of one scan of the table per column.
+        long = (df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols])
+                .unpivot(ids=by, values=list(cols), variableColumnName="column", valueColumnName="_v")
+                .where(F.col("_v").isNotNull()))
+        keys = [*by, "column"]
+        x = F.col("_v")
+        basic = long.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
             F.min(x).alias("min"), F.max(x).alias("max"))
-        q = exact_quantiles(df.select(*by, x.alias("_v")), "_v", QUARTILES, by, ["q25", "median", "q75"])
-        cond = [basic[k].eqNullSafe(q[k]) for k in by]
-        joined = basic.join(q, cond, "left") if by else basic.crossJoin(q)
-        parts.append(joined.select(*[basic[k] for k in by], F.lit(c).alias("column"),
-                                   F.col("count").cast("long"), "mean", "stddev", "min", "q25", "median",
-                                   "q75", "max"))
+        q = exact_quantiles(long, "_v", QUARTILES, keys, ["q25", "median", "q75"])
+        joined = basic.join(q, [basic[k].eqNullSafe(q[k]) for k in keys], "left")
+        parts.append(joined.select(*[basic[k] for k in keys], F.col("count").cast("long"), "mean", "stddev",
+                                   "min", "q25", "median", "q75", "max"))
     for c in range_only:
         x = F.unix_micros(F.col(c)).cast("double") / 1e6
         r = df.where(F.col(c).isNotNull()).groupBy(*by).agg(
