@@ -152,6 +152,43 @@ def activity_drop_breakdown(feed: DataFrame, day, dims: Sequence[str] = ("source
         pct(change, totals.scalar()).alias("share_of_change_pct"))
 
 
+def message_reciprocity(messages: DataFrame, start=None, end=None) -> DataFrame:
+    """Per UTC day: messages, directed sender-recipient pairs, conversations and the share answered.
+
+    A conversation is an unordered pair of distinct users with a message in
+    either direction that day; it is reciprocated when both wrote to each
+    other.  Pairs are keyed as (smaller id, larger id) with one flag per
+    direction, so a busy account adds one row per partner, not per message.
+    Messages to oneself and without a recipient are counted apart.
+    """
+    rows = messages.where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
+    if start is not None and end is not None:
+        rows = rows.where(day_range("time", start, end))
+    day = F.to_date("time").alias("day")
+    other = F.col("receiver_id").isNotNull() & (F.col("receiver_id") != F.col("user_id"))
+    per_day = rows.groupBy(day).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("receiver_id") == F.col("user_id")).alias("self_messages"),
+        F.count_if(F.col("receiver_id").isNull()).alias("no_recipient"))
+    lo, hi = F.least("user_id", "receiver_id"), F.greatest("user_id", "receiver_id")
+    pairs = (rows.where(other).groupBy(day, lo.alias("_a"), hi.alias("_b"))
+             .agg(F.bool_or(F.col("user_id") < F.col("receiver_id")).alias("_ab"),
+                  F.bool_or(F.col("user_id") > F.col("receiver_id")).alias("_ba")))
+    conv = pairs.groupBy("day").agg(
+        F.count(F.lit(1)).alias("conversations"),
+        F.sum(F.col("_ab").cast("long") + F.col("_ba").cast("long")).alias("directed_pairs"),
+        F.count_if(F.col("_ab") & F.col("_ba")).alias("reciprocated"))
+    out = per_day.join(conv, "day", "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "day", F.col("messages").cast("long"),
+        F.coalesce(F.col("directed_pairs"), zero).cast("long").alias("directed_pairs"),
+        F.coalesce(F.col("conversations"), zero).cast("long").alias("conversations"),
+        F.coalesce(F.col("reciprocated"), zero).cast("long").alias("reciprocated"),
+        pct("reciprocated", "conversations").alias("reciprocity_pct"),
+        F.col("self_messages").cast("long"), F.col("no_recipient").cast("long"))
+
+
 # Reference SQL (DuckDB) for the same results.
 HOURLY_ACTIVITY_PROFILE_SQL = """
 WITH u AS (
@@ -222,3 +259,25 @@ SELECT DATE '{day}' AS day, dimension, value, CAST(users AS BIGINT) AS users,
        round_even(100.0 * (users - users_before) / nullif(t.total, 0), 2) AS share_of_change_pct
 FROM c, t
 """
+
+MESSAGE_RECIPROCITY_SQL = """
+WITH r AS (SELECT * FROM message_actions WHERE user_id IS NOT NULL AND time IS NOT NULL),
+d AS (SELECT CAST(time AS DATE) AS day, count(*) AS messages,
+             count(*) FILTER (WHERE receiver_id = user_id) AS self_messages,
+             count(*) FILTER (WHERE receiver_id IS NULL) AS no_recipient
+      FROM r GROUP BY 1),
+p AS (SELECT DISTINCT CAST(time AS DATE) AS day, user_id, receiver_id FROM r
+      WHERE receiver_id IS NOT NULL AND receiver_id != user_id),
+c AS (SELECT a.day, count(*) AS directed_pairs,
+             count(*) FILTER (WHERE b.user_id IS NOT NULL) AS both_directions,
+             count(*) FILTER (WHERE b.user_id IS NULL) AS one_direction
+      FROM p a LEFT JOIN p b ON a.day = b.day AND a.user_id = b.receiver_id AND a.receiver_id = b.user_id
+      GROUP BY 1)
+SELECT d.day, CAST(messages AS BIGINT) AS messages, CAST(coalesce(directed_pairs, 0) AS BIGINT) AS directed_pairs,
+       CAST(coalesce(one_direction + both_directions / 2, 0) AS BIGINT) AS conversations,
+       CAST(coalesce(both_directions / 2, 0) AS BIGINT) AS reciprocated,
+       round_even(100.0 * (both_directions / 2) / nullif(one_direction + both_directions / 2, 0), 2)
+         AS reciprocity_pct,
+       CAST(self_messages AS BIGINT) AS self_messages, CAST(no_recipient AS BIGINT) AS no_recipient
+FROM d LEFT JOIN c USING (day)
+"""

@@ -69,6 +69,7 @@ def standard_sql() -> dict[str, str]:
         "hourly_activity_profile": engagement.HOURLY_ACTIVITY_PROFILE_SQL,
         "post_popularity": engagement.POST_POPULARITY_SQL,
         "user_segments_by_activity": engagement.USER_SEGMENTS_BY_ACTIVITY_SQL,
+        "message_reciprocity": engagement.MESSAGE_RECIPROCITY_SQL,
         "activity_drop_breakdown": engagement.ACTIVITY_DROP_BREAKDOWN_SQL.format(
             day=day, before=(s.DAY - dt.timedelta(days=7)).isoformat()),
     }

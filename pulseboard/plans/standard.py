@@ -179,6 +179,10 @@ def user_segments_by_activity(spark, data_dir):
     return engagement.user_segments_by_activity(_feed(spark, data_dir))
 
 
+def message_reciprocity(spark, data_dir):
+    return engagement.message_reciprocity(_messages(spark, data_dir))
+
+
 def activity_drop_breakdown(spark, data_dir, day=DAY, lag_days=7):
     return engagement.activity_drop_breakdown(_feed(spark, data_dir), day, lag_days=lag_days)
 

@@ -75,3 +75,14 @@ def test_drop_breakdown_attributes_the_change(spark):
     assert (got[("os", "unknown")].users, got[("os", "unknown")].users_before) == (1, 1)
     assert got[("country", "russia")].users_before == 5
     assert ("country", "x") not in got
+
+
+def test_message_reciprocity_counts_two_way_conversations(spark):
+    m = lambda u, r, day: (u, r, dt.datetime(2024, 4, day, 12))
+    rows = [m(1, 2, 20), m(2, 1, 20), m(1, 3, 20), m(1, 3, 20), m(3, 3, 20), m(4, None, 20), m(6, 5, 21)]
+    df = spark.createDataFrame(rows, "user_id bigint, receiver_id bigint, time timestamp")
+    got = {r.day.isoformat(): r for r in engagement.message_reciprocity(df).collect()}
+    a, b = got["2024-04-20"], got["2024-04-21"]
+    assert (a.messages, a.directed_pairs, a.conversations, a.reciprocated) == (6, 3, 2, 1)
+    assert (a.reciprocity_pct, a.self_messages, a.no_recipient) == (50.0, 1, 1)
+    assert (b.messages, b.directed_pairs, b.conversations, b.reciprocated, b.reciprocity_pct) == (1, 1, 1, 0, 0.0)
