@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.numeric import pct, round_half_even, safe_div
+from pulseboard.operators.cohorts import first_seen
 from pulseboard.operators.common import action_kind, as_date, day_range, week_start
 from pulseboard.session import checkpoint_root
 
@@ -189,6 +190,45 @@ def message_reciprocity(messages: DataFrame, start=None, end=None) -> DataFrame:
         F.col("self_messages").cast("long"), F.col("no_recipient").cast("long"))
 
 
+SURVIVAL_DAYS = (1, 7, 14, 30)
+
+
+def source_survival_curve(feed: DataFrame, start, end, days: Sequence[int] = SURVIVAL_DAYS,
+                          segment: str = "source") -> DataFrame:
+    """Per acquisition source and N in ``days``: the share of users new in [start, end] active N days later.
+
+    A user's cohort day is their first feed day over the whole log and their
+    source is the largest ``segment`` value on that day.  Day-N retention
+    counts users active exactly N days after their first day.  Users whose
+    day N lies after the log's last day cannot be observed yet and are left
+    out of that N's denominator (right censoring).  Users without a source on
+    their first day form the segment ``unknown``.
+    """
+    s, e = as_date(start), as_date(end)
+    horizon = max(int(d) for d in days)
+    first = first_seen(feed).where(F.col("first_day").between(F.lit(s), F.lit(e))).select("user_id", "first_day")
+    rows = feed.where(F.col("user_id").isNotNull()
+                      & day_range("time", s, e + dt.timedelta(days=horizon)))
+    user_days = rows.select("user_id", F.to_date("time").alias("day"), F.col(segment).alias("_seg"))
+    seg = (user_days.join(first, "user_id").where(F.col("day") == F.col("first_day"))
+           .groupBy("user_id").agg(F.coalesce(F.max("_seg"), F.lit("unknown")).alias("segment")))
+    cohort = first.join(seg, "user_id")
+    last_day = feed.where(F.col("time").isNotNull()).agg(F.max(F.to_date("time"))).scalar()
+    marks = F.array(*[F.lit(int(d)) for d in days])
+    eligible = (cohort.select("segment", "first_day", F.explode(marks).alias("day_n"))
+                .where(F.date_add("first_day", F.col("day_n")) <= last_day)
+                .groupBy("segment", "day_n").agg(F.count(F.lit(1)).alias("cohort_users")))
+    active = (user_days.select("user_id", "day").distinct().join(cohort, "user_id")
+              .withColumn("day_n", F.datediff("day", "first_day"))
+              .where(F.array_contains(marks, F.col("day_n")))
+              .groupBy("segment", "day_n").agg(F.count(F.lit(1)).alias("retained_users")))
+    out = eligible.join(active, ["segment", "day_n"], "left")
+    return out.select(
+        "segment", F.col("day_n").cast("int"), F.col("cohort_users").cast("long"),
+        F.coalesce(F.col("retained_users"), F.lit(0)).cast("long").alias("retained_users"),
+        pct(F.coalesce(F.col("retained_users"), F.lit(0)), F.col("cohort_users")).alias("retention_pct"))
+
+
 # Reference SQL (DuckDB) for the same results.
 HOURLY_ACTIVITY_PROFILE_SQL = """
 WITH u AS (
@@ -281,3 +321,23 @@ SELECT d.day, CAST(messages AS BIGINT) AS messages, CAST(coalesce(directed_pairs
        CAST(self_messages AS BIGINT) AS self_messages, CAST(no_recipient AS BIGINT) AS no_recipient
 FROM d LEFT JOIN c USING (day)
 """
+
+# {start} and {end} are ISO dates.
+SOURCE_SURVIVAL_CURVE_SQL = """
+WITH ud AS (SELECT DISTINCT user_id, CAST(time AS DATE) AS day FROM feed_actions
+            WHERE user_id IS NOT NULL AND time IS NOT NULL),
+f AS (SELECT user_id, min(day) AS first_day FROM ud GROUP BY 1),
+c AS (SELECT f.user_id, f.first_day, coalesce(max(a.source), 'unknown') AS segment
+      FROM f JOIN feed_actions a ON a.user_id = f.user_id AND CAST(a.time AS DATE) = f.first_day
+      WHERE f.first_day BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY 1, 2),
+n AS (SELECT unnest([1, 7, 14, 30]) AS day_n),
+last AS (SELECT max(CAST(time AS DATE)) AS d FROM feed_actions WHERE time IS NOT NULL),
+e AS (SELECT segment, day_n, count(*) AS cohort_users FROM c, n, last
+      WHERE c.first_day + CAST(day_n AS INTEGER) <= last.d GROUP BY 1, 2),
+r AS (SELECT c.segment, CAST(ud.day - c.first_day AS INTEGER) AS day_n, count(*) AS retained_users
+      FROM c JOIN ud USING (user_id) WHERE ud.day - c.first_day IN (1, 7, 14, 30) GROUP BY 1, 2)
+SELECT e.segment, CAST(e.day_n AS INTEGER) AS day_n, CAST(cohort_users AS BIGINT) AS cohort_users,
+       CAST(coalesce(retained_users, 0) AS BIGINT) AS retained_users,
+       round_even(100.0 * coalesce(retained_users, 0) / cohort_users, 2) AS retention_pct
+FROM e LEFT JOIN r ON r.segment = e.segment AND r.day_n = e.day_n
+"""

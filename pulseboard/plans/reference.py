@@ -70,6 +70,8 @@ def standard_sql() -> dict[str, str]:
         "post_popularity": engagement.POST_POPULARITY_SQL,
         "user_segments_by_activity": engagement.USER_SEGMENTS_BY_ACTIVITY_SQL,
         "message_reciprocity": engagement.MESSAGE_RECIPROCITY_SQL,
+        "source_survival_curve": engagement.SOURCE_SURVIVAL_CURVE_SQL.format(
+            start=s.SURVIVAL_START.isoformat(), end=s.SURVIVAL_END.isoformat()),
         "activity_drop_breakdown": engagement.ACTIVITY_DROP_BREAKDOWN_SQL.format(
             day=day, before=(s.DAY - dt.timedelta(days=7)).isoformat()),
     }

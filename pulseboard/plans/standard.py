@@ -30,6 +30,7 @@ ALERT_AS_OF = dt.datetime(2024, 4, 25, 20, 15)
 COHORT_START, COHORT_END = dt.date(2024, 4, 1), dt.date(2024, 4, 14)
 RFM_START, RFM_END = dt.datetime(2023, 1, 1), dt.datetime(2024, 1, 1)
 RANGE_START, RANGE_END = dt.datetime(2024, 4, 20), dt.datetime(2024, 4, 21)
+SURVIVAL_START, SURVIVAL_END = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
 SEED = 20240401
 
 
@@ -179,6 +180,10 @@ def user_segments_by_activity(spark, data_dir):
     return engagement.user_segments_by_activity(_feed(spark, data_dir))
 
 
+def source_survival_curve(spark, data_dir, start=SURVIVAL_START, end=SURVIVAL_END):
+    return engagement.source_survival_curve(_feed(spark, data_dir), start, end)
+
+
 def message_reciprocity(spark, data_dir):
     return engagement.message_reciprocity(_messages(spark, data_dir))
 

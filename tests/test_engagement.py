@@ -86,3 +86,20 @@ def test_message_reciprocity_counts_two_way_conversations(spark):
     assert (a.messages, a.directed_pairs, a.conversations, a.reciprocated) == (6, 3, 2, 1)
     assert (a.reciprocity_pct, a.self_messages, a.no_recipient) == (50.0, 1, 1)
     assert (b.messages, b.directed_pairs, b.conversations, b.reciprocated, b.reciprocity_pct) == (1, 1, 1, 0, 0.0)
+
+
+def test_survival_curve_censors_days_after_the_log(spark):
+    d = lambda m, day: dt.datetime(2024, m, day, 12)
+    r = lambda u, t, src: (u, 1, "view", t, src, "iOS", "Russia")
+    rows = [r(1, d(3, 1), "ads"), r(1, d(3, 2), "ads"), r(1, d(3, 8), "ads"),
+            r(2, d(3, 1), "organic"), r(2, d(3, 15), "organic"),
+            r(3, d(3, 30), "ads"), r(3, d(3, 31), "ads"),
+            # User 4 joined before the period; its last row sets the end of the log.
+            r(4, d(2, 20), "ads"), r(4, d(3, 1), "ads"), r(4, d(4, 5), "ads")]
+    got = {(x.segment, x.day_n): (x.cohort_users, x.retained_users, x.retention_pct) for x in
+           engagement.source_survival_curve(feed(spark, rows), dt.date(2024, 3, 1), dt.date(2024, 3, 31)).collect()}
+    # User 3's day 7 (April 6) is after the log's last day, so it leaves the day-7, 14 and 30 denominators.
+    assert got[("ads", 1)] == (2, 2, 100.0)
+    assert got[("ads", 7)] == (1, 1, 100.0)
+    assert got[("ads", 14)] == (1, 0, 0.0) and got[("ads", 30)] == (1, 0, 0.0)
+    assert got[("organic", 1)] == (1, 0, 0.0) and got[("organic", 14)] == (1, 1, 100.0)
