@@ -193,3 +193,23 @@ def test_scorecard_matches_single_tests(spark, sf001):
     assert r.welch_p == pytest.approx(w.p_value) and r.mw_p == pytest.approx(m.p_value)
     mde = standard.minimum_detectable_effect(spark, sf001).first()
     assert r.mde_d == pytest.approx(mde.effect_size_d)
+
+
+def test_engagement_reports_add_up(spark, sf001):
+    feed = standard._feed(spark, sf001).where(F.col("user_id").isNotNull())
+    kind = F.lower(F.trim("action"))
+    views = feed.where(kind == "view").count()
+    posts = standard.post_popularity(spark, sf001).agg(F.sum("views").alias("v"), F.sum("views_share_pct").alias("s")).first()
+    # Each share is rounded to 4 decimals, so their sum drifts by at most 0.00005 per post.
+    assert posts.v == views and abs(posts.s - 100) < 1.0
+    tiers = standard.user_segments_by_activity(spark, sf001).groupBy("week").agg(
+        F.sum("users").alias("u"), F.sum("users_pct").alias("p"))
+    weekly = feed.groupBy(F.trunc(F.to_date("time"), "week").alias("week")).agg(
+        F.countDistinct("user_id").alias("u"))
+    got = {r.week: (r.u, r.p) for r in tiers.collect()}
+    for r in weekly.collect():
+        assert got[r.week][0] == r.u and abs(got[r.week][1] - 100) < 0.05
+    hours = standard.hourly_activity_profile(spark, sf001).agg(F.sum("hours_observed")).first()[0]
+    assert hours == feed.select(F.date_trunc("hour", "time")).distinct().count()
+    surv = standard.source_survival_curve(spark, sf001).collect()
+    assert surv and all(0 <= r.retained_users <= r.cohort_users for r in surv)
