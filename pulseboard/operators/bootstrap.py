@@ -134,7 +134,8 @@ def assign_bins(units: DataFrame, edges: DataFrame, arm: str, value: str) -> Dat
     """Add ``bin = 1 + count(inner edges < value)``: closed on the right, ties share a bin."""
     x = F.col(value).cast("double")
     inner = F.slice("edges", 2, F.size("edges") - 2)
-    return (units.where(x.isNotNull()).join(edges, arm)
+    # One row of edges per arm: broadcast, so the arm key never funnels an arm's units into one task.
+    return (units.where(x.isNotNull()).join(F.broadcast(edges), arm)
             .withColumn("bin", (F.lit(1) + F.size(F.filter(inner, lambda e: e < x))).cast("int")))
 
 

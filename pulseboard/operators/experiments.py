@@ -186,7 +186,8 @@ def smoothed_ratio(units: DataFrame, num: str = "likes", den: str = "views", alp
                    arm: str = "exp_group") -> DataFrame:
     """``(num + alpha * G) / (den + alpha)`` with G the ratio of sums of the unit's own arm."""
     g = units.groupBy(arm).agg(F.try_divide(F.sum(num).cast("double"), F.sum(den).cast("double")).alias("group_ctr"))
-    return (units.join(g, arm, "left")
+    # One row per arm: broadcast, so the arm key never funnels an arm's units into one task.
+    return (units.join(F.broadcast(g), arm, "left")
             .select(arm, "user_id", num, den, "group_ctr",
                     ((F.col(num) + F.lit(alpha) * F.col("group_ctr")) / (F.col(den) + F.lit(alpha)))
                     .alias("smoothed_ctr")))

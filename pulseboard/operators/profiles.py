@@ -87,7 +87,8 @@ def histogram(df: DataFrame, value: str, by: Sequence[str] = (), bins: int | Non
         k = F.greatest(F.lit(1), F.ceil(span / w)).cast("int")
     stats = stats.select(*by, "_lo", "_hi", F.when(span > 0, k).otherwise(F.lit(1)).alias("_k"),
                          F.when(span > 0, w).otherwise(F.lit(0.0)).alias("_w"))
-    binned = vals.join(stats, by) if by else vals.crossJoin(stats)
+    # One row per group: broadcast, so the group key never funnels a group's values into one task.
+    binned = vals.join(F.broadcast(stats), by) if by else vals.crossJoin(F.broadcast(stats))
     b = F.when(F.col("_w") > 0, F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + 1, F.col("_k"))
                ).otherwise(F.lit(1)).cast("int")
     counts = binned.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
@@ -110,9 +111,9 @@ def density(df: DataFrame, value: str, by: str, grid: int = 200) -> DataFrame:
                           "_lo", "_hi")
     points = points.withColumn("x", F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo")) / F.lit(grid - 1))
     counts = vals.groupBy("arm", "_x").agg(F.count(F.lit(1)).alias("_c"))
-    # Groups x grid points is small; AQE broadcasts it once its measured size is known,
-    # and falls back to a skew-split shuffle join if it is not.
-    pairs = counts.join(points.select("arm", "point", "x", "_h"), "arm")
+    # The join key is the group alone, so a shuffle join would put a group's values in one task;
+    # the grid holds groups x ``grid`` rows and is broadcast.
+    pairs = counts.join(F.broadcast(points.select("arm", "point", "x", "_h")), "arm")
     z = (F.col("x") - F.col("_x")) / F.col("_h")
     sums = pairs.groupBy("arm", "point").agg(F.sum(F.col("_c") * F.exp(-z * z / 2)).alias("_s"))
     return (sums.join(points.select("arm", "point", "x", "_n", "_h"), ["arm", "point"])

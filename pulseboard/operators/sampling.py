@@ -37,12 +37,14 @@ def _draw(units: DataFrame, groups: Sequence[str], key: Sequence[str], k: int, s
     groups = list(groups)
     sizes = units.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     with_u = units.withColumn("_u", uniform01(seed, *u_keys))
-    sized = with_u.join(sizes, groups)
+    # One row per group: broadcast, so the group key never funnels a group's units into one task.
+    sized = with_u.join(F.broadcast(sizes), groups)
     cand = sized.where(F.col("_u") < F.lit(_threshold(k)) / F.col("_n"))
     got = cand.groupBy(*groups).agg(F.count(F.lit(1)).alias("_got"))
     short = (sizes.join(got, groups, "left")
              .where(F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.lit(k), F.col("_n"))).select(*groups))
-    pool = cand.join(short, groups, "left_anti").unionByName(sized.join(short, groups, "left_semi"))
+    pool = (cand.join(F.broadcast(short), groups, "left_anti")
+            .unionByName(sized.join(F.broadcast(short), groups, "left_semi")))
     order = Window.partitionBy(*groups).orderBy("_u", *key)
     return pool.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
 

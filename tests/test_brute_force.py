@@ -124,3 +124,16 @@ def test_period_overlay_and_retention_matrix(spark, folder):
         for src in ("ads", "organic"):
             mx = c[f"max_{src}"]
             assert _same(matrix[(c.cohort, src)][f"d{c.days_distance}"], None if mx == 0 else c[f"users_{src}"] / mx)
+
+
+def test_density_equals_direct_kernel_sum(spark, folder):
+    rv = pd.read_parquet(f"{folder}/revenue_rows.parquet")
+    got = standard.density(spark, folder).toPandas()
+    for arm, g in got.groupby("arm"):
+        x = rv[rv.VARIANT_NAME == arm].REVENUE.to_numpy(float)
+        h = x.std(ddof=1) * len(x) ** -0.2
+        grid = x.min() + np.arange(200) * (x.max() - x.min()) / 199
+        want = np.exp(-((grid[:, None] - x[None, :]) / h) ** 2 / 2).sum(1) / (len(x) * h * math.sqrt(2 * math.pi))
+        g = g.sort_values("point")
+        assert np.allclose(g.x.to_numpy(), grid, rtol=1e-12)
+        assert np.allclose(g.density.to_numpy(), want, rtol=1e-9, atol=0)
