@@ -213,3 +213,11 @@ def test_engagement_reports_add_up(spark, sf001):
     assert hours == feed.select(F.date_trunc("hour", "time")).distinct().count()
     surv = standard.source_survival_curve(spark, sf001).collect()
     assert surv and all(0 <= r.retained_users <= r.cohort_users for r in surv)
+
+
+def test_aa_samples_do_not_depend_on_partitioning(spark):
+    units = spark.createDataFrame([(g, i, float(i % 11)) for g in (1, 2) for i in range(300)],
+                                  "g int, id bigint, x double")
+    a = sampling.replicate_samples(units, "g", "x", (1, 2), ["id"], k=40, reps=200, seed=9)
+    b = sampling.replicate_samples(units.repartition(7, "x"), "g", "x", (1, 2), ["id"], k=40, reps=200, seed=9)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
