@@ -199,7 +199,8 @@ def test_engagement_reports_add_up(spark, sf001):
     feed = standard._feed(spark, sf001).where(F.col("user_id").isNotNull())
     kind = F.lower(F.trim("action"))
     views = feed.where(kind == "view").count()
-    posts = standard.post_popularity(spark, sf001).agg(F.sum("views").alias("v"), F.sum("views_share_pct").alias("s")).first()
+    posts = (standard.post_popularity(spark, sf001)
+             .agg(F.sum("views").alias("v"), F.sum("views_share_pct").alias("s")).first())
     # Each share is rounded to 4 decimals, so their sum drifts by at most 0.00005 per post.
     assert posts.v == views and abs(posts.s - 100) < 1.0
     tiers = standard.user_segments_by_activity(spark, sf001).groupBy("week").agg(
