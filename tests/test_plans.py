@@ -49,3 +49,13 @@ def test_bootstrap_shuffles_partial_sums_only(spark, sf001):
     text = plan(standard.bootstrap_mean(spark, sf001, reps=100))
     assert "Generate explode" in text
     assert "partial_sum" in text
+
+
+@pytest.mark.parametrize("name", ["density", "histogram", "smoothed_ratio", "exact_sample", "mann_whitney"])
+def test_group_keyed_joins_are_broadcast(spark, sf001, name):
+    # These attach one row per arm or group to the data; a shuffled join on that key would put a
+    # whole group in one task.
+    df = getattr(standard, name)(spark, sf001)
+    df.collect()
+    text = plan(df)
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
