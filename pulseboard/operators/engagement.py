@@ -39,9 +39,10 @@ def _feed_rows(feed: DataFrame, start=None, end=None) -> DataFrame:
 def hourly_activity_profile(feed: DataFrame, start=None, end=None) -> DataFrame:
     """Per ISO weekday (1 = Monday) and hour of day: typical feed users, views, likes and CTR.
 
-    Each clock hour with activity gives one observation (distinct users,
-    views, likes); the report holds the hours observed and the mean, minimum
-    and maximum of users per hour, mean views and likes per hour, and CTR as
+    Each clock hour from the first to the last active one gives one
+    observation (distinct users, views, likes; zero in an hour without rows);
+    the report holds the hours observed and the mean, minimum and maximum of
+    users per hour, mean views and likes per hour, and CTR as
     summed likes over summed views in percent.  ``start`` and ``end`` bound the
     days (inclusive) when given.
     """
@@ -49,8 +50,14 @@ def hourly_activity_profile(feed: DataFrame, start=None, end=None) -> DataFrame:
     rows = _feed_rows(feed, start, end)
     per_user = (rows.groupBy(F.date_trunc("hour", "time").alias("hour_ts"), "user_id")
                 .agg(F.count_if(kind == "view").alias("views"), F.count_if(kind == "like").alias("likes")))
-    per_hour = per_user.groupBy("hour_ts").agg(
+    active = per_user.groupBy("hour_ts").agg(
         F.count(F.lit(1)).alias("users"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+    # Every clock hour of the span is an observation, so an hour without any row (an outage) counts
+    # as zero users; the grid grows with the span's hours, not with the rows.
+    span = active.agg(F.min("hour_ts").alias("_lo"), F.max("hour_ts").alias("_hi"))
+    hours = span.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
+    per_hour = hours.join(active, "hour_ts", "left").select(
+        "hour_ts", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("users", "views", "likes")])
     slots = per_hour.groupBy((F.weekday("hour_ts") + 1).alias("weekday"), F.hour("hour_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("hours_observed"), F.avg("users").alias("avg_users"),
         F.min("users").alias("min_users"), F.max("users").alias("max_users"),
@@ -236,7 +243,10 @@ WITH u AS (
          count(*) FILTER (WHERE lower(trim(action)) = 'view') AS views,
          count(*) FILTER (WHERE lower(trim(action)) = 'like') AS likes
   FROM feed_actions WHERE user_id IS NOT NULL GROUP BY 1, 2),
-h AS (SELECT hour_ts, count(*) AS users, sum(views) AS views, sum(likes) AS likes FROM u GROUP BY 1)
+a AS (SELECT hour_ts, count(*) AS users, sum(views) AS views, sum(likes) AS likes FROM u GROUP BY 1),
+g AS (SELECT unnest(generate_series(min(hour_ts), max(hour_ts), INTERVAL 1 HOUR)) AS hour_ts FROM a),
+h AS (SELECT g.hour_ts, coalesce(users, 0) AS users, coalesce(views, 0) AS views, coalesce(likes, 0) AS likes
+      FROM g LEFT JOIN a USING (hour_ts))
 SELECT CAST(isodow(hour_ts) AS INTEGER) AS weekday, CAST(hour(hour_ts) AS INTEGER) AS hour,
        CAST(count(*) AS BIGINT) AS hours_observed, round_even(avg(users), 2) AS avg_users,
        CAST(min(users) AS BIGINT) AS min_users, CAST(max(users) AS BIGINT) AS max_users,

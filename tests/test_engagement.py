@@ -18,19 +18,19 @@ def at(day, hour, minute=0):
 
 
 def test_hourly_profile_counts_distinct_users_per_clock_hour(spark):
-    # Monday 2024-04-15 and Monday 2024-04-22, 10:00-11:00; a row without a user is ignored.
+    # Monday 2024-04-15 from 10:00 to 12:00; the only row of 11:00 has no user, so that hour is empty.
     rows = [(1, 1, "view", at(15, 10, 5), "ads", "iOS", "Russia"),
             (1, 2, "View", at(15, 10, 50), "ads", "iOS", "Russia"),
             (2, 1, "like ", at(15, 10, 7), "ads", "iOS", "Russia"),
-            (1, 1, "view", at(22, 10, 1), "ads", "iOS", "Russia"),
-            (None, 1, "view", at(22, 10, 2), "ads", "iOS", "Russia"),
-            (3, 1, "view", at(23, 0, 0), "ads", "iOS", "Russia")]
+            (None, 1, "view", at(15, 11, 30), "ads", "iOS", "Russia"),
+            (3, 1, "view", at(15, 12, 0), "ads", "iOS", "Russia")]
     got = {(r.weekday, r.hour): r for r in engagement.hourly_activity_profile(feed(spark, rows)).collect()}
-    assert set(got) == {(1, 10), (2, 0)}
-    mon = got[(1, 10)]
-    assert (mon.hours_observed, mon.min_users, mon.max_users, mon.avg_users) == (2, 1, 2, 1.5)
-    assert (mon.avg_views, mon.avg_likes) == (1.5, 0.5)
-    assert mon.ctr_pct == pytest.approx(100 * 1 / 3, abs=0.005)
+    assert set(got) == {(1, 10), (1, 11), (1, 12)}
+    ten, eleven = got[(1, 10)], got[(1, 11)]
+    assert (ten.hours_observed, ten.min_users, ten.max_users, ten.avg_users) == (1, 2, 2, 2.0)
+    assert (ten.avg_views, ten.avg_likes, ten.ctr_pct) == (2.0, 1.0, 50.0)
+    assert (eleven.hours_observed, eleven.max_users, eleven.avg_views, eleven.ctr_pct) == (1, 0, 0.0, None)
+    assert got[(1, 12)].avg_users == 1.0
 
 
 def test_post_popularity_flags_a_post_pumped_by_one_account(spark):

@@ -211,7 +211,9 @@ def test_engagement_reports_add_up(spark, sf001):
     for r in weekly.collect():
         assert got[r.week][0] == r.u and abs(got[r.week][1] - 100) < 0.05
     hours = standard.hourly_activity_profile(spark, sf001).agg(F.sum("hours_observed")).first()[0]
-    assert hours == feed.select(F.date_trunc("hour", "time")).distinct().count()
+    span = feed.agg(F.min(F.date_trunc("hour", "time")).alias("lo"), F.max(F.date_trunc("hour", "time")).alias("hi"))
+    lo, hi = span.first()
+    assert hours == int((hi - lo).total_seconds() // 3600) + 1
     surv = standard.source_survival_curve(spark, sf001).collect()
     assert surv and all(0 <= r.retained_users <= r.cohort_users for r in surv)
 
