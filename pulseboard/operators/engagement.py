@@ -1,10 +1,12 @@
-"""Feed engagement reports: activity by time of day, post popularity, activity tiers and drop breakdowns.
-
-These are the numbers behind the feed dashboards: when users are active (to
-set alert thresholds per hour instead of one for the whole day), which posts
-draw the views and whether a single account drives them (viral posts versus
-scrapers), how the audience splits into light and heavy users week by week,
-and which segment a drop in daily users comes from.
+"""Engagement reports: activity by time of day, post popularity, activity tiers, drop breakdowns,
+survival of new users by acquisition source and two-way messaging.
+
+These are the numbers behind the feed and messenger dashboards: when users
+are active (to set alert thresholds per hour instead of one for the whole
+day), which posts draw the views and whether a single account drives them
+(viral posts versus scrapers), how the audience splits into light and heavy
+users week by week, which segment a drop in daily users comes from, how long
+ads and organic users stay, and how many messenger conversations go both ways.
 
 Every report first reduces events to one row per (user, period) and counts
 those rows, so an account with millions of events costs one row per period;
