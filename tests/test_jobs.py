@@ -149,3 +149,16 @@ def test_report_with_first_seen_store_equals_whole_log_report(spark, sf001, scra
     jobs.update_first_seen_store(spark, feed, f"{scratch}/fs/feed", dt.date(2024, 4, 1))
     stored = jobs.daily_report_run(spark, feed, messages, as_of, f"{scratch}/b", first_seen=f"{scratch}/fs")
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, stored.collect()))
+
+
+def test_first_seen_store_picks_up_late_rows_within_the_lookback(spark, scratch):
+    loc = f"{scratch}/first_seen"
+    t = lambda day: dt.datetime(2024, 4, day, 12)
+    schema = "user_id bigint, time timestamp"
+    early = spark.createDataFrame([(1, t(1)), (2, t(9)), (2, t(10))], schema)
+    jobs.update_first_seen_store(spark, early, loc, dt.date(2024, 4, 10))
+    # A row of April 8 for user 2 arrives after the store was built through April 10 (made up for the test).
+    late = spark.createDataFrame([(1, t(1)), (2, t(8)), (2, t(9)), (2, t(10)), (3, t(11))], schema)
+    got = {r.user_id: r.first_day for r in jobs.update_first_seen_store(spark, late, loc, dt.date(2024, 4, 11))
+           .collect()}
+    assert got == {1: dt.date(2024, 4, 1), 2: dt.date(2024, 4, 8), 3: dt.date(2024, 4, 11)}
