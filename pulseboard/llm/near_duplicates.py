@@ -31,6 +31,7 @@ _PERMUTE = np.random.Generator(np.random.PCG64(7)).integers(0, 2 ** 32, (2, TREE
 _PERMUTE[1] |= 1
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _PAIR_ROWS = 256
+SMALL_PAIRS = 500_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -81,11 +82,11 @@ def signatures(documents: DataFrame, words: int = 5) -> DataFrame:
         run, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
-def forest(classes: DataFrame) -> DataFrame:
+def forest(classes: DataFrame, *more: str) -> DataFrame:
     """One row per document and tree, with the key by which the tree is ordered."""
     width = 4 * DEPTH
     keys = F.array(*[F.substring("signature", 1 + width * t, width) for t in range(TREES)])
-    return classes.select("doc_id", F.posexplode(keys).alias("tree", "key"))
+    return classes.select("doc_id", *more, F.posexplode(keys).alias("tree", "key"))
 
 
 def _region_pairs(trees: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def _region_pairs(trees: DataFrame) -> DataFrame:
             .select("a", F.col("doc_id").alias("b")).distinct())
 
 
-def _neighbour_pairs(trees: DataFrame, roots: DataFrame) -> DataFrame:
+def _neighbour_pairs(classes: DataFrame, roots: DataFrame) -> DataFrame:
     """Documents side by side in a tree's order that begin alike and have different roots.
 
     The order is cut into ranges of rows, whatever their keys, so no region gathers in one task.
@@ -113,8 +114,8 @@ def _neighbour_pairs(trees: DataFrame, roots: DataFrame) -> DataFrame:
                                               pa.array(np.maximum(doc[1:], doc[:-1])[near])], names=["a", "b"])
             last = batch.slice(len(batch) - 1) if len(batch) else last
 
-    rooted = trees.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .withColumn("root", F.coalesce("root", "doc_id"))
+    rooted = forest(classes.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+                    .withColumn("root", F.coalesce("root", "doc_id")), "root")
     return (rooted.repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
             .mapInArrow(run, "a long, b long").distinct())
 
@@ -152,8 +153,11 @@ def confirmed(pairs: DataFrame, documents: DataFrame, threshold: float, words: i
                 yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return (pairs.join(texts.toDF("b", "tb"), "b").join(texts.toDF("a", "ta"), "a")
-            .select("a", "b", "ta", "tb").mapInArrow(run, "a long, b long"))
+    second, first = texts.toDF("b", "tb"), texts.toDF("a", "ta")
+    if pairs.count() <= SMALL_PAIRS:  # few enough to send to all texts, so that only texts in pairs are shuffled
+        first = first.join(F.broadcast(pairs.select("a").distinct()), "a", "left_semi")
+        pairs = F.broadcast(pairs)
+    return second.join(pairs, "b").join(first, "a").select("a", "b", "ta", "tb").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.75, words: int = 5) -> DataFrame:
@@ -163,28 +167,28 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, words: int =
     sets of their ``words``-word shingles have a Jaccard similarity of ``threshold`` or more, and
     component_id is the smallest doc_id that links reach; a document is kept if that is its own.
     A text of fewer words is one shingle.  Null texts and texts without words are linked with
-    nothing.  Rows that repeat a doc_id are each reported; their ids are one node.  An empty table
+    nothing, and null ids stay alone.  Rows that repeat a doc_id are each reported; they are one node.  An empty table
     gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
     documents = documents.select("doc_id", "text")
     signed = signatures(documents, words).checkpoint()
-    sets = signed.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("class_id"))
-    classes = (signed.join(sets, ["digest", "n_shingles"]).where(F.col("doc_id") == F.col("class_id"))
-               .groupBy("doc_id", "digest").agg(F.first("signature").alias("signature")))
-    trees = forest(classes)
+    filled = signed.where("n_shingles > 0 and doc_id is not null")
+    classes = (filled.groupBy("digest", "n_shingles").agg(F.min(F.struct("doc_id", "signature")).alias("least"))
+               .select("digest", "n_shingles", "least.*"))
+    copies = (filled.select("digest", "n_shingles", F.col("doc_id").alias("copy"))
+              .join(classes.select("digest", "n_shingles", "doc_id"), ["digest", "n_shingles"]).where("copy > doc_id"))
+    classes = classes.select("doc_id", "signature").checkpoint()
     least = threshold - 5 * (threshold * (1 - threshold) / (TREES * DEPTH)) ** 0.5
-    one_each = documents.dropDuplicates(["doc_id", "text"])
 
-    near = confirmed(_likely(_region_pairs(trees), classes, least), one_each, threshold, words).distinct().checkpoint()
+    near = confirmed(_likely(_region_pairs(forest(classes)), classes, least).checkpoint(), documents, threshold, words)
     roots = connected(near)
-    apart = _neighbour_pairs(trees, roots)
-    more = confirmed(_likely(apart, classes, least), one_each, threshold, words)
-    copies = signed.join(sets, ["digest", "n_shingles"]).where(F.col("doc_id") > F.col("class_id"))
-    links = (roots.toDF("a", "b").union(more).union(copies.select(F.col("class_id"), F.col("doc_id"))))
-    return (signed.join(connected(links).toDF("doc_id", "root"), "doc_id", "left")
+    apart = _likely(_neighbour_pairs(classes, roots), classes, least).checkpoint()
+    more = confirmed(apart, documents, threshold, words)
+    links = roots.toDF("a", "b").union(more).union(copies.select("doc_id", "copy"))
+    return (signed.select("doc_id", "n_shingles").join(connected(links).toDF("doc_id", "root"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def one_of_each(documents: DataFrame, threshold: float = 0.75, words: int = 5) -> DataFrame:
