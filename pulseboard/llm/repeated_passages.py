@@ -32,11 +32,12 @@ from pulseboard.session import checkpoint_root
 SEED_BYTES = 20
 BUCKET_BYTES = 16 << 20
 CROWDED = 1000
+MOST_IN_RUN = 31
 NO_ID = 2 ** 63 - 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = np.random.Generator(np.random.PCG64(3)).integers(1, 2 ** 63, 256, dtype=np.uint64)
 RESOLVE, OPEN, CUT = 0, 1, 2
-_PACKED = "bucket int, kind int, seeds array<int>, runs array<long>, docs array<long>, places array<long>"
+_PACKED = "bucket int, kind int, seeds array<int>, runs array<long>, docs array<long>, starts array<int>, marks array<smallint>"
 
 
 def _chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -79,6 +80,7 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     begins[1:] &= (low[1:] != low[:-1]) | ~fits[:-1]
     starts = np.flatnonzero(begins)
     stops = np.flatnonzero(fits & np.append(begins[1:] | ~fits[1:], True)) + 1
+    width = min(width, MOST_IN_RUN)
     pieces = -(-(stops - starts) // width)  # periodic text can repeat a digit for long
     firsts = np.repeat(starts, pieces)
     firsts += width * (np.arange(len(firsts)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
@@ -89,16 +91,22 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
 
 
 def _place(start: np.ndarray, count: np.ndarray, tag: np.ndarray) -> np.ndarray:
-    """Start and number of suffixes of a run, and which of the rows with its doc_id it lies in."""
-    return start << 20 | count << 12 | tag
+    """Start and number of suffixes of a run, and which of the rows with its doc_id it lies in (see ``_parts``)."""
+    return start << 15 | count << 10 | tag
+
+
+def _parts(place):
+    """Start, number of suffixes and row tag of a place."""
+    return place >> 15, place >> 10 & 31, place & 1023
 
 
 def _packed(bucket, kind, seeds, runs, docs, places) -> Iterator[tuple]:
-    order = np.argsort(bucket, kind="stable")
+    order = np.lexsort((docs, bucket))  # equal ids side by side take less room
     edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
     for a, b in zip(edges[:-1], edges[1:]):
         rows = order[a:b]
-        yield int(bucket[rows[0]]), kind, seeds[rows], runs[rows], docs[rows], places[rows]
+        yield int(bucket[rows[0]]), kind, seeds[rows], runs[rows], docs[rows], \
+            (places[rows] >> 15).astype(np.int32), (places[rows] & 0x7FFF).astype(np.int16)
 
 
 def _first_digit(buckets: int, length: int):
@@ -135,7 +143,7 @@ def _first_digit(buckets: int, length: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row[0]], pa.int32()), pa.array([row[1]], pa.int32()),
                      *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in row[2:]]],
-                    names=["bucket", "kind", "seeds", "runs", "docs", "places"])
+                    names=["bucket", "kind", "seeds", "runs", "docs", "starts", "marks"])
     return run
 
 
@@ -145,8 +153,10 @@ def _second_digit(table: pa.Table) -> pa.Table:
     parts = []
     for kind in (RESOLVE, OPEN, CUT):
         rows = table.filter(pa.array(table.column("kind").to_numpy() == kind))
-        seed, content, doc, place = (rows.column(c).combine_chunks().flatten().to_numpy() if len(rows) else np.zeros(0, np.int64)
-                                     for c in ("seeds", "runs", "docs", "places"))
+        seed, content, doc, start, mark = (
+            rows.column(c).combine_chunks().flatten().to_numpy() if len(rows) else np.zeros(0, np.int64)
+            for c in ("seeds", "runs", "docs", "starts", "marks"))
+        place = start.astype(np.int64) << 15 | mark
         key = seed.astype(np.int64) & 0xFFFFFFFF | (content if kind == OPEN else np.full(len(seed), bucket)) << 32
         if kind == RESOLVE and len(seed):
             order = np.lexsort((doc, content, seed))
@@ -180,7 +190,8 @@ def _last_digit(length: int):
         lowest = np.repeat(doc[order][starts], np.diff(np.append(starts, len(order))))
         cut = np.sort(order[doc[order] > lowest])
         place = table.column("place").to_numpy()[row[cut]]
-        return pa.table([pa.array(doc[cut]), pa.array(_place((place >> 20) + nth[cut], np.int64(1), place & 0xFFF))],
+        start, _, tag = _parts(place)
+        return pa.table([pa.array(doc[cut]), pa.array(_place(start + nth[cut], np.int64(1), tag))],
                         names=["doc", "place"])
     return run
 
@@ -193,7 +204,7 @@ def _contents(length: int, parts: int):
             for doc, text, opened in zip(*(batch.column(c).to_pylist() for c in ("doc", "text", "opened"))):
                 data = (text or "").encode()
                 for run in opened:
-                    start, count, tag = run["place"] >> 20, run["place"] >> 12 & 0xFF, run["place"] & 0xFFF
+                    start, count, tag = _parts(run["place"])
                     if not run["crowded"]:
                         out.append((run["key"] % parts, doc, run["place"], data[start:start + count + length - 1]))
                         continue
@@ -213,7 +224,8 @@ def _kept(length: int, text_at: int, spans_at: int):
             for text, places in zip(batch.column(text_at).to_pylist(), batch.column(spans_at).to_pylist()):
                 data, spans = (text or "").encode(), []
                 places = np.sort(np.array(places or [], np.int64))
-                for a, b in zip((places >> 20).tolist(), ((places >> 20) + (places >> 12 & 0xFF) + length - 1).tolist()):
+                starts, counts, _ = _parts(places)
+                for a, b in zip(starts.tolist(), (starts + counts + length - 1).tolist()):
                     if spans and a <= spans[-1][1]:
                         spans[-1][1] = max(b, spans[-1][1])
                     else:
@@ -242,7 +254,7 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     rows = documents.select(F.struct(*[c for c in documents.columns if c not in ("text", "kept_bytes", "cut_spans")]).alias("row"),
                             F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text",
-                            F.pmod(F.xxhash64("text"), F.lit(4096)).alias("tag"))
+                            F.coalesce(F.pmod(F.xxhash64("text"), F.lit(1024)), F.lit(0)).alias("tag"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(8, math.ceil(size / BUCKET_BYTES))
     packed = rows.select("doc", "text", "tag").mapInArrow(_first_digit(buckets, length), _PACKED)
@@ -250,10 +262,11 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
 
     opened = decided.where("open")
     crowded = opened.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.lit(True).alias("crowded"))
-    tag = F.col("place").bitwiseAND(0xFFF).alias("tag")
+    tag = F.col("place").bitwiseAND(1023).alias("tag")
     opened = (opened.join(crowded, "key", "left").groupBy("doc", tag)
               .agg(F.collect_list(F.struct("key", "place", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("opened")))
-    contents = (rows.select("doc", "text", "tag").join(opened, ["doc", "tag"]).select("doc", "text", "opened")
+    # Both joins read the same columns of the documents, so that their texts are shuffled once.
+    contents = (rows.join(opened, ["doc", "tag"]).select("doc", "text", "opened", "row")
                 .mapInArrow(_contents(length, buckets), "part int, doc long, place long, content binary"))
     single = contents.groupBy("part").applyInArrow(_last_digit(length), "doc long, place long")
     cuts = (decided.where("not open").select("doc", "place").union(single)
