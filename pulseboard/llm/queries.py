@@ -17,6 +17,7 @@ from pulseboard.llm import (
     mixing,
     near_duplicates,
     neighbours,
+    ngram_model,
     repeated_passages,
     top_products,
     toxicity,
@@ -121,3 +122,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors found for every 20th vector."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learned from four folds in five."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = ngram_model.fit(documents.where(_fold(5) != 1))
+    return ngram_model.score(documents, model).select(
+        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
