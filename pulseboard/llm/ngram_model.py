@@ -31,6 +31,7 @@ from pulseboard.session import fresh_dir
 END, BEGIN = np.uint64(1), np.uint64(2)
 SHORT_BYTES = 5
 BUCKET_BYTES = 16 << 20
+PAIRS_PER_TASK = 2_500_000
 WORD, PAIR, TOTAL = 0, 1, 2
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _COUNTS = "kind int, key long, a long, b long, c long, d long, e long"
@@ -70,21 +71,32 @@ def _lists(*rows: np.ndarray) -> list[pa.Array]:
 
 
 def _count(buckets: int):
+    """Distinct pairs with their counts, summed up over ``PAIRS_PER_TASK`` of them before they are sent."""
+    def summed(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        pair, to, token, before, n = (np.concatenate(x) for x in zip(*parts))
+        order = np.lexsort((pair, token, to))
+        starts = np.flatnonzero(np.append(True, pair[order][1:] != pair[order][:-1])[:len(order)])
+        n, order = np.add.reduceat(n[order], starts), order[starts]
+        edges = np.flatnonzero(np.diff(to[order], prepend=-1, append=-1))
+        for a, b in zip(edges[:-1], edges[1:]):
+            rows = order[a:b]
+            yield pa.RecordBatch.from_arrays([pa.array(to[rows[:1]]), *_lists(token[rows], before[rows], n[a:b])],
+                                             names=["bucket", "tokens", "befores", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
-            parts = []
-            for _, data, offsets in blocks(batch.column(0), limit=24 << 20):
+            for _, data, offsets in blocks(batch.column(0)):
                 token, before, short, _ = _tokens(data, offsets)
-                pair = _pair(before, token)
-                _, at, n = np.unique(pair, return_index=True, return_counts=True)
-                to = (np.where(short[at], pair[at], mix(token[at])) >> np.uint64(20)) % np.uint64(buckets)
-                parts.append((to.astype(np.int32), token[at].view(np.int64), before[at].view(np.int64), n.astype(np.int32)))
-            for to, *columns in parts:
-                order = np.lexsort((columns[0], to))
-                edges = np.flatnonzero(np.diff(to[order], prepend=-1, append=-1))
-                for a, b in zip(edges[:-1], edges[1:]):
-                    yield pa.RecordBatch.from_arrays([pa.array([to[order[a]]]), *_lists(*(c[order[a:b]] for c in columns))],
-                                                     names=["bucket", "tokens", "befores", "n"])
+                pair, at, n = np.unique(_pair(before, token), return_index=True, return_counts=True)
+                to = (np.where(short[at], pair, mix(token[at])) >> np.uint64(20)) % np.uint64(buckets)
+                parts.append((pair, to.astype(np.int32), token[at].view(np.int64), before[at].view(np.int64), n.astype(np.int32)))
+                held += len(pair)
+                if held > PAIRS_PER_TASK:
+                    yield from summed(parts)
+                    parts, held = [], 0
+        if held:
+            yield from summed(parts)
     return run
 
 

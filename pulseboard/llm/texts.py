@@ -31,6 +31,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """A batch in pieces, for work that makes Python objects of its rows."""
+    for start in range(0, len(batch), rows):
+        yield batch.slice(start, rows)
+
+
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of whole texts of about ``limit`` bytes: first row, bytes, and offsets of the texts in them.
 
