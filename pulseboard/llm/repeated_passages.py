@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseboard.llm.texts import blocks, mix
+from pulseboard.llm.texts import blocks, mix, slices
 from pulseboard.session import checkpoint_root
 
 SEED_BYTES = 20
 BUCKET_BYTES = 16 << 20
 CROWDED = 1000
+TASK_ROWS = 4000
 MOST_IN_RUN = 31
 NO_ID = 2 ** 63 - 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -112,7 +113,7 @@ def _packed(bucket, kind, seeds, runs, docs, places) -> Iterator[tuple]:
 def _first_digit(buckets: int, length: int):
     """Split texts into runs; per batch, decide copies and leave at most two runs of a digit to be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, TASK_ROWS)):
             ids, tags = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             found = []
             for row, data, offsets in blocks(batch.column(1)):
@@ -199,7 +200,7 @@ def _last_digit(length: int):
 def _contents(length: int, parts: int):
     """The text of each open run.  A crowded digit is dealt out suffix by suffix, by the suffix's own hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             out = []
             for doc, text, opened in zip(*(batch.column(c).to_pylist() for c in ("doc", "text", "opened"))):
                 data = (text or "").encode()
@@ -219,7 +220,7 @@ def _contents(length: int, parts: int):
 
 def _kept(length: int, text_at: int, spans_at: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             kept, cuts = [], []
             for text, places in zip(batch.column(text_at).to_pylist(), batch.column(spans_at).to_pylist()):
                 data, spans = (text or "").encode(), []
