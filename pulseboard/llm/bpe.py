@@ -20,11 +20,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pulseboard.llm.texts import blocks
+from pulseboard.llm.texts import blocks, slices
 
 # How the vocabulary's authors split texts into words.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 NEVER = 1 << 40
 
 
@@ -205,7 +205,7 @@ def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text", into:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = _tables(spec.value)
         for batch in batches:
-            for row, data, offsets in blocks(batch.column(place)):
+            for row, data, offsets in blocks(batch.column(place), limit=2 << 20):
                 raw, cuts = data.tobytes(), offsets.tolist()
                 ids, upto = tables.encode([raw[a:b].decode() for a, b in zip(cuts, cuts[1:])])
                 yield _with(batch.slice(row, len(cuts) - 1), into,
@@ -224,8 +224,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "token_ids", into:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = _tables(spec.value)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
+            for part in slices(batch):
                 column = part.column(place)
                 offsets = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy())])
                 yield _with(part, into, pa.array(tables.decode(column.flatten().to_numpy(), offsets), pa.string()))

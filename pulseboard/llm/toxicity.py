@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.llm.texts import WORD_PATTERN
+from pulseboard.llm.texts import WORD_PATTERN, slices
 from pulseboard.session import checkpoint_root
 
 # Cyrillic and Greek letters beside the Latin letters they look like, then digits and signs used as letters.
@@ -95,7 +95,7 @@ def match_entries(documents: DataFrame, entries: dict[str, float], harmless: Seq
     """All columns of ``documents`` in a struct ``row``, with the weight found in the text and its number of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(entries, harmless)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             found = [_evidence(automaton, text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.float64())],
                                              names=["row", "words", "weight"])
