@@ -76,7 +76,7 @@ def _count(buckets: int):
         pair, to, token, before, n = (np.concatenate(x) for x in zip(*parts))
         order = np.lexsort((pair, token, to))
         starts = np.flatnonzero(np.append(True, pair[order][1:] != pair[order][:-1])[:len(order)])
-        n, order = np.add.reduceat(n[order], starts), order[starts]
+        n, order = np.add.reduceat(n[order], starts, dtype=np.int32), order[starts]
         edges = np.flatnonzero(np.diff(to[order], prepend=-1, append=-1))
         for a, b in zip(edges[:-1], edges[1:]):
             rows = order[a:b]
