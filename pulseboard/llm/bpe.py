@@ -24,7 +24,7 @@ from pulseboard.llm.texts import blocks, slices
 
 # How the vocabulary's authors split texts into words.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 NEVER = 1 << 40
 
 
@@ -205,7 +205,7 @@ def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text", into:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = _tables(spec.value)
         for batch in batches:
-            for row, data, offsets in blocks(batch.column(place), limit=2 << 20):
+            for row, data, offsets in blocks(batch.column(place)):
                 raw, cuts = data.tobytes(), offsets.tolist()
                 ids, upto = tables.encode([raw[a:b].decode() for a, b in zip(cuts, cuts[1:])])
                 yield _with(batch.slice(row, len(cuts) - 1), into,

@@ -32,7 +32,7 @@ from pulseboard.session import checkpoint_root
 SEED_BYTES = 20
 BUCKET_BYTES = 16 << 20
 CROWDED = 1000
-TASK_ROWS = 4000
+TASK_ROWS = 2000
 MOST_IN_RUN = 31
 NO_ID = 2 ** 63 - 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)

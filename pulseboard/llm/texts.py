@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
