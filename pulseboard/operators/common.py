@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulseboard.functions.times import as_timestamp, utc_literal
+
 
 def as_date(value) -> dt.date:
     """A ``datetime.date`` from a date, datetime or ISO text."""
@@ -17,15 +19,6 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value)[:10])
 
 
-def as_timestamp(value) -> dt.datetime:
-    """A naive UTC ``datetime`` from a datetime, date or ISO text."""
-    if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None)
-    if isinstance(value, dt.date):
-        return dt.datetime(value.year, value.month, value.day)
-    return dt.datetime.fromisoformat(str(value).replace("Z", "")).replace(tzinfo=None)
-
-
 def day_range(col: str, first_day, last_day) -> Column:
     """``first_day <= date(col) <= last_day`` written as a timestamp range.
 
@@ -34,7 +27,7 @@ def day_range(col: str, first_day, last_day) -> Column:
     """
     lo = dt.datetime.combine(as_date(first_day), dt.time())
     hi = dt.datetime.combine(as_date(last_day) + dt.timedelta(days=1), dt.time())
-    return (F.col(col) >= F.lit(lo)) & (F.col(col) < F.lit(hi))
+    return (F.col(col) >= utc_literal(lo)) & (F.col(col) < utc_literal(hi))
 
 
 def action_kind() -> Column:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseboard.functions.groups import join_groups
 from pulseboard.functions.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -80,20 +81,21 @@ def histogram(df: DataFrame, value: str, by: Sequence[str] = (), bins: int | Non
         w = span / F.lit(float(bins))
     else:
         q = exact_quantiles(vals, "_x", [0.25, 0.75], by, ["_q1", "_q3"])
-        stats = stats.join(q, by, "left") if by else stats.crossJoin(q)
+        stats = join_groups(stats, q, by, "left")
         sturges = span / (F.log2(F.col("_n").cast("double")) + 1)
         fd = 2 * (F.col("_q3") - F.col("_q1")) * F.pow(F.col("_n").cast("double"), F.lit(-1.0 / 3.0))
         w = F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges)
         k = F.greatest(F.lit(1), F.ceil(span / w)).cast("int")
     stats = stats.select(*by, "_lo", "_hi", F.when(span > 0, k).otherwise(F.lit(1)).alias("_k"),
                          F.when(span > 0, w).otherwise(F.lit(0.0)).alias("_w"))
-    # One row per group: broadcast, so the group key never funnels a group's values into one task.
-    binned = vals.join(F.broadcast(stats), by) if by else vals.crossJoin(F.broadcast(stats))
+    binned = join_groups(vals, stats, by)
     b = F.when(F.col("_w") > 0, F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + 1, F.col("_k"))
                ).otherwise(F.lit(1)).cast("int")
     counts = binned.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("bin"))
-    out = grid.join(counts, [*by, "bin"], "left")
+    # Empty bins come from the grid; adding up the two keeps null groups, which a join would lose.
+    out = (grid.withColumn("count", F.lit(0).cast("long")).unionByName(counts, allowMissingColumns=True)
+           .groupBy(*by, "bin").agg(F.max("_lo").alias("_lo"), F.max("_w").alias("_w"), F.sum("count").alias("count")))
     return out.select(*by, "bin", (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("lo"),
                       (F.col("_lo") + F.col("bin") * F.col("_w")).alias("hi"),
                       F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))

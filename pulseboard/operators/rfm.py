@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.functions.times import utc_literal
 from pulseboard.operators.common import as_timestamp
 
 # Score thresholds: recency in whole days, frequency in distinct invoices, monetary in currency.
@@ -43,7 +44,7 @@ LIFECYCLE = [
 
 def clean_transactions(lines: DataFrame, start, end) -> DataFrame:
     """Sale lines of ``[start, end)`` with a customer, positive price and quantity, plus the amount."""
-    s, e = F.lit(as_timestamp(start)), F.lit(as_timestamp(end))
+    s, e = utc_literal(start), utc_literal(end)
     kept = lines.where((F.col("invoice_date") >= s) & (F.col("invoice_date") < e)
                        & F.col("customer_id").isNotNull()
                        & (F.col("price") > 0) & (F.col("quantity") > 0))

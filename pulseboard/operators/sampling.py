@@ -57,8 +57,6 @@ def exact_sample(units: DataFrame, k: int, seed: int, by: Sequence[str], key: Se
 
 # Hash blocks used to number units within a group; the offset table holds groups x blocks rows.
 INDEX_BLOCKS = 1024
-# Largest unit count (arm, position and value per unit, about 24 bytes each) sent to every task.
-BROADCAST_UNITS = 2_000_000
 
 
 def dense_index(units: DataFrame, groups: Sequence[str], key: Sequence[str],
@@ -118,7 +116,6 @@ def replicate_samples(units: DataFrame, arm: str, value: str, arms: Sequence, ke
     indexed = dense_index(base, [arm], key)
     # One row per arm.
     sizes = base.groupBy(arm).agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.least(F.lit(k), F.col("_n")))
-    units_total = sum(r["_n"] for r in sizes.collect())
     n, kk = F.col("_n").cast("double"), F.col("_k").cast("double")
     plan = sizes.withColumn("_m", F.when(F.col("_k") < F.col("_n"), _draws_needed(n, kk)).otherwise(F.lit(0)))
     pairs = plan.select(arm, "_n", "_k", "_m", F.explode(F.sequence(F.lit(1), F.lit(int(reps)))).alias("replicate"))
@@ -133,11 +130,7 @@ def replicate_samples(units: DataFrame, arm: str, value: str, arms: Sequence, ke
     picked = arrays.where(~F.col("_short")).select(arm, "replicate", F.explode("_d").alias("_idx"))
     short = (arrays.where(F.col("_short")).select(arm, "replicate")
              .unionByName(pairs.where(F.col("_m") == 0).select(arm, "replicate")))
-    # The sample holds about reps x k rows, which the planner cannot see through the explode.  The
-    # numbered units are broadcast to it when their counted size is within the bound; beyond it
-    # both sides are shuffled on the position.
-    side = F.broadcast(indexed) if units_total <= BROADCAST_UNITS else indexed.hint("shuffle_hash")
-    drawn = picked.join(side, [arm, "_idx"]).select(arm, "replicate", *key, "_x")
+    drawn = picked.join(indexed, [arm, "_idx"]).select(arm, "replicate", *key, "_x")
     # Short replicates: rank all of the arm's units by a hash of (replicate, key); at most arms x reps pairs.
     full = (base.join(F.broadcast(short), arm)
             .withColumn("_u", uniform01(seed, F.col("replicate"), *key))

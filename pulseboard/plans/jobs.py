@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseboard.functions.times import utc_literal
 from pulseboard.functions.stats import welch_columns
 from pulseboard.operators.activity import daily_dimension_mart
 from pulseboard.operators.anomalies import alert_text, bucket_metrics, iqr_bands, metric_alerts, metric_series
@@ -81,7 +82,7 @@ def metric_alert_run(spark: SparkSession, feed: DataFrame, messages: DataFrame,
     ts = as_timestamp(as_of)
     bands = iqr_bands(metric_series(bucket_metrics(feed, messages, ts)))
     alerts = metric_alerts(bands, latest_only=True).where(F.col("value").isNotNull())
-    rows = alerts.select(F.lit(ts).alias("as_of"), "metric", "bucket", "value", "lower", "upper", "previous",
+    rows = alerts.select(utc_literal(ts).alias("as_of"), "metric", "bucket", "value", "lower", "upper", "previous",
                          "deviation_pct",
                          alert_text(F.col("metric"), F.col("value"), F.col("deviation_pct")).alias("text"))
     overwrite_partition(rows, outbox, "run", ts)
@@ -91,48 +92,38 @@ def metric_alert_run(spark: SparkSession, feed: DataFrame, messages: DataFrame,
 FIRST_SEEN_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("first_day", T.DateType())])
 
 
-def update_first_seen_store(spark: SparkSession, events: DataFrame, location: str, through_day,
-                            lookback_days: int = 2) -> DataFrame:
-    """Bring the first-seen table at ``location`` up to ``through_day`` and return ``user_id, first_day``.
+def update_first_seen_store(spark: SparkSession, events: DataFrame, location: str, through_day) -> DataFrame:
+    """Merge events up to ``through_day`` into the first-seen table at ``location``; return ``user_id, first_day``.
 
-    The table holds one row per user, partitioned by ``first_day``.  The first
-    run builds it from the whole log up to ``through_day``; later runs scan only
-    the days from ``lookback_days`` before the last stored first day (so rows
-    that arrived late are still counted) and store the users not seen before.
-    The days rescanned are rewritten as a whole, so a rerun gives the same table.
-    Days already covered are not rescanned when an older day is run again.
+    The table holds one row per user, partitioned by ``first_day``.  ``events`` is the whole log, or
+    only the rows that arrived since the last run, of whatever age: each user keeps the earliest day
+    ever seen, so late rows count however late they are, and running an older day again changes
+    nothing.  Only the days that gain or lose a user are rewritten.
     """
-    through = as_date(through_day)
-    stored, covered = None, None
+    end = as_date(through_day) + dt.timedelta(days=1)
+    fresh = (events.where(F.col("user_id").isNotNull() & (F.col("time") < utc_literal(end)))
+             .groupBy("user_id").agg(F.min(F.to_date("time")).alias("first_day")))
     try:
         stored = spark.read.schema(FIRST_SEEN_SCHEMA).parquet(location)
-        covered = stored.agg(F.max("first_day")).first()[0]
     except Exception as err:  # first run: the table does not exist yet
         if "PATH_NOT_FOUND" not in str(err):
             raise
-    lo = None if covered is None else covered - dt.timedelta(days=int(lookback_days))
-    if lo is not None and lo > through:
-        return stored
-    rows = events.where(F.col("user_id").isNotNull() & F.col("time").isNotNull()
-                        & (F.col("time") < F.lit(dt.datetime.combine(through + dt.timedelta(days=1), dt.time()))))
-    if lo is not None:
-        rows = rows.where(F.col("time") >= F.lit(dt.datetime.combine(lo, dt.time())))
-    fresh = rows.groupBy("user_id").agg(F.min(F.to_date("time")).alias("first_day"))
-    if stored is not None and covered is not None:
-        fresh = fresh.join(stored.where(F.col("first_day") < F.lit(lo)).select("user_id"), "user_id", "left_anti")
-    # The new rows are stored in the shared folder before the partitions they were read against are replaced.
+        stored = spark.createDataFrame([], FIRST_SEEN_SCHEMA)
+    old = stored.select("user_id", F.col("first_day").alias("old_day"))
+    # Stored in the shared folder before the partitions they were read from are replaced.
     checkpoint_root(spark)
-    fresh = fresh.checkpoint(eager=True)
-    present = {r["first_day"] for r in fresh.select("first_day").distinct().collect()}
+    merged = (fresh.join(old, "user_id", "full")
+              .select("user_id", F.least("first_day", "old_day").alias("first_day"), "old_day").checkpoint(eager=True))
+    moved = merged.where(~F.col("first_day").eqNullSafe(F.col("old_day")))
+    changed = moved.select(F.explode(F.array("first_day", "old_day")).alias("first_day")).where("first_day is not null").distinct()
+    days = {row["first_day"] for row in changed.collect()}
+    rows = merged.join(F.broadcast(changed), "first_day", "left_semi").select("user_id", "first_day")
+    present = {row["first_day"] for row in rows.select("first_day").distinct().collect()}
     if present:
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.repartition("first_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("first_day").parquet(location))
-    if lo is not None:
-        empty = spark.createDataFrame([], T.StructType([FIRST_SEEN_SCHEMA["user_id"]]))
-        for i in range((covered - lo).days + 1):
-            day = lo + dt.timedelta(days=i)
-            if day not in present:
-                overwrite_partition(empty, location, "first_day", day)
+    for day in days - present:
+        overwrite_partition(spark.createDataFrame([], T.StructType([FIRST_SEEN_SCHEMA["user_id"]])), location, "first_day", day)
     return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(location)
 
 
@@ -157,8 +148,8 @@ def daily_report_run(spark: SparkSession, feed: DataFrame, messages: DataFrame,
     """Daily KPI report written to an outbox partition per ``as_of`` and read back.
 
     With ``first_seen`` (a folder), each log's first-seen table is kept under it
-    and brought up to the report day, so a run reads the recent days of the
-    logs instead of their whole history.
+    and brought up to the report day, so the
+    KPIs join it instead of working out first activity again.
     """
     d = as_date(as_of)
     firsts = {}

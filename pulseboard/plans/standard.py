@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.operators import activity, anomalies, bootstrap, cohorts, engagement, experiments, kpis, profiles
@@ -59,8 +59,13 @@ def _trials(spark, d):
 
 
 def _revenue_units(spark, d):
-    """Revenue rows with their file position as the unit key (rows repeat exactly)."""
-    return quality.with_file_position(_revenue(spark, d))
+    """Revenue rows with a unit key made of their values and their number among equal rows.
+
+    Equal rows are interchangeable, so the key does not depend on where or how the table is stored.
+    """
+    rows = _revenue(spark, d)
+    nth = F.row_number().over(Window.partitionBy(*rows.columns).orderBy(F.lit(1)))
+    return rows.withColumn("_unit", F.xxhash64(*rows.columns, nth))
 
 
 def _home(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -386,7 +391,7 @@ def bucketed_ratio(spark, data_dir, buckets=50):
 
 def bootstrap_mean(spark, data_dir, reps=2000, seed=SEED):
     rows = _revenue_units(spark, data_dir).withColumnRenamed("VARIANT_NAME", "arm")
-    return bootstrap.bootstrap_mean(rows, "arm", "REVENUE", ["_file", "_row"], reps, seed)
+    return bootstrap.bootstrap_mean(rows, "arm", "REVENUE", ["_unit"], reps, seed)
 
 
 def bootstrap_ratio(spark, data_dir, reps=2000, seed=SEED):

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseboard.functions.times import utc_literal
+
+
 FEED_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("post_id", T.LongType()),
@@ -119,4 +122,4 @@ def read_event_range(spark: SparkSession, path: str, start, end,
     """
     df = read_table(spark, path, schema)
     t = F.col(time_col)
-    return df.where((t >= F.lit(start).cast("timestamp")) & (t < F.lit(end).cast("timestamp")))
+    return df.where((t >= utc_literal(start)) & (t < utc_literal(end)))

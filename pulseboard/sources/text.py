@@ -29,13 +29,14 @@ INVOICE_NAMES = ["invoice", "stock_code", "description", "quantity", "invoice_da
 def read_locale_csv(spark: SparkSession, path: str, sep: str = ";", encoding: str = "ISO-8859-1",
                     decimal: str = ",", date_format: str = "dd.MM.yyyy HH:mm",
                     header: list[str] | None = None,
-                    target: T.StructType = RETAIL_SCHEMA) -> tuple[DataFrame, DataFrame]:
+                    target: T.StructType = RETAIL_SCHEMA, multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read a locale-specific invoice export into the typed invoice table.
 
     The file is text in ``encoding`` with ``sep`` between fields, a header line
     of raw names, numbers with a ``decimal`` comma and dates in ``date_format``.
     Every field is read as text first and then parsed with ``try_*`` casts, so
-    a bad line never fails the job.  Returns ``(rows, rejects)``: lines whose
+    a bad line never fails the job.  Large files are read by several tasks, unless
+    ``multi_line`` allows line breaks inside quoted fields.  Returns ``(rows, rejects)``: lines whose
     quantity, price, date or customer id fail to parse go to ``rejects`` with
     their raw text and a reason instead of the typed table.
     """
@@ -44,7 +45,7 @@ def read_locale_csv(spark: SparkSession, path: str, sep: str = ";", encoding: st
     raw = (spark.read.schema(raw_schema)
            .option("header", True).option("sep", sep).option("encoding", encoding)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("multiLine", True).option("mode", "PERMISSIVE")
+           .option("multiLine", multi_line).option("mode", "PERMISSIVE")
            .csv(path))
     names = dict(zip(INVOICE_NAMES, raw_schema.fieldNames()))
 

@@ -87,8 +87,8 @@ def test_exact_quantiles_match_numpy(spark):
 
 def test_bootstrap_is_reproducible_and_partition_independent(spark, sf001):
     rows = standard._revenue_units(spark, sf001).withColumnRenamed("VARIANT_NAME", "arm")
-    a = bootstrap.bootstrap_mean(rows, "arm", "REVENUE", ["_file", "_row"], 50, 11)
-    b = bootstrap.bootstrap_mean(rows.repartition(5), "arm", "REVENUE", ["_file", "_row"], 50, 11)
+    a = bootstrap.bootstrap_mean(rows, "arm", "REVENUE", ["_unit"], 50, 11)
+    b = bootstrap.bootstrap_mean(rows.repartition(5), "arm", "REVENUE", ["_unit"], 50, 11)
     assert sorted(a.collect()) == sorted(b.collect())
 
 
