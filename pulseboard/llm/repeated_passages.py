@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,7 @@ SEED_BYTES = 20
 BUCKET_BYTES = 16 << 20
 CROWDED = 1000
 TASK_ROWS = 2000
+SUFFIX_PARTS = 8  # single suffixes take more room than runs, so their groups are smaller
 MOST_IN_RUN = 31
 NO_ID = 2 ** 63 - 1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -178,7 +180,7 @@ def _last_digit(length: int):
     """One part of the open runs: compare single suffixes over the full length; return those to be cut."""
     def run(table: pa.Table) -> pa.Table:
         text = table.column("content").combine_chunks()
-        sizes = np.array([len(t) for t in text.to_pylist()])
+        sizes = pc.binary_length(text).to_numpy()
         data = np.frombuffer(b"".join(text.to_pylist()), np.uint8)
         whole, = string_hashes(data, length)
         counts = sizes - length + 1
@@ -268,7 +270,7 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
               .agg(F.collect_list(F.struct("key", "place", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("opened")))
     # Both joins read the same columns of the documents, so that their texts are shuffled once.
     contents = (rows.join(opened, ["doc", "tag"]).select("doc", "text", "opened", "row")
-                .mapInArrow(_contents(length, buckets), "part int, doc long, place long, content binary"))
+                .mapInArrow(_contents(length, SUFFIX_PARTS * buckets), "part int, doc long, place long, content binary"))
     single = contents.groupBy("part").applyInArrow(_last_digit(length), "doc long, place long")
     cuts = (decided.where("not open").select("doc", "place").union(single)
             .groupBy("doc", tag).agg(F.collect_set("place").alias("places")))
