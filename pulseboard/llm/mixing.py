@@ -5,7 +5,8 @@ of its keys: whole passes first, then up to the key at which the rest of its bud
 is used up.  That cut is found without sorting a source in one place.  Word counts
 are summed per key range and source, the running sums of those few rows name the
 range that holds the cut, and only the documents of that range are put in order.
-The cuts, one row per source, are then applied to the documents where they lie.
+Every key range of a source then gets the source's cut, and documents meet it by source
+and range, so a source with most of the documents is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -64,11 +65,11 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), max_
     one key and are taken alike.  The result depends on the seed and the rows, not on partitioning.
     Other columns are kept, but for ones with the four names, which are replaced.
     """
+    ranges = max(6, math.ceil(math.log2(max(1, documents.count() / ROWS_PER_RANGE))))
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
                             word_count(F.col("text")).alias("size"), _name(F.col("source")).alias("name"))
-    ranges = max(6, math.ceil(math.log2(max(1, documents.count() / ROWS_PER_RANGE))))
-    keyed = rows.select(F.col("row.source").alias("source"), "name", "key", "size",
-                        F.shiftright("key", 64 - ranges).alias("part"))
+    rows = rows.withColumn("part", F.shiftright("key", 64 - ranges))
+    keyed = rows.select(F.col("row.source").alias("source"), "name", "key", "size", "part")
     parts = keyed.groupBy("name", "source", "part").agg(F.sum("size").alias("words"))
     targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_epochs)
     targets = (targets.withColumn("name", _name(F.col("source"))).drop("source")
@@ -88,14 +89,14 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), max_
             .where((F.col("after") >= F.col("rest")) & (F.col("after") - F.col("words") < F.col("rest")))
             .select("name", F.col("key").alias("cut"),
                     ((F.col("rest") - F.col("after") + F.col("words")) / F.col("words")).alias("part_taken")))
-    plan = targets.join(cuts, "name", "left")
+    plan = parts.select("name", "part").join(targets.join(cuts, "name", "left"), "name")
 
     last_pass = (F.when(F.col("key") < F.col("cut"), F.col("size"))
                  .when(F.col("key") == F.col("cut"), F.round(F.col("size") * F.col("part_taken")))
                  .otherwise(F.lit(0)).cast("long"))
     added = {"mix_size": F.col("size"), "mix_source_size": F.col("source_size"), "mix_target": F.col("target"),
              "mix_taken": F.col("passes") * F.col("size") + last_pass}
-    return rows.join(plan, "name").select(*[F.col("row")[c].alias(c) for c in documents.columns if c not in added],
+    return rows.join(plan, ["name", "part"]).select(*[F.col("row")[c].alias(c) for c in documents.columns if c not in added],
                                           *[c.alias(n) for n, c in added.items()])
 
 
