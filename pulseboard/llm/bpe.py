@@ -25,6 +25,7 @@ from pulseboard.llm.texts import blocks, slices
 # How the vocabulary's authors split texts into words.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 CACHED_WORDS = 100_000
+SHORT_WORD = 32
 NEVER = 1 << 40
 
 
@@ -65,8 +66,9 @@ class BytePairs:
         for a, b, t, good in zip(left.tolist(), right.tolist(), made.tolist(), sound.tolist()):
             if good and a in reached and b in reached:
                 reached.add(t)
+        self.made = made
         self.tokens = {self.bytes_of[t]: t for t in reached}
-        self.longest = max(map(len, self.tokens))
+        self._grow_tree(self.tokens)
         for text, token in special.items():
             self.bytes_of[token] = text.encode()
         self.flat = np.frombuffer(b"".join(self.bytes_of), np.uint8)
@@ -74,9 +76,25 @@ class BytePairs:
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.forget()
 
+    def _grow_tree(self, tokens: dict[bytes, int]) -> None:
+        """A prefix tree of the tokens: sorted steps (node and byte), the nodes they lead to, and each node's token or -1."""
+        steps: dict[int, int] = {}
+        ends = {}
+        for text, token in tokens.items():
+            node = 0
+            for byte in text:
+                node = steps.setdefault(node << 8 | byte, len(steps) + 1)
+            ends[node] = token
+        self.steps = np.array(sorted(steps))
+        self.step_to = np.array([steps[s] for s in self.steps.tolist()])
+        self.token_at = np.full(len(steps) + 1, -1)
+        self.token_at[[*ends]] = [*ends.values()]
+
     def forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.word_ids: list[list[int]] = []
+        """Drop all learned words; special tokens are words with one id."""
+        self.index = {text: i for i, text in enumerate(self.special)}
+        self.word_ids = np.array([*self.special.values()], np.int32)
+        self.word_at, self.word_size = np.arange(len(self.special)), np.ones(len(self.special), np.int64)
 
     def compatible(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | int = NEVER) -> np.ndarray:
         """Whether tokens a and b, side by side, stay apart in all merges of a rank below ``until``.
@@ -100,16 +118,20 @@ class BytePairs:
             a, b, tie_joins = np.where(first, self.right[a], a), np.where(first, b, self.left[b]), ~first
         return apart
 
-    def propose(self, word: bytes) -> list[int]:
-        """Tokens of a word by greedy longest match."""
-        found, start, tokens = [], 0, self.tokens
-        while start < len(word):
-            end = min(len(word), start + self.longest)
-            while (token := tokens.get(word[start:end])) is None:
-                end -= 1
-            found.append(token)
-            start = end
-        return found
+    def longest_matches(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token that begins at each byte, and its size; ``room`` is the distance to the word's end."""
+        token, size = self.byte_token[data], np.ones(len(data), np.int64)
+        at, state, depth = np.arange(len(data)), np.zeros(len(data), np.int64), 0
+        while len(at):
+            code = state << 8 | data[at + depth]
+            step = np.minimum(np.searchsorted(self.steps, code), len(self.steps) - 1)
+            on = self.steps[step] == code
+            at, state, depth = at[on], self.step_to[step[on]], depth + 1
+            ends = self.token_at[state] >= 0
+            token[at[ends]], size[at[ends]] = self.token_at[state[ends]], depth
+            go = room[at] > depth
+            at, state = at[go], state[go]
+        return token, size
 
     def merge(self, word: bytes) -> list[int]:
         """Tokens of a word by merging: always the pair of lowest rank, leftmost first."""
@@ -132,20 +154,65 @@ class BytePairs:
                     heapq.heappush(due, (rank, x, pair, token))
         return [t for t in tokens if t is not None]
 
+    def _due(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Rank of the merge of tokens a and b; NEVER if there is none or b is missing (-1)."""
+        code = a * len(self.rank) + b
+        at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+        return np.where((self.codes[at] == code) & (b >= 0), self.code_rank[at], NEVER)
+
+    def merge_short(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Merge many short words side by side, one merge each at a time: all ids in a row, and their number per word."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        width = int(sizes.max(initial=0))
+        done = np.full((len(words), width + 1), -1)
+        done[np.arange(width + 1) < sizes[:, None]] = self.byte_token[np.frombuffer(b"".join(words), np.uint8)]
+        rows, tokens, due = np.arange(len(words)), done, self._due(done[:, :-1], done[:, 1:])
+        column = np.arange(width + 1)
+        while len(rows):
+            at = due.argmin(1)
+            rank = due[np.arange(len(rows)), at]
+            go = rank < NEVER
+            done[rows[~go]] = tokens[~go]
+            rows, at, rank = rows[go], at[go], rank[go]
+            after = np.minimum(column + (column > at[:, None]), width)
+            tokens = np.take_along_axis(tokens[go], after, 1)
+            due = np.take_along_axis(due[go], np.minimum(after[:, :-1], width - 1), 1)
+            each = np.arange(len(rows))
+            tokens[each, at] = self.made[rank]
+            for shift in (0, 1):
+                mine, left = each[at >= shift], at[at >= shift] - shift
+                due[mine, left] = self._due(tokens[mine, left], tokens[mine, left + 1])
+        return done[done >= 0], (done >= 0).sum(1)
+
     def learn(self, words: list[str]) -> None:
         """Encode new words: propose, test all pairs of neighbours together, merge only where a test fails."""
         encoded = [word.encode() for word in words]
-        proposed = [self.propose(word) for word in encoded]
-        ids = np.fromiter((t for ids in proposed for t in ids), np.int64)
-        ends = np.cumsum([len(p) for p in proposed])
-        inner = np.setdiff1d(np.arange(len(ids) - 1), ends - 1)  # places whose next token is in the same word
+        lengths = np.fromiter(map(len, encoded), np.int64, len(words))
+        ends = np.cumsum(lengths)
+        places = np.arange(ends[-1])
+        token, size = self.longest_matches(np.frombuffer(b"".join(encoded), np.uint8), np.repeat(ends, lengths) - places)
+        after, starts, at = (places + size).tolist(), [], 0
+        while at < len(after):  # a word's last token ends where the next word begins
+            starts.append(at)
+            at = after[at]
+        ids, word = token[starts], np.searchsorted(ends, starts, "right")
+        inner = np.flatnonzero(word[1:] == word[:-1])
         pairs, where = np.unique(ids[inner] * len(self.rank) + ids[inner + 1], return_inverse=True)
         good = self.compatible(pairs // len(self.rank), pairs % len(self.rank))[where]
-        for word in np.unique(np.searchsorted(ends, inner[~good], "right")).tolist():
-            proposed[word] = self.merge(encoded[word])
-        for word, found in zip(words, proposed):
-            self.index[word] = len(self.word_ids)
-            self.word_ids.append(found)
+        failed = np.unique(word[inner[~good]])
+        short, long = failed[lengths[failed] <= SHORT_WORD], failed[lengths[failed] > SHORT_WORD]
+        merged, merged_sizes = self.merge_short([encoded[i] for i in short.tolist()])
+        others = [self.merge(encoded[i]) for i in long.tolist()]
+
+        sizes = np.bincount(word, minlength=len(words))
+        begins = np.cumsum(sizes) - sizes
+        failed = np.concatenate([short, long])
+        sizes[failed] = np.concatenate([merged_sizes, np.fromiter(map(len, others), np.int64, len(others))])
+        begins[failed] = len(ids) + np.cumsum(sizes[failed]) - sizes[failed]
+        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+        self.word_at = np.concatenate([self.word_at, len(self.word_ids) + begins])
+        self.word_size = np.concatenate([self.word_size, sizes])
+        self.word_ids = np.concatenate([self.word_ids, ids, merged, *others]).astype(np.int32)
 
     def words_of(self, text: str) -> list[str]:
         if not self.special or not any(s in text for s in self.special):
@@ -157,19 +224,14 @@ class BytePairs:
         """The ids of all texts in a row, and the offsets of each text's ids."""
         if len(self.index) > CACHED_WORDS:
             self.forget()
-        if not self.index:
-            for text, token in self.special.items():
-                self.index[text] = len(self.word_ids)
-                self.word_ids.append([token])
         words = [self.words_of(text) for text in texts]
         flat = [word for text in words for word in text]
         if new := list(set(flat) - self.index.keys()):
             self.learn(new)
-        index, word_ids = self.index, self.word_ids
-        found = [word_ids[index[word]] for word in flat]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((t for tokens in found for t in tokens), np.int32, int(sizes.sum()))
+        found = np.fromiter(map(self.index.__getitem__, flat), np.int64, len(flat))
+        sizes = self.word_size[found]
         upto = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.word_ids[np.repeat(self.word_at[found] - upto[:-1], sizes) + np.arange(upto[-1])]
         return ids, upto[np.cumsum([0, *map(len, words)])]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
