@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.hashing import poisson_weight
 from pulseboard.functions.numeric import round_half_even
 from pulseboard.functions.quantiles import exact_quantiles
+from pulseboard.operators.experiments import normality_test
 from pulseboard.session import checkpoint_root
 
 
@@ -121,6 +122,16 @@ def bootstrap_overlap(replicates: DataFrame, arm: str, control, treatment, q: fl
             .select("c05", "overlap_share"))
 
 
+def replicate_normality(replicates: DataFrame, arm: str, control, treatment) -> DataFrame:
+    """Normality test of each arm's replicates and of their difference, to judge whether a t-test is allowed."""
+    checkpoint_root(replicates.sparkSession)
+    replicates = replicates.checkpoint(eager=True)  # arms x replicates rows, read twice
+    difference = replicate_differences(replicates, arm, control, treatment)
+    series = replicates.select(F.col(arm).alias("series"), "estimate").unionByName(
+        difference.select(F.lit("difference").alias("series"), F.col("diff").alias("estimate")))
+    return normality_test(series, "estimate", "series").withColumnRenamed("arm", "series")
+
+
 def quantile_edges(units: DataFrame, arm: str, value: str, q: int = 10) -> DataFrame:
     """Interpolated quantile edges ``e0..eq`` per arm, as an array column ``edges``."""
     names = [f"e{i}" for i in range(q + 1)]

@@ -257,6 +257,25 @@ def minimum_detectable_effect(units: DataFrame, arm: str, value: str, control, t
                     m["mde"].alias("mde"))
 
 
+def split_check(rows: DataFrame, user: str, arm: str, control, treatment, alpha: float = 0.05) -> DataFrame:
+    """Users seen in both arms, and whether the users of one arm only are split equally; one row.
+
+    Null users and rows of other arms are ignored, and repeated rows change nothing.  Shares and the
+    p-value are null where there are no users to divide by.
+    """
+    is_c, is_t = F.col(arm) == F.lit(control), F.col(arm) == F.lit(treatment)
+    users = rows.where((is_c | is_t) & F.col(user).isNotNull()).groupBy(user).agg(
+        F.bool_or(is_c).alias("_c"), F.bool_or(is_t).alias("_t"))
+    counts = users.agg(F.count_if("_c").alias("control_users"), F.count_if("_t").alias("treatment_users"),
+                       F.count_if(F.col("_c") & F.col("_t")).alias("both_users"), F.count(F.lit(1)).alias("_users"))
+    one_arm = F.col("_users") - F.col("both_users")
+    z = F.try_divide((F.col("control_users") - F.col("treatment_users")).cast("double"), F.sqrt(one_arm.cast("double")))
+    return counts.select(
+        *[F.col(c).cast("long").alias(c) for c in ("control_users", "treatment_users", "both_users")],
+        F.try_divide(F.lit(100.0) * F.col("both_users"), F.col("_users").cast("double")).alias("both_pct"),
+        F.when(z.isNotNull(), normal_two_sided_p(z)).alias("split_p")).withColumn("balanced", F.col("split_p") >= alpha)
+
+
 def normality_test(df: DataFrame, value: str, by: str, alpha: float = 0.05) -> DataFrame:
     """D'Agostino-Pearson K^2 test per group from population skewness and kurtosis."""
     x = F.col(value).cast("double")

@@ -92,6 +92,22 @@ def lifecycle_group(code: F.Column) -> F.Column:
     return expr.otherwise(F.lit("other"))
 
 
+def segment_migration(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Customers and their spending by lifecycle group in two periods, from each period's ``rfm_features``.
+
+    A customer without a purchase in a period is 'absent' there and spends 0.
+    """
+    def groups(features: DataFrame, end: str) -> DataFrame:
+        lifecycle = rfm_lifecycle(rfm_scores(features)).select("customer_id", F.col("lifecycle").alias(f"{end}_group"))
+        return features.select("customer_id", F.col("monetary").alias(f"revenue_{end}")).join(lifecycle, "customer_id")
+
+    both = groups(first, "from").join(groups(second, "to"), "customer_id", "full")
+    absent = [F.coalesce(F.col(c), F.lit("absent")).alias(c) for c in ("from_group", "to_group")]
+    return both.groupBy(*absent).agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,4)").alias(c) for c in ("revenue_from", "revenue_to")])
+
+
 def rfm_lifecycle(scores: DataFrame) -> DataFrame:
     """Each customer's code, lifecycle group and low-spend flag."""
     return scores.select("customer_id", "rfm_code", lifecycle_group(F.col("rfm_code")).alias("lifecycle"),

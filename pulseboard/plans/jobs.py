@@ -19,6 +19,7 @@ from pulseboard.operators.anomalies import alert_text, bucket_metrics, iqr_bands
 from pulseboard.operators.common import as_date, as_timestamp
 from pulseboard.operators.experiments import (arm_stats, bucketed_ratio, linearized_ratio, mann_whitney,
                                               mde_columns, proportion_test, smoothed_ratio, unit_metrics)
+from pulseboard.operators.bootstrap import bootstrap_difference, bootstrap_mean, bootstrap_ratio
 from pulseboard.operators.kpis import (feed_daily_kpis, kpi_report_rows, message_daily_kpis, service_overlap,
                                        service_user_days, stickiness, week_over_week)
 from pulseboard.operators.profiles import impute_capped
@@ -313,3 +314,31 @@ def experiment_scorecard(feed: DataFrame, players: DataFrame, revenue_rows: Data
             .select(*keys, F.col("n_control").cast("long"), F.col("n_treatment").cast("long"), "mean_control",
                     "mean_treatment", (F.col("mean_treatment") - F.col("mean_control")).alias("effect"),
                     w["p_value"].alias("welch_p"), "mw_p", mde["effect_size_d"].alias("mde_d")))
+
+
+def experiment_bootstrap_run(game: DataFrame, ctr_units: DataFrame, key: list[str], reps: int, seed: int) -> DataFrame:
+    """Bootstrap intervals of treatment minus control: retention and log rounds of the game, and overall CTR.
+
+    ``game`` has one row per unit, told apart by ``key``; ``ctr_units`` has likes and views per user of
+    experiment groups 1 (control) and 2 (treatment).
+    """
+    metrics = {"retention_1": F.col("retention_1").cast("int").cast("double"),
+               "retention_7": F.col("retention_7").cast("int").cast("double"),
+               "log_gamerounds": F.log1p(F.col("sum_gamerounds").cast("double"))}
+    arm = F.when(F.col("version") == "gate_30", "control").when(F.col("version") == "gate_40", "treatment")
+    units = (game.withColumn("arm", arm).where("arm is not null").select("arm", *key, *[c.alias(m) for m, c in metrics.items()])
+             .unpivot(["arm", *key], [*metrics], "metric", "value"))
+    ctr = ctr_units.withColumn("arm", F.when(F.col("exp_group") == 1, "control").when(F.col("exp_group") == 2, "treatment"))
+    ctr = ctr.where("arm is not null").withColumn("metric", F.lit("ctr"))
+    replicates = (bootstrap_mean(units, "arm", "value", key, reps, seed, by=["metric"])
+                  .unionByName(bootstrap_ratio(ctr, "arm", "likes", "views", ["arm", "user_id"], reps, seed, by=["metric"])))
+    intervals = bootstrap_difference(replicates, "arm", "control", "treatment", by=["metric"]).drop("reps")
+
+    is_c, is_t = F.col("arm") == "control", F.col("arm") == "treatment"
+    sizes = [F.count_if(is_c & F.col("_x").isNotNull()).alias("n_control"), F.count_if(is_t & F.col("_x").isNotNull()).alias("n_treatment")]
+    of = lambda condition, column: F.sum(F.when(condition, F.col(column)))
+    means = units.withColumn("_x", F.col("value")).groupBy("metric").agg(
+        *sizes, (F.avg(F.when(is_t, F.col("_x"))) - F.avg(F.when(is_c, F.col("_x")))).alias("effect"))
+    ratios = ctr.withColumn("_x", F.col("user_id")).groupBy("metric").agg(
+        *sizes, (F.try_divide(of(is_t, "likes"), of(is_t, "views")) - F.try_divide(of(is_c, "likes"), of(is_c, "views"))).alias("effect"))
+    return means.unionByName(ratios).join(intervals, "metric")

@@ -58,16 +58,19 @@ def _trials(spark, d):
     return read_named(spark, d, "card_trials")
 
 
-def _revenue_units(spark, d):
-    """Revenue rows with a unit key made of their values and their number among equal rows.
+def _with_unit(rows):
+    """Rows with a unit key made of their values and their number among equal rows.
 
     Equal rows are interchangeable, so the key does not depend on where or how the table is stored.
     """
-    rows = _revenue(spark, d)
     nth = F.row_number().over(Window.partitionBy(*rows.columns).orderBy(F.lit(1)))
     return rows.withColumn("_unit", F.xxhash64(*rows.columns, nth))
 
 
+def _revenue_units(spark, d):
+    return _with_unit(_revenue(spark, d))
+
+
 def _home(spark: SparkSession, data_dir: str, job: str) -> str:
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
     return shared_dir(spark, "pulseboard", job, tag)
@@ -458,3 +461,25 @@ def revenue_experiment_run(spark, data_dir):
 def experiment_scorecard(spark, data_dir):
     return jobs.experiment_scorecard(_feed(spark, data_dir), _game(spark, data_dir), _revenue(spark, data_dir),
                                      None, None)
+
+
+def bootstrap_normality(spark, data_dir, reps=2000, seed=SEED):
+    return bootstrap.replicate_normality(bootstrap_mean(spark, data_dir, reps, seed), "arm", "control", "variant")
+
+
+def experiment_bootstrap_run(spark, data_dir, reps=2000, seed=SEED):
+    return jobs.experiment_bootstrap_run(_with_unit(_game(spark, data_dir)), unit_metrics(spark, data_dir, arms=(1, 2)),
+                                         ["_unit"], reps, seed)
+
+
+def experiment_split_check(spark, data_dir):
+    checks = [("ctr", _feed(spark, data_dir), "user_id", "exp_group", 1, 2),
+              ("game", _game(spark, data_dir), "userid", "version", "gate_30", "gate_40"),
+              ("revenue", _revenue(spark, data_dir), "USER_ID", "VARIANT_NAME", "control", "variant")]
+    parts = [experiments.split_check(*check).select(F.lit(name).alias("experiment"), "*") for name, *check in checks]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def segment_migration_run(spark, data_dir, first=(RFM_START, RFM_END), second=(RFM_END, dt.datetime(2025, 1, 1))):
+    features = [rfm.rfm_features(rfm.clean_transactions(_retail(spark, data_dir), *period)) for period in (first, second)]
+    return rfm.segment_migration(*features)
