@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import heapq
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +24,29 @@ from pyspark.sql import types as T
 from pulseboard.llm.texts import blocks, slices
 
 # How the vocabulary's authors split texts into words.
-SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-CACHED_WORDS = 100_000
-SHORT_WORD = 32
+SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+SPLIT_ANY = regex.compile(SPLIT.format(L=r"\p{L}", N=r"\p{N}", S=r"\s"))
+BEYOND_BASIC = re.compile("[\U00010000-\U0010FFFF]")
+CACHED_WORDS = 250_000
+SHORT_WORDS = (8, 16, 32)
+STEPS_TOGETHER = 32
 NEVER = 1 << 40
 
 
+@functools.cache
+def _split_basic() -> re.Pattern:
+    """The same split for texts of characters up to U+FFFF, whose classes are listed, which takes a third of the time."""
+    basic = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    return re.compile(SPLIT.format(**{
+        name: "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(f"{kind}+", basic))
+        for name, kind in (("L", r"\p{L}"), ("N", r"\p{N}"), ("S", r"\s"))}))
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text, with the blank before them; together they are the whole text."""
+    return (SPLIT_ANY if BEYOND_BASIC.search(text) else _split_basic()).findall(text)
+
+
 def _byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in the vocabulary: printable ones for themselves, the rest from 256 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -36,19 +54,36 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class BytePairs:
-    """The tables of one byte-level vocabulary, with encoding of many texts at once and decoding."""
+class Pieces:
+    """The bytes that each token of a byte-level vocabulary stands for, with decoding of many texts at once."""
 
     def __init__(self, spec: str):
-        spec = json.loads(spec)
-        letters, vocab = _byte_letters(), spec["model"]["vocab"]
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        size = 1 + max([*vocab.values(), *special.values()])
-        self.bytes_of = [b""] * size
-        for text, token in vocab.items():
-            self.bytes_of[token] = bytes(letters[c] for c in text) if text not in special else b""
+        spec, letters = json.loads(spec), _byte_letters()
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        made = {token: bytes(letters[c] for c in text) for text, token in spec["model"]["vocab"].items() if text not in self.special}
+        made |= {token: text.encode() for text, token in self.special.items()}
+        self.bytes_of = [made.get(token, b"") for token in range(1 + max(made))]
+        self.flat = np.frombuffer(b"".join(self.bytes_of), np.uint8)
+        self.lengths = np.array([len(b) for b in self.bytes_of])
+        self.begins = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """The texts of runs of ids; bytes that are not UTF-8 become the replacement character."""
+        sizes = self.lengths[ids]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.flat[np.repeat(self.begins[ids] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+        cuts = ends[offsets].tolist()
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+
+
+class BytePairs(Pieces):
+    """The merges of the vocabulary, with encoding of many texts at once."""
+
+    def __init__(self, spec: str):
+        super().__init__(spec)
+        spec, letters, special, size = json.loads(spec), _byte_letters(), self.special, len(self.bytes_of)
+        vocab = spec["model"]["vocab"]
         self.byte_token = np.array([vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])])
-        self.special = special
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
 
         pairs = [p if isinstance(p, list) else p.split(" ") for p in spec["model"]["merges"]]
@@ -69,11 +104,6 @@ class BytePairs:
         self.made = made
         self.tokens = {self.bytes_of[t]: t for t in reached}
         self._grow_tree(self.tokens)
-        for text, token in special.items():
-            self.bytes_of[token] = text.encode()
-        self.flat = np.frombuffer(b"".join(self.bytes_of), np.uint8)
-        self.lengths = np.array([len(b) for b in self.bytes_of])
-        self.begins = np.cumsum(self.lengths) - self.lengths
         self.forget()
 
     def _grow_tree(self, tokens: dict[bytes, int]) -> None:
@@ -184,6 +214,22 @@ class BytePairs:
                 due[mine, left] = self._due(tokens[mine, left], tokens[mine, left + 1])
         return done[done >= 0], (done >= 0).sum(1)
 
+    @staticmethod
+    def _token_starts(size: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where tokens begin if each word, from ``at`` to its end, is cut into the matches found there."""
+        found = []
+        for _ in range(STEPS_TOGETHER):
+            found.append(at)
+            at = at + size[at]
+            at, ends = at[at < ends], ends[at < ends]
+        for start, end in zip(at.tolist(), ends.tolist()):  # the few words of many tokens, one by one
+            steps, rest = size[start:end].tolist(), []
+            while start < end:
+                rest.append(start)
+                start += steps[start - end]
+            found.append(np.array(rest))
+        return np.sort(np.concatenate(found))
+
     def learn(self, words: list[str]) -> None:
         """Encode new words: propose, test all pairs of neighbours together, merge only where a test fails."""
         encoded = [word.encode() for word in words]
@@ -191,34 +237,32 @@ class BytePairs:
         ends = np.cumsum(lengths)
         places = np.arange(ends[-1])
         token, size = self.longest_matches(np.frombuffer(b"".join(encoded), np.uint8), np.repeat(ends, lengths) - places)
-        after, starts, at = (places + size).tolist(), [], 0
-        while at < len(after):  # a word's last token ends where the next word begins
-            starts.append(at)
-            at = after[at]
+        starts = self._token_starts(size, ends - lengths, ends)
         ids, word = token[starts], np.searchsorted(ends, starts, "right")
         inner = np.flatnonzero(word[1:] == word[:-1])
         pairs, where = np.unique(ids[inner] * len(self.rank) + ids[inner + 1], return_inverse=True)
         good = self.compatible(pairs // len(self.rank), pairs % len(self.rank))[where]
         failed = np.unique(word[inner[~good]])
-        short, long = failed[lengths[failed] <= SHORT_WORD], failed[lengths[failed] > SHORT_WORD]
-        merged, merged_sizes = self.merge_short([encoded[i] for i in short.tolist()])
+        # Words of like length are merged together, which keeps the tables narrow.
+        *short, long = (failed[np.digitize(lengths[failed], SHORT_WORDS, right=True) == i] for i in range(len(SHORT_WORDS) + 1))
+        merged, merged_sizes = zip(*(self.merge_short([encoded[i] for i in group.tolist()]) for group in short))
         others = [self.merge(encoded[i]) for i in long.tolist()]
 
         sizes = np.bincount(word, minlength=len(words))
         begins = np.cumsum(sizes) - sizes
-        failed = np.concatenate([short, long])
-        sizes[failed] = np.concatenate([merged_sizes, np.fromiter(map(len, others), np.int64, len(others))])
+        failed = np.concatenate([*short, long])
+        sizes[failed] = np.concatenate([*merged_sizes, np.fromiter(map(len, others), np.int64, len(others))])
         begins[failed] = len(ids) + np.cumsum(sizes[failed]) - sizes[failed]
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
         self.word_at = np.concatenate([self.word_at, len(self.word_ids) + begins])
         self.word_size = np.concatenate([self.word_size, sizes])
-        self.word_ids = np.concatenate([self.word_ids, ids, merged, *others]).astype(np.int32)
+        self.word_ids = np.concatenate([self.word_ids, ids, *merged, *others]).astype(np.int32)
 
     def words_of(self, text: str) -> list[str]:
         if not self.special or not any(s in text for s in self.special):
-            return SPLIT.findall(text)
+            return split_words(text)
         parts = self.at_special.split(text)
-        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else SPLIT.findall(part))]
+        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else split_words(part))]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's ids."""
@@ -234,18 +278,10 @@ class BytePairs:
         ids = self.word_ids[np.repeat(self.word_at[found] - upto[:-1], sizes) + np.arange(upto[-1])]
         return ids, upto[np.cumsum([0, *map(len, words)])]
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
-        """The texts of runs of ids; bytes that are not UTF-8 become the replacement character."""
-        sizes = self.lengths[ids]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        data = self.flat[np.repeat(self.begins[ids] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
-        cuts = ends[offsets].tolist()
-        return [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
-
 
 @functools.lru_cache(maxsize=2)
-def _tables(spec: str) -> BytePairs:
-    return BytePairs(spec)
+def _tables(kind: type[Pieces], spec: str) -> Pieces:
+    return kind(spec)
 
 
 def _with(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
@@ -265,7 +301,7 @@ def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text", into:
     place = kept.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _tables(spec.value)
+        tables = _tables(BytePairs, spec.value)
         for batch in batches:
             for row, data, offsets in blocks(batch.column(place)):
                 raw, cuts = data.tobytes(), offsets.tolist()
@@ -284,7 +320,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "token_ids", into:
     place = kept.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _tables(spec.value)
+        tables = _tables(Pieces, spec.value)
         for batch in batches:
             for part in slices(batch):
                 column = part.column(place)
