@@ -126,6 +126,25 @@ def day1_retention(kpis: DataFrame, service: str, new_col: str) -> DataFrame:
                          pct(F.col("t.ret_1day"), F.col(f"p.{new_col}")).alias("ret_1day_pct"))
 
 
+def retention_change(events: DataFrame, service: str, day) -> DataFrame:
+    """One row: day-1 retention on ``day`` (see :func:`day1_retention`), a week earlier, and the change in percent.
+
+    Only two days of activity are read beside the first activity of the whole log.
+    """
+    days = [as_date(day), as_date(day) - dt.timedelta(days=7)]
+    new = (first_seen(events).select("user_id", F.date_add("first_day", 1).alias("day"), F.lit(True).alias("new"))
+           .where(F.col("day").isin(days)))
+    active = (events.where((day_range("time", days[0], days[0]) | day_range("time", days[1], days[1])) & F.col("user_id").isNotNull())
+              .select("user_id", F.to_date("time").alias("day")).distinct().withColumn("active", F.lit(True)))
+    rates = new.join(active, ["user_id", "day"], "full").groupBy("day").agg(
+        F.count("new").alias("new"), F.count("active").alias("active"), F.count_if(F.col("new") & F.col("active")).alias("back"))
+    rates = rates.select("day", F.when(F.col("active") > 0, pct("back", "new")).alias("rate"))
+    value, week_ago = (F.max(F.when(F.col("day") == F.lit(d), F.col("rate"))) for d in days)
+    return rates.agg(value.alias("value"), week_ago.alias("week_ago")).select(
+        F.lit(service).alias("service"), "value", "week_ago",
+        (F.lit(100.0) * F.try_divide(F.col("value") - F.col("week_ago"), F.col("week_ago"))).alias("change_pct"))
+
+
 def both_day1_retention(feed_kpis: DataFrame, message_kpis: DataFrame) -> DataFrame:
     """Day-1 retention of both services, stacked."""
     return (day1_retention(feed_kpis, "feed", "new_users")

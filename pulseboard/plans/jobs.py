@@ -20,8 +20,8 @@ from pulseboard.operators.common import as_date, as_timestamp
 from pulseboard.operators.experiments import (arm_stats, bucketed_ratio, linearized_ratio, mann_whitney,
                                               mde_columns, proportion_test, smoothed_ratio, unit_metrics)
 from pulseboard.operators.bootstrap import bootstrap_difference, bootstrap_mean, bootstrap_ratio
-from pulseboard.operators.kpis import (feed_daily_kpis, kpi_report_rows, message_daily_kpis, service_overlap,
-                                       service_user_days, stickiness, week_over_week)
+from pulseboard.operators.kpis import (digest_line, feed_daily_kpis, kpi_report_rows, message_daily_kpis,
+                                       retention_change, service_overlap, service_user_days, stickiness, week_over_week)
 from pulseboard.operators.profiles import impute_capped
 from pulseboard.operators.rfm import rfm_segments
 from pulseboard.session import checkpoint_root
@@ -45,6 +45,11 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("week_ago", T.DoubleType()), T.StructField("change_pct", T.DoubleType()),
     T.StructField("line", T.StringType())])
 
+RETENTION_SCHEMA = T.StructType([
+    T.StructField("as_of", T.DateType()), T.StructField("service", T.StringType()),
+    T.StructField("value", T.DoubleType()), T.StructField("week_ago", T.DoubleType()),
+    T.StructField("change_pct", T.DoubleType()), T.StructField("line", T.StringType())])
+
 SEGMENT_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()), T.StructField("recency_days", T.IntegerType()),
     T.StructField("frequency", T.LongType()), T.StructField("monetary", T.DecimalType(38, 4)),
@@ -137,9 +142,9 @@ def daily_report_rows(feed: DataFrame, messages: DataFrame, as_of, feed_first: D
     the whole of each log.
     """
     day = as_date(as_of) - dt.timedelta(days=1)
-    feed_k = feed_daily_kpis(feed, as_of, first=feed_first)
-    msg_k = message_daily_kpis(messages, as_of, first=message_first)
-    overlap = service_overlap(service_user_days(feed, messages, as_of, 14))
+    feed_k = feed_daily_kpis(feed, as_of, 8, first=feed_first)
+    msg_k = message_daily_kpis(messages, as_of, 8, first=message_first)
+    overlap = service_overlap(service_user_days(feed, messages, as_of, 8))
     wow = week_over_week(feed_k, msg_k, overlap, day)
     return kpi_report_rows(wow, stickiness(feed, messages, as_of))
 
@@ -165,6 +170,16 @@ def daily_report_run(spark: SparkSession, feed: DataFrame, messages: DataFrame,
     return read_partition(spark, outbox, REPORT_SCHEMA, "run", d).select(*REPORT_SCHEMA.fieldNames())
 
 
+def retention_report_run(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of, outbox: str) -> DataFrame:
+    """Day-1 retention of both services on the day before ``as_of``, with its weekly change, as stored report lines."""
+    d = as_date(as_of)
+    day = d - dt.timedelta(days=1)
+    rows = retention_change(feed, "feed", day).unionByName(retention_change(messages, "messages", day))
+    line = digest_line(F.lit("day-1 retention, %"), F.col("value"), F.col("change_pct")).alias("line")
+    overwrite_partition(rows.select(F.lit(d).alias("as_of"), "*", line), outbox, "run", d)
+    return read_partition(spark, outbox, RETENTION_SCHEMA, "run", d).select(*RETENTION_SCHEMA.fieldNames())
+
+
 def rfm_segmentation_run(spark: SparkSession, lines: DataFrame, start, end, location: str) -> DataFrame:
     """Segment customers of ``[start, end)`` and store the result as the period's partition."""
     period = f"{as_timestamp(start):%Y%m%dT%H%M%S}_{as_timestamp(end):%Y%m%dT%H%M%S}"

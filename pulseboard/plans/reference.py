@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pulseboard.operators import activity, anomalies, bootstrap, cohorts, engagement, experiments, kpis, profiles
-from pulseboard.operators import quality, rfm
+from pulseboard.operators import quality, rfm, sessions
 from pulseboard.plans import standard as s
 
 
@@ -66,6 +66,7 @@ def standard_sql() -> dict[str, str]:
         "conversion_summary": experiments.CONVERSION_SUMMARY_SQL,
         "arm_summary": experiments.ARM_SUMMARY_SQL,
         "quantile_bins": bootstrap.QUANTILE_BINS_SQL,
+        "app_session_report": sessions.SESSION_REPORT_SQL,
         "hourly_activity_profile": engagement.HOURLY_ACTIVITY_PROFILE_SQL,
         "post_popularity": engagement.POST_POPULARITY_SQL,
         "user_segments_by_activity": engagement.USER_SEGMENTS_BY_ACTIVITY_SQL,

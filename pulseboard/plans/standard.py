@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.operators import activity, anomalies, bootstrap, cohorts, engagement, experiments, kpis, profiles
-from pulseboard.operators import quality, rfm, sampling
+from pulseboard.operators import quality, rfm, sampling, sessions
 from pulseboard.plans import jobs
 from pulseboard.session import fresh_dir, shared_dir
 from pulseboard.sources.tables import read_event_range as _read_event_range
@@ -126,12 +126,12 @@ def weekly_audience_flow(spark, data_dir):
 
 # --- KPI report ------------------------------------------------------------------------------
 
-def feed_daily_kpis(spark, data_dir, as_of=AS_OF):
-    return kpis.feed_daily_kpis(_feed(spark, data_dir), as_of)
+def feed_daily_kpis(spark, data_dir, as_of=AS_OF, days=30):
+    return kpis.feed_daily_kpis(_feed(spark, data_dir), as_of, days)
 
 
-def message_daily_kpis(spark, data_dir, as_of=AS_OF):
-    return kpis.message_daily_kpis(_messages(spark, data_dir), as_of)
+def message_daily_kpis(spark, data_dir, as_of=AS_OF, days=30):
+    return kpis.message_daily_kpis(_messages(spark, data_dir), as_of, days)
 
 
 def day1_retention(spark, data_dir, as_of=AS_OF):
@@ -149,7 +149,7 @@ def service_overlap(spark, data_dir, as_of=AS_OF):
 
 def week_over_week(spark, data_dir, as_of=AS_OF):
     day = as_of - dt.timedelta(days=1)
-    return kpis.week_over_week(feed_daily_kpis(spark, data_dir, as_of), message_daily_kpis(spark, data_dir, as_of),
+    return kpis.week_over_week(feed_daily_kpis(spark, data_dir, as_of, 8), message_daily_kpis(spark, data_dir, as_of, 8),
                                service_overlap(spark, data_dir, as_of), day)
 
 
@@ -159,7 +159,7 @@ def stickiness(spark, data_dir, as_of=AS_OF):
 
 def period_overlay(spark, data_dir, as_of=AS_OF):
     day = as_of - dt.timedelta(days=1)
-    return kpis.period_overlay(feed_daily_kpis(spark, data_dir, as_of), message_daily_kpis(spark, data_dir, as_of),
+    return kpis.period_overlay(feed_daily_kpis(spark, data_dir, as_of, 14), message_daily_kpis(spark, data_dir, as_of, 14),
                                day)
 
 
@@ -174,6 +174,15 @@ def daily_report_run(spark, data_dir, as_of=AS_OF, outbox=None, first_seen=None)
                                  first_seen)
 
 
+def retention_report_run(spark, data_dir, as_of=AS_OF, outbox=None):
+    outbox = outbox or _home(spark, data_dir, "retention_outbox")
+    return jobs.retention_report_run(spark, _feed(spark, data_dir), _messages(spark, data_dir), as_of, outbox)
+
+
+def app_session_report(spark, data_dir, gap_minutes=30):
+    return sessions.session_report(_feed(spark, data_dir), _messages(spark, data_dir), gap_minutes)
+
+
 # --- feed engagement --------------------------------------------------------------------------
 
 def hourly_activity_profile(spark, data_dir):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,16 +98,24 @@ def check_schema(actual: T.StructType, declared: T.StructType) -> None:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
-               check: bool = True) -> DataFrame:
+               check: bool = True, every_file: bool = False) -> DataFrame:
     """Read a Parquet table with its declared schema.
 
-    The file footer is compared with ``schema`` first (a metadata read only);
-    a mismatch is rejected rather than silently coerced.
+    One file's footer is compared with ``schema`` first (a metadata read only), or
+    with ``every_file`` the footer of each; a mismatch is rejected rather than
+    silently coerced.
     """
     if schema is None:
         return spark.read.parquet(path)
     if check:
-        check_schema(spark.read.parquet(path).schema, schema)
+        found = spark.read.parquet(path)
+        check_schema(found.schema, schema)
+        files = found.inputFiles() if every_file else []
+        if len(files) > 1:
+            reader = spark.read.option("basePath", path)
+            with ThreadPoolExecutor(16) as pool:
+                for columns in pool.map(lambda file: reader.parquet(unquote(file)).schema, files):
+                    check_schema(columns, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -120,6 +131,6 @@ def read_event_range(spark: SparkSession, path: str, start, end,
     The range predicate reaches the Parquet scan as pushed filters, so row
     groups outside the range are skipped.  Rows with NULL time never match.
     """
-    df = read_table(spark, path, schema)
+    df = read_table(spark, path, schema, every_file=True)
     t = F.col(time_col)
     return df.where((t >= utc_literal(start)) & (t < utc_literal(end)))
