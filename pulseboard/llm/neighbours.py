@@ -180,13 +180,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     model, share = fit_partitions(sample, rows, recall)
 
     placed = "vec_id long, embedding array<double>, part int"
-    slices = max(1, -(-rows // GROUP_ROWS))
     groups = max(1, -(-queries.count() // QUERY_ROWS))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    homes = (vectors.mapInArrow(_place(model, None), placed)
-             .withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.lit(slices)).cast("int")).withColumn("group", every(groups)))
+    homes = vectors.mapInArrow(_place(model, None), placed)
+    # Only parts that hold more than a group's rows are sliced, so other parts answer a query once.
+    sizes = dict(homes.groupBy("part").count().collect())
+    slices = F.array(*[F.lit(max(1, -(-sizes.get(part, 0) // GROUP_ROWS))) for part in range(MOST_PARTS)])[F.col("part")]
+    homes = homes.withColumn("slice", F.pmod(F.xxhash64("vec_id"), slices).cast("int")).withColumn("group", every(groups))
     visits = (queries.mapInArrow(_place(model, share), placed)
-              .withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")).withColumn("slice", every(slices)))
+              .withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
+              .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))))
     keys = ["part", "slice", "group"]
     found = visits.groupBy(*keys).cogroup(homes.groupBy(*keys)).applyInArrow(_rerank(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
