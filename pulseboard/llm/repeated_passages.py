@@ -220,7 +220,8 @@ def _contents(length: int, parts: int):
     return run
 
 
-def _kept(length: int, text_at: int, spans_at: int):
+def _kept(length: int, text_at: int, spans_at: int, letters: bool):
+    """Texts without their cut spans; with ``letters``, what a cut leaves of a letter goes too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             kept, cuts = [], []
@@ -234,7 +235,10 @@ def _kept(length: int, text_at: int, spans_at: int):
                     else:
                         spans.append([a, b])
                 edges = [0, *[x for span in spans for x in span], len(data)]
-                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                pieces = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
+                if letters:  # piece by piece, as halves of two letters can make a third
+                    pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
+                kept.append(b"".join(pieces))
                 cuts.append([{"start": a, "end": b} for a, b in spans])
             columns = [c for i, c in enumerate(batch.columns) if i != spans_at]
             names = [n for i, n in enumerate(batch.schema.names) if i != spans_at]
@@ -254,6 +258,11 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     empty.  Rows that repeat a doc_id do not cut each other.  A null doc_id counts as the largest.
     Columns named like the two new ones are replaced.
     """
+    return _cut(documents, length, letters=False)
+
+
+def _cut(documents: DataFrame, length: int, letters: bool) -> DataFrame:
+    """``cut_repeats``; with ``letters``, kept_bytes hold whole letters only."""
     checkpoint_root(documents.sparkSession)
     rows = documents.select(F.struct(*[c for c in documents.columns if c not in ("text", "kept_bytes", "cut_spans")]).alias("row"),
                             F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text",
@@ -276,7 +285,7 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
             .groupBy("doc", tag).agg(F.collect_set("place").alias("places")))
 
     joined = rows.join(cuts, ["doc", "tag"], "left").select("row", "text", "places")
-    done = joined.mapInArrow(_kept(length, 1, 2), T.StructType([
+    done = joined.mapInArrow(_kept(length, 1, 2, letters), T.StructType([
         *joined.schema.fields[:2], T.StructField("kept_bytes", T.BinaryType()),
         T.StructField("cut_spans", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])))]))
     return done.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns
@@ -288,7 +297,7 @@ def without_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
 
     Null texts stay null; all other columns stay as they are.
     """
-    cut = cut_repeats(documents.select(F.struct("*").alias("given"), "doc_id", "text"), length)
-    text = F.when(F.size("cut_spans") > 0, F.expr("try_validate_utf8(cast(kept_bytes as string))")).otherwise(F.col("text"))
+    cut = _cut(documents.select(F.struct("*").alias("given"), "doc_id", "text"), length, letters=True)
+    text = F.when(F.size("cut_spans") > 0, F.col("kept_bytes").cast("string")).otherwise(F.col("text"))
     return cut.withColumn("text", text).select(*[F.col("text") if c == "text" else F.col("given")[c].alias(c)
                                                  for c in documents.columns])

@@ -59,6 +59,14 @@ def test_repeats_are_cut_as_by_a_plain_scan(documents, empty):
     assert repeated_passages.without_repeats(documents).columns == documents.columns
 
 
+def test_a_cut_inside_a_letter_takes_only_that_letter(spark):
+    # Made-up texts: the passage is followed by letters that share their first byte, and in 3 also preceded by such.
+    rows = [(1, f"é{PASSAGE}é one"), (2, f"two {PASSAGE}è zwei"), (3, f"three щ{PASSAGE}ж три"), (4, f"four ш{PASSAGE}з"), (5, None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in repeated_passages.without_repeats(texts).collect()}
+    assert found == {1: rows[0][1], 2: "two  zwei", 3: "three щж три", 4: "four ш", 5: None}
+
+
 def test_near_duplicates_match_all_pairs(documents, empty):
     words = {}
     for i, text in DOCUMENTS:
