@@ -1,13 +1,14 @@
 """Near-duplicate documents: every link between texts that share most of their five-word runs.
 
-Each text's set of word shingles gets a MinHash signature.  The signature is read as
-several short keys, one per tree of an LSH forest, and each tree is its documents in key
-order, where alike texts stand side by side.  Two rounds turn the forest into links:
+Each text's set of word shingles gets a MinHash signature.  The signature is read as several
+short keys, and the documents that share one of them are a region.  Two texts over the threshold
+share a region in all but about two cases in a million.  Links are found in two rounds:
 
-1. within a region (documents whose keys begin alike), each text is compared with the
-   region's smallest document, which joins whole groups of copies with one pair each;
-2. neighbours in key order that are still apart are compared, however long their common
-   prefix is, so crowded regions are told apart by longer prefixes than sparse ones.
+1. each text is compared with its region's smallest document, which joins most groups of copies
+   with one pair each;
+2. texts of a region that are still apart are all compared with each other.  Signatures tell which
+   groups may be linked, and these are compared on their full texts.  Regions of any size are cut
+   into blocks that meet in pairs, and what is joined on the way is not compared again.
 
 Candidate pairs are confirmed on the full shingle sets.  Texts with equal sets are one
 class and only one of them takes part, so a thousand copies cost no pairs.
@@ -15,7 +16,7 @@ class and only one of them takes part, so a thousand copies cost no pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ _PERMUTE = np.random.Generator(np.random.PCG64(7)).integers(0, 2 ** 32, (2, TREE
 _PERMUTE[1] |= 1
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _PAIR_ROWS = 256
+BLOCK = 128
 SMALL_PAIRS = 500_000
 
 
@@ -82,42 +84,113 @@ def signatures(documents: DataFrame, words: int = 5) -> DataFrame:
         run, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
-def forest(classes: DataFrame, *more: str) -> DataFrame:
-    """One row per document and tree, with the key by which the tree is ordered."""
+def regions(classes: DataFrame, *more: str) -> DataFrame:
+    """One row per document and tree, with the region in which the tree puts it."""
     width = 4 * DEPTH
-    keys = F.array(*[F.substring("signature", 1 + width * t, width) for t in range(TREES)])
-    return classes.select("doc_id", *more, F.posexplode(keys).alias("tree", "key"))
+    keys = F.array(*[F.xxhash64(F.lit(t), F.substring("signature", 1 + width * t, 4 * REGION)) for t in range(TREES)])
+    return classes.select("doc_id", *more, F.explode(keys).alias("region"))
 
 
-def _region_pairs(trees: DataFrame) -> DataFrame:
+def _centre_pairs(placed: DataFrame) -> DataFrame:
     """Each document with the smallest one of its region, in every tree."""
-    regions = trees.select("tree", F.substring("key", 1, 4 * REGION).alias("region"), "doc_id")
-    centres = (regions.groupBy("tree", "region").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
+    centres = (placed.groupBy("region").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
                .where(F.col("a") < F.col("last")).drop("last"))
-    return (regions.join(centres, ["tree", "region"]).where(F.col("doc_id") > F.col("a"))
+    return (placed.join(centres, "region").where(F.col("doc_id") > F.col("a"))
             .select("a", F.col("doc_id").alias("b")).distinct())
 
 
-def _neighbour_pairs(classes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Documents side by side in a tree's order that begin alike and have different roots.
+def _meetings(members: DataFrame, group: str, least: int = 2) -> DataFrame:
+    """Rows (meeting, doc_id, root) in which any two members of a group with different roots meet.
 
-    The order is cut into ranges of rows, whatever their keys, so no region gathers in one task.
+    ``members`` has the group, doc_id and root.  A meeting has at most about two blocks of documents.
+    Those of a group's largest root only meet the others.  Groups of one root, or of fewer than
+    ``least`` documents, are left out.
     """
+    groups = (members.groupBy(group, "root").agg(F.count("*").alias("n"))
+              .groupBy(group).agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
+              .where((F.col("n") > F.col("main.n")) & (F.col("n") >= least))
+              .select(group, F.col("main.root").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("wide"),
+                      F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("high")))
+    in_main, high = F.col("root") == F.col("main"), F.col("high")
+    own = F.pmod(F.xxhash64("doc_id"), F.when(in_main, F.col("wide")).otherwise(high))
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    cells = F.when(in_main, F.transform(upto(high), lambda j: F.col("own") * high + j)).otherwise(F.concat(
+        F.transform(upto(F.col("wide")), lambda i: i * high + F.col("own")),
+        F.transform(F.filter(upto(high), lambda j: j != F.col("own")),
+                    lambda j: -1 - F.least(j, F.col("own")) * high - F.greatest(j, F.col("own")))))
+    return (members.join(groups, group).withColumn("own", own).select(group, "doc_id", "root", F.explode(cells).alias("cell"))
+            .select(F.xxhash64(group, "cell").alias("meeting"), "doc_id", "root"))
+
+
+def _joined(roots: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links between roots that join all those with rows alike; rows that are joined already are not compared."""
+    names, sizes = np.unique(roots, return_counts=True)
+    links, waiting = [], np.ones(len(roots), bool)
+    for first in names[np.argsort(-sizes, kind="stable")].tolist():
+        queue = [first] if waiting[roots == first].any() else []
+        waiting[roots == first] = False
+        while queue:
+            now = queue.pop()
+            for row in np.flatnonzero(roots == now).tolist():
+                others = np.flatnonzero(waiting)
+                if not len(others):
+                    return links
+                for root in np.unique(roots[others[alike(row, others)]]).tolist():
+                    links.append((now, root))
+                    queue.append(root)
+                    waiting[roots == root] = False
+    return links
+
+
+def _alike_signatures(signs: pa.Array, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    signs = np.frombuffer(b"".join(signs.to_pylist()), np.uint32).reshape(-1, TREES * DEPTH)
+    return lambda row, others: (signs[others] == signs[row]).mean(1) >= least
+
+
+def _alike_texts(texts: pa.Array, threshold: float, words: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    sets = list(shingle_sets(texts, words))
+    sizes, percent = np.array([len(x) for x in sets]), round(100 * threshold)
+    names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum(sizes)
+    marked = np.zeros(len(names), bool)
+
+    def alike(row: int, others: np.ndarray) -> np.ndarray:
+        own = codes[ends[row] - sizes[row]:ends[row]]
+        marked[own] = True
+        sums = np.append(0, np.cumsum(marked[codes]))
+        marked[own] = False
+        shared = sums[ends[others]] - sums[ends[others] - sizes[others]]
+        return (shared > 0) & (100 * shared >= percent * (sizes[row] + sizes[others] - shared))
+    return alike
+
+
+def _links(meetings: DataFrame, contents: DataFrame, alike: Callable, *given) -> DataFrame:
+    """Links (a, b) between the roots of documents that meet and are alike by their ``contents`` (doc_id and one column)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            table = pa.Table.from_batches(([last] if last is not None else []) + [batch]).combine_chunks()
-            tree, doc, root = (table.column(c).to_numpy() for c in ("tree", "doc_id", "root"))
-            start = np.array([k[:4 * REGION] for k in table.column("key").to_pylist()], dtype=object)
-            near = (tree[1:] == tree[:-1]) & (start[1:] == start[:-1]) & (root[1:] != root[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[1:], doc[:-1])[near]),
-                                              pa.array(np.maximum(doc[1:], doc[:-1])[near])], names=["a", "b"])
-            last = batch.slice(len(batch) - 1) if len(batch) else last
-
-    rooted = forest(classes.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-                    .withColumn("root", F.coalesce("root", "doc_id")), "root")
-    return (rooted.repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
-            .mapInArrow(run, "a long, b long").distinct())
+        for table in _one_by_one(batches):
+            links = _joined(table.column(1).to_numpy(), alike(table.column(2).combine_chunks(), *given))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
+
+    content = next(c for c in contents.columns if c != "doc_id")
+    return (meetings.join(contents, "doc_id").select("meeting", "root", content)
+            .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "a long, b long").distinct())
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each meeting, from batches in the order of meetings."""
+    held, last = [], None
+    for batch in batches:
+        meeting = batch.column(0).to_numpy()
+        starts = np.flatnonzero(np.append(True, meeting[1:] != meeting[:-1])[:len(meeting)])
+        for a, b in zip(starts, np.append(starts[1:], len(meeting))):
+            if held and meeting[a] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            last = meeting[a]
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
@@ -181,10 +254,16 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, words: int =
     classes = classes.select("doc_id", "signature").checkpoint()
     least = threshold - 5 * (threshold * (1 - threshold) / (TREES * DEPTH)) ** 0.5
 
-    near = confirmed(_likely(_region_pairs(forest(classes)), classes, least).checkpoint(), documents, threshold, words)
+    near = confirmed(_likely(_centre_pairs(regions(classes)), classes, least).checkpoint(), documents, threshold, words)
     roots = connected(near)
-    apart = _likely(_neighbour_pairs(classes, roots), classes, least).checkpoint()
-    more = confirmed(apart, documents, threshold, words)
+    rooted = (classes.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+              .withColumn("root", F.coalesce("root", "doc_id")).checkpoint())
+    # A region of two documents has been compared in the first round.
+    likely = _links(_meetings(regions(rooted, "root"), "region", 3), classes, _alike_signatures, least)
+    families = connected(likely).toDF("root", "family")
+    families = families.union(families.select("family", "family").distinct())
+    more = _links(_meetings(rooted.join(families, "root").select("family", "doc_id", "root"), "family").checkpoint(),
+                  documents.select(F.col("doc_id").cast("long"), "text"), _alike_texts, threshold, words)
     links = roots.toDF("a", "b").union(more).union(copies.select("doc_id", "copy"))
     return (signed.select("doc_id", "n_shingles").join(connected(links).toDF("doc_id", "root"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))

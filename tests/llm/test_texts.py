@@ -4,6 +4,7 @@ import collections
 import itertools
 import math
 import os
+import random
 import re
 
 import pytest
@@ -84,6 +85,30 @@ def test_near_duplicates_match_all_pairs(documents, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_hundreds_of_edited_copies_match_all_pairs(spark, monkeypatch):
+    # Made-up texts: two families of copies of 200 random words, each copy with 4 of its words changed.
+    draw, texts = random.Random(11), []
+    for size in (300, 40):
+        base = [f"w{draw.randrange(10 ** 6)}" for _ in range(200)]
+        for _ in range(size):
+            copy = list(base)
+            for place in draw.sample(range(200), 4):
+                copy[place] = f"w{draw.randrange(10 ** 6)}"
+            texts.append(copy)
+    draw.shuffle(texts)
+    sets = [{tuple(t[j:j + 5]) for j in range(196)} for t in texts]
+    root = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for block in (near_duplicates.BLOCK, 16):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(rows).collect()}
+        assert found == dict(enumerate(root))
+
+
 def test_tokens_equal_the_tokenizer_and_decode_to_the_text(documents, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
