@@ -2,8 +2,7 @@
 
 Pairs are counted over all training texts.  Each task sums up its own pairs first; the sums meet by
 hash, with pairs of short, frequent words spread by the pair and all others by the second word.
-Pairs seen once are left to the lower order, as is usual for large models; they still count in all
-totals, discounts and continuation counts.
+All pairs are kept, also those seen once, which are most of them.
 
 The model is a set of sorted hash arrays in the shared checkpoint folder.  Workers map these files
 into memory and search them for a block of texts at a time, so the model takes no heap.
@@ -38,7 +37,7 @@ _COUNTS = "kind int, key long, a long, b long, c long, d long, e long"
 
 
 class Model(NamedTuple):
-    words: tuple[str, ...]  # files of (word, count, continuations, kept pair counts: sum, twos, more)
+    words: tuple[str, ...]  # files of (word, count, continuations, pairs it begins: seen once, twice, more often)
     pairs: tuple[str, ...]  # files of (pair, count)
     tokens: int
     distinct: int
@@ -107,19 +106,18 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _total(table: pa.Table) -> pa.Table:
-    """One bucket of pairs: sums by word, the pairs seen more than once, and how many pairs were seen 1 to 4 times."""
+    """One bucket of pairs: sums by word, the pairs with their counts, and how many pairs were seen 1 to 4 times."""
     token, before, n = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("tokens", "befores", "n"))
     pair = _pair(before.view(np.uint64), token.view(np.uint64)).view(np.int64)
     order = np.argsort(pair, kind="stable")
     starts = np.flatnonzero(np.append(True, pair[order][1:] != pair[order][:-1]))
     n, pair, token, before = np.add.reduceat(n[order].astype(np.int64), starts), pair[order][starts], token[order][starts], before[order][starts]
     word, count, seen = _sums(token, n, np.ones(len(n), np.int64))
-    kept = n > 1
-    context, kept_sum, twos, more = _sums(before[kept], n[kept], n[kept] == 2, n[kept] > 2)
+    context, ones, twos, more = _sums(before, n == 1, n == 2, n > 2)
     none = lambda rows: np.zeros(len(rows), np.int64)
     parts = [(WORD, word, count, seen, none(word), none(word), none(word)),
-             (WORD, context, none(context), none(context), kept_sum, twos, more),
-             (PAIR, pair[kept], n[kept], *[none(pair[kept])] * 4),
+             (WORD, context, none(context), none(context), ones, twos, more),
+             (PAIR, pair, n, *[none(pair)] * 4),
              (TOTAL, np.zeros(1, np.int64), *[np.array([(n == i).sum()]) for i in range(1, 5)], np.zeros(1, np.int64))]
     columns = [np.concatenate([np.full(len(p[1]), p[0], np.int32) for p in parts]),
                *[np.concatenate([p[i] for p in parts]).astype(np.int64) for i in range(1, 7)]]
@@ -220,7 +218,7 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id") -> Data
             for _, data, offsets in blocks(batch.column(1)):
                 token, before, _, upto = _tokens(data, offsets)
                 words, place = np.unique(np.concatenate([token, before]), return_inverse=True)
-                count, continued, kept_sum, twos, more = _find(model.words, words, 5)
+                count, continued, ones, twos, more = _find(model.words, words, 5)
                 followed = np.where(words == BEGIN, model.documents, count)
                 pairs, pair_place = np.unique(_pair(before, token), return_inverse=True)
                 times = _find(model.pairs, pairs, 1)[0]
@@ -228,9 +226,9 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id") -> Data
                 lower = (continued - taken + model.discounted / (model.distinct + 1)) / max(1, model.continuations)
                 if not model.continuations:
                     lower = np.ones(len(words))
-                _, two, three = model.pair_discounts
-                left = 1 - np.divide(kept_sum - two * twos - three * more, followed, out=np.zeros(len(words)), where=followed > 0)
-                upper = times - np.array([0.0, 0.0, two, three])[np.minimum(times, 3)]
+                one, two, three = model.pair_discounts
+                left = np.divide(one * ones + two * twos + three * more, followed, out=np.ones(len(words)), where=followed > 0)
+                upper = times - np.array([0.0, one, two, three])[np.minimum(times, 3)]
                 now, then = place[:len(token)], place[len(token):]
                 chance = np.divide(upper[pair_place], followed[then], out=np.zeros(len(token)), where=followed[then] > 0) + left[then] * lower[now]
                 base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))[now]

@@ -172,6 +172,15 @@ def test_word_pair_model_counts_and_adds_up(documents, empty):
     assert ngram_model.score(documents, ngram_model.fit(empty)).count() == len(DOCUMENTS)
 
 
+def test_a_pair_seen_once_is_likelier_than_an_unseen_one(spark):
+    texts = spark.createDataFrame([(1, "red apple"), (2, "green pear")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "red apple"), (2, "red pear")], "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in ngram_model.score(asked, ngram_model.fit(texts)).collect()}
+    # Discounts are 0.5 for a count of 1 and 0.75 for 2: four words follow one token each, and the text end follows two.
+    lower = (1 - 0.5 + (4 * 0.5 + 0.75) / 6) / 6
+    assert 10 ** (found[1] - found[2]) == pytest.approx((0.5 + 0.5 * lower) / (0.5 * lower))
+
+
 def test_toxic_words_are_found_in_disguise(spark):
     # Made-up labelled texts.
     rows = [(i, "you are an idiot my friend" if i % 3 == 0 else "you are a good friend of mine", int(i % 3 == 0)) for i in range(60)]
