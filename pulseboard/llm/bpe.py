@@ -47,7 +47,7 @@ def split_words(text: str) -> list[str]:
     return (SPLIT_ANY if BEYOND_BASIC.search(text) else _split_basic()).findall(text)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in the vocabulary: printable ones for themselves, the rest from 256 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
@@ -58,7 +58,7 @@ class Pieces:
     """The bytes that each token of a byte-level vocabulary stands for, with decoding of many texts at once."""
 
     def __init__(self, spec: str):
-        spec, letters = json.loads(spec), _byte_letters()
+        spec, letters = json.loads(spec), byte_letters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         made = {token: bytes(letters[c] for c in text) for text, token in spec["model"]["vocab"].items() if text not in self.special}
         made |= {token: text.encode() for text, token in self.special.items()}
@@ -81,7 +81,7 @@ class BytePairs(Pieces):
 
     def __init__(self, spec: str):
         super().__init__(spec)
-        spec, letters, special, size = json.loads(spec), _byte_letters(), self.special, len(self.bytes_of)
+        spec, letters, special, size = json.loads(spec), byte_letters(), self.special, len(self.bytes_of)
         vocab = spec["model"]["vocab"]
         self.byte_token = np.array([vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])])
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")

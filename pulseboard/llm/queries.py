@@ -6,6 +6,7 @@ Each function takes the session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm import (
     bpe,
+    centroids,
     language,
     mixing,
     near_duplicates,
     neighbours,
     ngram_model,
+    packing,
     repeated_passages,
     top_products,
     toxicity,
@@ -25,6 +28,7 @@ from pulseboard.llm import (
 )
 
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 # (action, host, path): which parts of the crawl a corpus may use.
 CRAWL_RULES = (
@@ -45,9 +49,9 @@ def _fold(modulus: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % modulus
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,3 +135,21 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_model.score(documents, model).select(
         "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector of 64 components, its squared distance, and how tight the clusters are."""
+    rows, found = centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+    distances = rows.groupBy("cluster").agg(F.sum("distance").alias("distance")).collect()
+    total = sum(r["distance"] for r in distances)
+    clusters = spark.createDataFrame(
+        [(r["cluster"], r["distance"], total, hashlib.sha256(",".join(map(str, found[r["cluster"]])).encode()).hexdigest()) for r in distances],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), tokenizer_path(WORD_TOKENIZER), keep_ids=False)
+    return packing.pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
