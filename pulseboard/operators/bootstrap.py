@@ -1,11 +1,10 @@
 """Poisson bootstrap, quantile bins and bootstrap summaries.
 
-Each unit gets an independent Poisson(1) weight per replicate, computed from a
-hash of (seed, replicate, unit key): the weights never exist as a matrix and
-do not depend on partitioning or task retries.  Units are hash-partitioned
-first, then every partition explodes its own units into replicates straight
-into a partial aggregate keyed by (group, arm, replicate), so only
-``partitions x arms x replicates`` partial sums cross the network.
+In a Poisson bootstrap each unit gets an independent Poisson(1) weight per replicate.  Units of one
+arm with equal values are interchangeable, and the weights of n of them add up to a Poisson(n)
+variable.  So units are counted per distinct value first, and each value makes one draw per replicate:
+the work grows with distinct values, not with units.  Draws are hashes of (seed, replicate, arm, value),
+so they do not depend on partitioning or task retries.
 """
 
 from __future__ import annotations
@@ -15,22 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.functions.hashing import poisson_weight
+from pulseboard.functions.hashing import poisson_sum
 from pulseboard.functions.numeric import round_half_even
 from pulseboard.functions.quantiles import exact_quantiles
 from pulseboard.operators.experiments import normality_test
 from pulseboard.session import checkpoint_root
 
 
-def _spread(units: DataFrame, key: Sequence[str]) -> DataFrame:
+def _replicated(units: DataFrame, groups: Sequence[str], values: Sequence[str], reps: int, seed: int) -> DataFrame:
+    """One row per group, distinct values and replicate, with the summed weight ``_w`` of the units that have them."""
+    keys = [*groups, *values]
+    counts = units.groupBy(*keys).agg(F.count(F.lit(1)).alias("_units"))
+    # A number of its own keeps few counts, which are about to be multiplied, from being merged into one task.
     parts = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return units.repartition(parts, *key)
-
-
-def _replicated(units: DataFrame, key: Sequence[str], reps: int, seed: int) -> DataFrame:
     rep = F.explode(F.sequence(F.lit(1), F.lit(int(reps)))).alias("replicate")
-    exploded = _spread(units, key).select("*", rep)
-    return exploded.withColumn("_w", poisson_weight(seed, F.col("replicate"), *key))
+    exploded = counts.repartition(parts, *keys).select("*", rep)
+    return exploded.withColumn("_w", poisson_sum(seed, "_units", F.col("replicate"), *keys)).where(F.col("_w") > 0)
 
 
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint", "boolean")
@@ -45,44 +44,39 @@ def _weighted_sum(col: str, kind: str):
     return F.sum(F.col("_w").cast(kind) * F.col(col).cast(kind)).cast("double")
 
 
-def bootstrap_mean(units: DataFrame, arm: str, value: str, key: Sequence[str], reps: int = 2000,
-                   seed: int = 0, by: Sequence[str] = (), normalize: str = "units") -> DataFrame:
+def bootstrap_mean(units: DataFrame, arm: str, value: str, reps: int = 2000, seed: int = 0,
+                   by: Sequence[str] = (), normalize: str = "units") -> DataFrame:
     """Replicates of an arm's mean: ``sum(w * x) / n`` (or ``/ sum(w)`` with ``normalize='weights'``).
 
     Weighted sums are taken in exact integer or decimal arithmetic and divided
     once, so the same seed gives bit-identical replicates however the units
-    are partitioned.
+    are partitioned.  Units without a value are left out.
     """
     kind = _exact_type(units, value)
     x = F.col(value).cast("int") if dict(units.dtypes).get(value) == "boolean" else F.col(value)
-    units = units.where(x.isNotNull()).select(*by, arm, *key, x.alias("_x"))
-    sizes = units.groupBy(*by, arm).agg(F.count(F.lit(1)).alias("_n"))
+    units = units.where(x.isNotNull()).select(*by, arm, x.alias("_x"))
+    groups = [*by, arm]
+    sizes = units.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    # The (group, replicate) grid restores replicates that no unit reached; it holds groups x reps rows.
+    grid = sizes.select(*groups, "_n", F.explode(F.sequence(F.lit(1), F.lit(int(reps)))).alias("replicate"))
+    # Units with value 0 add nothing to sum(w * x), so they are drawn only if weights are summed, too.
+    drawn = units.where(F.col("_x") != 0) if normalize == "units" else units
+    sums = _replicated(drawn, groups, ["_x"], reps, seed).groupBy(*groups, "replicate").agg(
+        _weighted_sum("_x", kind).alias("_s"), F.sum("_w").cast("double").alias("_sw"))
     if normalize == "units":
-        # Units with value 0 or weight 0 add nothing to sum(w * x), so only the others are
-        # replicated (revenue is mostly 0).  The (group, replicate) grid restores replicates
-        # that no nonzero unit reached; it holds groups x reps rows, whatever the data size.
-        rep = _replicated(units.where(F.col("_x") != 0), key, reps, seed).where(F.col("_w") > 0)
-        sums = rep.groupBy(*by, arm, "replicate").agg(_weighted_sum("_x", kind).alias("_s"))
-        grid = sizes.select(*by, arm, "_n", F.explode(F.sequence(F.lit(1), F.lit(int(reps)))).alias("replicate"))
-        return (grid.join(sums, [*by, arm, "replicate"], "left")
-                .select(*by, arm, F.col("replicate").cast("int"),
-                        F.try_divide(F.coalesce(F.col("_s"), F.lit(0.0)), F.col("_n").cast("double"))
-                        .alias("estimate")))
-    # Units with weight 0 add nothing to a replicate's sums.
-    rep = _replicated(units, key, reps, seed).where(F.col("_w") > 0)
-    sums = rep.groupBy(*by, arm, "replicate").agg(_weighted_sum("_x", kind).alias("_s"),
-                                                   F.sum("_w").alias("_sw"))
-    return (sums.join(sizes, [*by, arm])
-            .select(*by, arm, F.col("replicate").cast("int"),
-                    F.try_divide(F.col("_s"), F.col("_sw").cast("double")).alias("estimate")))
-
-
-def bootstrap_ratio(units: DataFrame, arm: str, num: str, den: str, key: Sequence[str],
-                    reps: int = 2000, seed: int = 0, by: Sequence[str] = ()) -> DataFrame:
+        estimate = F.try_divide(F.coalesce(F.col("_s"), F.lit(0.0)), F.col("_n").cast("double"))
+    else:
+        estimate = F.try_divide(F.col("_s"), F.col("_sw"))
+    return (grid.join(sums, [*groups, "replicate"], "left")
+            .select(*groups, F.col("replicate").cast("int"), estimate.alias("estimate")))
+
+
+def bootstrap_ratio(units: DataFrame, arm: str, num: str, den: str, reps: int = 2000, seed: int = 0,
+                    by: Sequence[str] = ()) -> DataFrame:
     """Replicates of an arm's ratio of sums, one weight per unit shared by both sums."""
     kn, kd = _exact_type(units, num), _exact_type(units, den)
-    units = units.select(*by, arm, *key, F.col(num).alias("_n"), F.col(den).alias("_d"))
-    rep = _replicated(units, key, reps, seed)
+    units = units.select(*by, arm, F.col(num).alias("_n"), F.col(den).alias("_d"))
+    rep = _replicated(units, [*by, arm], ["_n", "_d"], reps, seed)
     return (rep.groupBy(*by, arm, "replicate")
             .agg(F.try_divide(_weighted_sum("_n", kn), _weighted_sum("_d", kd)).alias("estimate"))
             .select(*by, arm, F.col("replicate").cast("int"), "estimate"))
@@ -164,7 +158,7 @@ def quantile_bins(units: DataFrame, arm: str, value: str, q: int = 10) -> DataFr
                       round_half_even(F.try_divide((lo + hi) / 2, F.col("_mean")), 2).alias("mid_ratio"))
 
 
-def decile_bootstrap(units: DataFrame, arm: str, value: str, key: Sequence[str], control, treatment,
+def decile_bootstrap(units: DataFrame, arm: str, value: str, control, treatment,
                      q: int = 10, reps: int = 2000, seed: int = 0) -> DataFrame:
     """Per quantile bin (bins from each arm's own edges): bootstrap interval of treatment minus control.
 
@@ -173,7 +167,7 @@ def decile_bootstrap(units: DataFrame, arm: str, value: str, key: Sequence[str],
     """
     edges = quantile_edges(units, arm, value, q)
     binned = assign_bins(units, edges, arm, value)
-    reps_df = bootstrap_mean(binned, arm, value, key, reps, seed, by=["bin"])
+    reps_df = bootstrap_mean(binned, arm, value, reps, seed, by=["bin"])
     # bins x arms x reps rows feed both summaries: computed once, stored in the shared folder.
     checkpoint_root(units.sparkSession)
     reps_df = reps_df.checkpoint(eager=True)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.hashing import uniform01
 from pulseboard.functions.numeric import round_half_even
 from pulseboard.functions.stats import welch_columns
-from pulseboard.session import checkpoint_root
+from pulseboard.session import checkpoint_root, stored
 
 
 def _threshold(k: int) -> float:
@@ -110,12 +110,12 @@ def replicate_samples(units: DataFrame, arm: str, value: str, arms: Sequence, ke
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = (units.where(F.col(arm).isin(a, b) & F.col(value).isNotNull())
             .select(arm, *key, F.col(value).cast("double").alias("_x")))
-    # The units feed the numbering, the sizes and the full ranking: computed once, stored in the shared folder.
+    # The numbered units feed the sizes, the samples and the full ranking.  Stored once, their size is
+    # known to Spark, which sends them to the drawn positions if they are small and shuffles them if not.
+    indexed = stored(dense_index(base, [arm], key), "numbered-units")
     checkpoint_root(spark)
-    base = base.checkpoint(eager=True)
-    indexed = dense_index(base, [arm], key)
     # One row per arm.
-    sizes = base.groupBy(arm).agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.least(F.lit(k), F.col("_n")))
+    sizes = indexed.groupBy(arm).agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.least(F.lit(k), F.col("_n")))
     n, kk = F.col("_n").cast("double"), F.col("_k").cast("double")
     plan = sizes.withColumn("_m", F.when(F.col("_k") < F.col("_n"), _draws_needed(n, kk)).otherwise(F.lit(0)))
     pairs = plan.select(arm, "_n", "_k", "_m", F.explode(F.sequence(F.lit(1), F.lit(int(reps)))).alias("replicate"))
@@ -132,7 +132,7 @@ def replicate_samples(units: DataFrame, arm: str, value: str, arms: Sequence, ke
              .unionByName(pairs.where(F.col("_m") == 0).select(arm, "replicate")))
     drawn = picked.join(indexed, [arm, "_idx"]).select(arm, "replicate", *key, "_x")
     # Short replicates: rank all of the arm's units by a hash of (replicate, key); at most arms x reps pairs.
-    full = (base.join(F.broadcast(short), arm)
+    full = (indexed.drop("_idx").join(F.broadcast(short), arm)
             .withColumn("_u", uniform01(seed, F.col("replicate"), *key))
             .withColumn("_rank", F.row_number().over(Window.partitionBy(arm, "replicate").orderBy("_u", *key)))
             .where(F.col("_rank") <= F.lit(int(k))).select(arm, "replicate", *key, "_x"))

@@ -331,22 +331,22 @@ def experiment_scorecard(feed: DataFrame, players: DataFrame, revenue_rows: Data
                     w["p_value"].alias("welch_p"), "mw_p", mde["effect_size_d"].alias("mde_d")))
 
 
-def experiment_bootstrap_run(game: DataFrame, ctr_units: DataFrame, key: list[str], reps: int, seed: int) -> DataFrame:
+def experiment_bootstrap_run(game: DataFrame, ctr_units: DataFrame, reps: int, seed: int) -> DataFrame:
     """Bootstrap intervals of treatment minus control: retention and log rounds of the game, and overall CTR.
 
-    ``game`` has one row per unit, told apart by ``key``; ``ctr_units`` has likes and views per user of
-    experiment groups 1 (control) and 2 (treatment).
+    ``game`` has one row per unit; ``ctr_units`` has likes and views per user of experiment groups 1
+    (control) and 2 (treatment).
     """
     metrics = {"retention_1": F.col("retention_1").cast("int").cast("double"),
                "retention_7": F.col("retention_7").cast("int").cast("double"),
                "log_gamerounds": F.log1p(F.col("sum_gamerounds").cast("double"))}
     arm = F.when(F.col("version") == "gate_30", "control").when(F.col("version") == "gate_40", "treatment")
-    units = (game.withColumn("arm", arm).where("arm is not null").select("arm", *key, *[c.alias(m) for m, c in metrics.items()])
-             .unpivot(["arm", *key], [*metrics], "metric", "value"))
+    units = (game.withColumn("arm", arm).where("arm is not null").select("arm", *[c.alias(m) for m, c in metrics.items()])
+             .unpivot(["arm"], [*metrics], "metric", "value"))
     ctr = ctr_units.withColumn("arm", F.when(F.col("exp_group") == 1, "control").when(F.col("exp_group") == 2, "treatment"))
     ctr = ctr.where("arm is not null").withColumn("metric", F.lit("ctr"))
-    replicates = (bootstrap_mean(units, "arm", "value", key, reps, seed, by=["metric"])
-                  .unionByName(bootstrap_ratio(ctr, "arm", "likes", "views", ["arm", "user_id"], reps, seed, by=["metric"])))
+    replicates = (bootstrap_mean(units, "arm", "value", reps, seed, by=["metric"])
+                  .unionByName(bootstrap_ratio(ctr, "arm", "likes", "views", reps, seed, by=["metric"])))
     intervals = bootstrap_difference(replicates, "arm", "control", "treatment", by=["metric"]).drop("reps")
 
     is_c, is_t = F.col("arm") == "control", F.col("arm") == "treatment"

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators import activity, anomalies, bootstrap, cohorts, engagement, experiments, kpis, profiles
@@ -58,19 +58,6 @@ def _trials(spark, d):
     return read_named(spark, d, "card_trials")
 
 
-def _with_unit(rows):
-    """Rows with a unit key made of their values and their number among equal rows.
-
-    Equal rows are interchangeable, so the key does not depend on where or how the table is stored.
-    """
-    nth = F.row_number().over(Window.partitionBy(*rows.columns).orderBy(F.lit(1)))
-    return rows.withColumn("_unit", F.xxhash64(*rows.columns, nth))
-
-
-def _revenue_units(spark, d):
-    return _with_unit(_revenue(spark, d))
-
-
 def _home(spark: SparkSession, data_dir: str, job: str) -> str:
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
     return shared_dir(spark, "pulseboard", job, tag)
@@ -402,13 +389,13 @@ def bucketed_ratio(spark, data_dir, buckets=50):
 
 
 def bootstrap_mean(spark, data_dir, reps=2000, seed=SEED):
-    rows = _revenue_units(spark, data_dir).withColumnRenamed("VARIANT_NAME", "arm")
-    return bootstrap.bootstrap_mean(rows, "arm", "REVENUE", ["_unit"], reps, seed)
+    rows = _revenue(spark, data_dir).withColumnRenamed("VARIANT_NAME", "arm")
+    return bootstrap.bootstrap_mean(rows, "arm", "REVENUE", reps, seed)
 
 
 def bootstrap_ratio(spark, data_dir, reps=2000, seed=SEED):
     units = unit_metrics(spark, data_dir, arms=(1, 2))
-    return bootstrap.bootstrap_ratio(units, "exp_group", "likes", "views", ["exp_group", "user_id"], reps, seed)
+    return bootstrap.bootstrap_ratio(units, "exp_group", "likes", "views", reps, seed)
 
 
 def bootstrap_difference(spark, data_dir, reps=2000, seed=SEED):
@@ -428,7 +415,7 @@ def quantile_bins(spark, data_dir, q=10):
 
 
 def decile_bootstrap(spark, data_dir, q=10, reps=2000, seed=SEED):
-    return bootstrap.decile_bootstrap(_game(spark, data_dir), "version", "sum_gamerounds", ["userid"],
+    return bootstrap.decile_bootstrap(_game(spark, data_dir), "version", "sum_gamerounds",
                                       "gate_30", "gate_40", q, reps, seed)
 
 
@@ -477,8 +464,7 @@ def bootstrap_normality(spark, data_dir, reps=2000, seed=SEED):
 
 
 def experiment_bootstrap_run(spark, data_dir, reps=2000, seed=SEED):
-    return jobs.experiment_bootstrap_run(_with_unit(_game(spark, data_dir)), unit_metrics(spark, data_dir, arms=(1, 2)),
-                                         ["_unit"], reps, seed)
+    return jobs.experiment_bootstrap_run(_game(spark, data_dir), unit_metrics(spark, data_dir, arms=(1, 2)), reps, seed)
 
 
 def experiment_split_check(spark, data_dir):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar arithmetic, AQE for runtime
 # re-planning (partition coalescing, skew-join splitting, broadcast conversion).
@@ -56,3 +56,14 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, prefix: str) -> str:
     """A new, unused path under the shared folder (one per run)."""
     return shared_dir(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new table under the shared folder and read back.
+
+    This cuts lineage as a checkpoint does, and Spark also knows the table's size, so it can pick
+    broadcasts by itself.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pulseboard.functions.hashing import poisson_sum
 from pulseboard.functions.quantiles import exact_quantiles
 from pulseboard.operators import bootstrap, experiments, sampling
 from pulseboard.plans import standard
@@ -86,12 +87,42 @@ def test_exact_quantiles_match_numpy(spark):
 
 
 def test_bootstrap_is_reproducible_and_partition_independent(spark, sf001):
-    rows = standard._revenue_units(spark, sf001).withColumnRenamed("VARIANT_NAME", "arm")
-    a = bootstrap.bootstrap_mean(rows, "arm", "REVENUE", ["_unit"], 50, 11)
-    b = bootstrap.bootstrap_mean(rows.repartition(5), "arm", "REVENUE", ["_unit"], 50, 11)
+    rows = standard._revenue(spark, sf001).withColumnRenamed("VARIANT_NAME", "arm")
+    a = bootstrap.bootstrap_mean(rows, "arm", "REVENUE", 50, 11)
+    b = bootstrap.bootstrap_mean(rows.repartition(5), "arm", "REVENUE", 50, 11)
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_summed_weights_follow_the_poisson_law(spark):
+    for n in (1, 5, 31, 32, 77, 1000, 10 ** 7):
+        draws = spark.range(20_000).select(poisson_sum(3, F.lit(n), "id").alias("w"))
+        r = draws.agg(F.avg("w"), F.var_pop("w"), F.skewness("w"), F.min("w")).first()
+        assert abs(r[0] - n) < 4 * (n / 20_000) ** 0.5 and abs(r[1] / n - 1) < 0.06 + 0.05 / n
+        assert abs(r[2] - n ** -0.5) < 0.1 and r[3] >= 0
+
+
+def test_bootstrap_agrees_with_one_draw_per_unit(spark):
+    # 6,000 units with 4 distinct values: the draws of equal units are summed, and nothing else changes.
+    draw = np.random.default_rng(2)
+    x, d = draw.choice([0.0, 1.0, 2.5, 40.0], 6000, p=[0.5, 0.3, 0.19, 0.01]), draw.integers(1, 4, 6000)
+    units = spark.createDataFrame([("a", float(v), int(w)) for v, w in zip(x, d)], "arm string, x double, d int")
+    weights = draw.poisson(1, (3000, 6000))
+    for found, plain in ((bootstrap.bootstrap_mean(units, "arm", "x", 3000, 5), weights @ x / 6000),
+                         (bootstrap.bootstrap_mean(units, "arm", "x", 3000, 5, normalize="weights"), weights @ x / weights.sum(1)),
+                         (bootstrap.bootstrap_ratio(units, "arm", "x", "d", 3000, 5), weights @ x / (weights @ d))):
+        got = np.array([r.estimate for r in found.collect()])
+        assert len(got) == 3000
+        spread = plain.std()
+        assert np.abs(np.quantile(got, (0.025, 0.5, 0.975)) - np.quantile(plain, (0.025, 0.5, 0.975))).max() < 0.2 * spread
+        assert abs(got.std() / spread - 1) < 0.08
+
+
+def test_bootstrap_rows_grow_with_distinct_values(spark):
+    units = spark.range(100_000).select(F.lit("a").alias("arm"), (F.col("id") % 3).alias("x"))
+    rows = bootstrap._replicated(units, ["arm"], ["x"], 20, 1)
+    assert rows.count() == 3 * 20
+
+
 def test_bootstrap_mean_is_centred(spark, sf001):
     reps = standard.bootstrap_mean(spark, sf001, reps=400)
     stats = reps.groupBy("arm").agg(F.avg("estimate").alias("m"), F.var_pop("estimate").alias("v"))
