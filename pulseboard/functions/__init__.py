@@ -1,7 +1,7 @@
 """Column-level helpers shared by the operators."""
 
 from pulseboard.functions.numeric import pct, round_half_even, safe_div
-from pulseboard.functions.hashing import poisson_weight, stable_bucket, uniform_hash
+from pulseboard.functions.hashing import stable_bucket, uniform_hash, with_poisson_sum
 from pulseboard.functions.stats import (
     normal_two_sided_p,
     normal_quantile,
@@ -12,7 +12,7 @@ from pulseboard.functions.quantiles import cumulative_before, exact_quantiles
 
 __all__ = [
     "pct", "round_half_even", "safe_div",
-    "poisson_weight", "stable_bucket", "uniform_hash",
+    "stable_bucket", "uniform_hash", "with_poisson_sum",
     "normal_two_sided_p", "normal_quantile", "student_t_two_sided_p", "welch_columns",
     "cumulative_before", "exact_quantiles",
 ]

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.functions.hashing import poisson_sum
+from pulseboard.functions.hashing import with_poisson_sum
 from pulseboard.functions.numeric import round_half_even
 from pulseboard.functions.quantiles import exact_quantiles
 from pulseboard.operators.experiments import normality_test
@@ -29,7 +29,7 @@ def _replicated(units: DataFrame, groups: Sequence[str], values: Sequence[str],
     parts = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rep = F.explode(F.sequence(F.lit(1), F.lit(int(reps)))).alias("replicate")
     exploded = counts.repartition(parts, *keys).select("*", rep)
-    return exploded.withColumn("_w", poisson_sum(seed, "_units", F.col("replicate"), *keys)).where(F.col("_w") > 0)
+    return with_poisson_sum(exploded, "_w", seed, "_units", ["replicate", *keys])
 
 
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint", "boolean")

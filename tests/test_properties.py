@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulseboard.functions.hashing import poisson_sum
+from pulseboard.functions.hashing import with_poisson_sum
 from pulseboard.functions.quantiles import exact_quantiles
 from pulseboard.operators import bootstrap, experiments, sampling
 from pulseboard.plans import standard
@@ -95,7 +95,7 @@ def test_bootstrap_is_reproducible_and_partition_independent(spark, sf001):
 
 def test_summed_weights_follow_the_poisson_law(spark):
     for n in (1, 5, 31, 32, 77, 1000, 10 ** 7):
-        draws = spark.range(20_000).select(poisson_sum(3, F.lit(n), "id").alias("w"))
+        draws = with_poisson_sum(spark.range(20_000).withColumn("n", F.lit(n)), "w", 3, "n", ["id"])
         r = draws.agg(F.avg("w"), F.var_pop("w"), F.skewness("w"), F.min("w")).first()
         assert abs(r[0] - n) < 4 * (n / 20_000) ** 0.5 and abs(r[1] / n - 1) < 0.06 + 0.05 / n
         assert abs(r[2] - n ** -0.5) < 0.1 and r[3] >= 0
