@@ -4,7 +4,9 @@ Distinct counts are computed the cheap way: events are first reduced to one
 row per (user, day) carrying Boolean flags, and every "distinct users with X"
 becomes a ``count_if`` over those rows.  First activity is read from the whole
 log (two columns only) so that returning users are never mistaken for new
-ones; a stored first-seen table can be passed instead.
+ones; a stored first-seen table can be passed instead.  Reports that need many
+of these KPIs pass a table of user days (see :mod:`pulseboard.operators.user_days`),
+so that each log is read once for posts or recipients and not at all for users.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from pulseboard.functions.numeric import pct, round_half_even, safe_div
 from pulseboard.operators.cohorts import first_seen
 from pulseboard.operators.common import action_kind, as_date, day_range
+from pulseboard.operators.user_days import active_days, first_days, flagged_days
 
 FEED_KPI_COLUMNS = ["dau", "new_users", "ret_1day", "foreign_users", "views", "likes",
                     "views_per_user", "likes_per_user", "ctr_pct", "posts", "ads_users",
@@ -36,22 +39,24 @@ def _window(as_of, days: int) -> tuple[dt.date, dt.date]:
 
 
 def feed_daily_kpis(feed: DataFrame, as_of, days: int = 30, home_country: str = "Russia",
-                    first: DataFrame | None = None) -> DataFrame:
+                    first: DataFrame | None = None, user_days: DataFrame | None = None) -> DataFrame:
     """Feed KPIs per UTC day in ``[as_of - days, as_of - 1]`` (days with activity only)."""
     lo, hi = _window(as_of, days)
-    first = first if first is not None else first_seen(feed)
+    if first is None:
+        first = first_seen(feed) if user_days is None else first_days(user_days, "feed")
     rows = feed.where(day_range("time", lo, hi) & F.col("user_id").isNotNull())
     kind = action_kind()
-    user_days = (rows.groupBy("user_id", F.to_date("time").alias("day"))
-                 .agg(F.count_if(kind == "view").alias("views"),
-                      F.count_if(kind == "like").alias("likes"),
-                      F.bool_or(F.lower(F.trim("country")) != F.lit(home_country.lower())).alias("foreign"),
-                      F.bool_or(F.col("source") == "ads").alias("ads"),
-                      F.bool_or(F.col("source") == "organic").alias("organic"),
-                      F.bool_or(F.col("os") == "Android").alias("android"),
-                      F.bool_or(F.col("os") == "iOS").alias("ios")))
-    user_days = user_days.join(first.select("user_id", "first_day"), "user_id", "left")
-    daily = user_days.groupBy("day").agg(
+    flagged = flagged_days(user_days, "feed", lo, hi, home_country) if user_days is not None else (
+        rows.groupBy("user_id", F.to_date("time").alias("day"))
+        .agg(F.count_if(kind == "view").alias("views"),
+             F.count_if(kind == "like").alias("likes"),
+             F.bool_or(F.lower(F.trim("country")) != F.lit(home_country.lower())).alias("foreign"),
+             F.bool_or(F.col("source") == "ads").alias("ads"),
+             F.bool_or(F.col("source") == "organic").alias("organic"),
+             F.bool_or(F.col("os") == "Android").alias("android"),
+             F.bool_or(F.col("os") == "iOS").alias("ios")))
+    flagged = flagged.join(first.select("user_id", "first_day"), "user_id", "left")
+    daily = flagged.groupBy("day").agg(
         F.count(F.lit(1)).alias("dau"),
         F.count_if(F.col("first_day") == F.col("day")).alias("new_users"),
         F.count_if(F.col("first_day") == F.date_sub("day", 1)).alias("ret_1day"),
@@ -77,20 +82,22 @@ def feed_daily_kpis(feed: DataFrame, as_of, days: int = 30, home_country: str =
 
 
 def message_daily_kpis(messages: DataFrame, as_of, days: int = 30,
-                       first: DataFrame | None = None) -> DataFrame:
+                       first: DataFrame | None = None, user_days: DataFrame | None = None) -> DataFrame:
     """Messenger KPIs per UTC day in ``[as_of - days, as_of - 1]``; first activity from this log alone."""
     lo, hi = _window(as_of, days)
-    first = first if first is not None else first_seen(messages)
+    if first is None:
+        first = first_seen(messages) if user_days is None else first_days(user_days, "messages")
     rows = messages.where(day_range("time", lo, hi))
     senders = rows.where(F.col("user_id").isNotNull())
-    user_days = (senders.groupBy("user_id", F.to_date("time").alias("day"))
-                 .agg(F.count(F.lit(1)).alias("messages"),
-                      F.bool_or(F.col("source") == "ads").alias("ads"),
-                      F.bool_or(F.col("source") == "organic").alias("organic"),
-                      F.bool_or(F.col("os") == "Android").alias("android"),
-                      F.bool_or(F.col("os") == "iOS").alias("ios")))
-    user_days = user_days.join(first.select("user_id", "first_day"), "user_id", "left")
-    daily = user_days.groupBy("day").agg(
+    flagged = flagged_days(user_days, "messages", lo, hi, "") if user_days is not None else (
+        senders.groupBy("user_id", F.to_date("time").alias("day"))
+        .agg(F.count(F.lit(1)).alias("messages"),
+             F.bool_or(F.col("source") == "ads").alias("ads"),
+             F.bool_or(F.col("source") == "organic").alias("organic"),
+             F.bool_or(F.col("os") == "Android").alias("android"),
+             F.bool_or(F.col("os") == "iOS").alias("ios")))
+    flagged = flagged.join(first.select("user_id", "first_day"), "user_id", "left")
+    daily = flagged.groupBy("day").agg(
         F.count(F.lit(1)).alias("senders"),
         F.count_if(F.col("first_day") == F.col("day")).alias("new_senders"),
         F.count_if(F.col("first_day") == F.date_sub("day", 1)).alias("ret_1day"),
@@ -186,17 +193,15 @@ def week_over_week(feed_kpis: DataFrame, message_kpis: DataFrame, overlap: DataF
                     .alias("change_pct")))
 
 
-def _user_days(events: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
-    return (events.where(day_range("time", lo, hi) & F.col("user_id").isNotNull())
-            .select("user_id", F.to_date("time").alias("day")).distinct())
-
-
 def stickiness(feed: DataFrame, messages: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Yesterday's active users over the sum of daily actives and over distinct users of the window."""
+    """Yesterday's active users over the sum of daily actives and over distinct users of the window.
+
+    Each of ``feed`` and ``messages`` is the log itself or its user days.
+    """
     lo, hi = _window(as_of, days)
     parts = []
     for service, df in (("feed", feed), ("messages", messages)):
-        ud = _user_days(df, lo, hi)
+        ud = active_days(df, lo, hi)
         parts.append(ud.agg(F.count_if(F.col("day") == F.lit(hi)).alias("dau"),
                             F.count(F.lit(1)).alias("dau_sum"),
                             F.count_distinct("user_id").alias("mau"))
@@ -207,10 +212,13 @@ def stickiness(feed: DataFrame, messages: DataFrame, as_of, days: int = 30) -> D
 
 
 def service_user_days(feed: DataFrame, messages: DataFrame, as_of, days: int = 14) -> DataFrame:
-    """Distinct (user, day, service) over ``[as_of - days, as_of - 1]``; messages count senders."""
+    """Distinct (user, day, service) over ``[as_of - days, as_of - 1]``; messages count senders.
+
+    Each of ``feed`` and ``messages`` is the log itself or its user days.
+    """
     lo, hi = _window(as_of, days)
-    return (_user_days(feed, lo, hi).withColumn("service", F.lit("feed"))
-            .unionByName(_user_days(messages, lo, hi).withColumn("service", F.lit("messages"))))
+    return (active_days(feed, lo, hi).withColumn("service", F.lit("feed"))
+            .unionByName(active_days(messages, lo, hi).withColumn("service", F.lit("messages"))))
 
 
 def service_overlap(user_days: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from pulseboard.operators.kpis import (digest_line, feed_daily_kpis, kpi_report_
                                        retention_change, service_overlap, service_user_days, stickiness, week_over_week)
 from pulseboard.operators.profiles import impute_capped
 from pulseboard.operators.rfm import rfm_segments
-from pulseboard.session import checkpoint_root
+from pulseboard.operators.user_days import both_user_days
+from pulseboard.session import checkpoint_root, stored
 from pulseboard.sources.sinks import overwrite_partition, read_partition, register_partitioned_table
 
 MART_SCHEMA = T.StructType([
@@ -133,29 +134,33 @@ def update_first_seen_store(spark: SparkSession, events: DataFrame, location: st
     return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(location)
 
 
-def daily_report_rows(feed: DataFrame, messages: DataFrame, as_of, feed_first: DataFrame | None = None,
-                      message_first: DataFrame | None = None) -> DataFrame:
+def daily_report_rows(feed: DataFrame, messages: DataFrame, as_of, user_days: DataFrame | None = None,
+                      feed_first: DataFrame | None = None, message_first: DataFrame | None = None) -> DataFrame:
     """Report rows for the day before ``as_of``: KPI changes by section, plus stickiness.
 
-    ``feed_first`` and ``message_first`` are stored first-seen tables (see
-    :func:`update_first_seen_store`); without them first activity is read from
-    the whole of each log.
+    ``user_days`` is the stored table of :func:`pulseboard.plans.loads.user_day_load`; without it user
+    days are worked out from both logs, once for all KPIs.  Beside that, each log is read for 8 days, for
+    its posts or recipients.  ``feed_first`` and ``message_first`` replace the first days known
+    from the user days (see :func:`update_first_seen_store`).
     """
     day = as_date(as_of) - dt.timedelta(days=1)
-    feed_k = feed_daily_kpis(feed, as_of, 8, first=feed_first)
-    msg_k = message_daily_kpis(messages, as_of, 8, first=message_first)
-    overlap = service_overlap(service_user_days(feed, messages, as_of, 8))
+    if user_days is None:
+        user_days = stored(both_user_days(feed, messages), "user-days")
+    days = {service: user_days.where(F.col("service") == service) for service in ("feed", "messages")}
+    feed_k = feed_daily_kpis(feed, as_of, 8, first=feed_first, user_days=user_days)
+    msg_k = message_daily_kpis(messages, as_of, 8, first=message_first, user_days=user_days)
+    overlap = service_overlap(service_user_days(days["feed"], days["messages"], as_of, 8))
     wow = week_over_week(feed_k, msg_k, overlap, day)
-    return kpi_report_rows(wow, stickiness(feed, messages, as_of))
+    return kpi_report_rows(wow, stickiness(days["feed"], days["messages"], as_of))
 
 
 def daily_report_run(spark: SparkSession, feed: DataFrame, messages: DataFrame, as_of, outbox: str,
-                     first_seen: str | None = None) -> DataFrame:
+                     first_seen: str | None = None, user_days: DataFrame | None = None) -> DataFrame:
     """Daily KPI report written to an outbox partition per ``as_of`` and read back.
 
-    With ``first_seen`` (a folder), each log's first-seen table is kept under it
-    and brought up to the report day, so the
-    KPIs join it instead of working out first activity again.
+    With ``user_days`` (see :func:`daily_report_rows`) only the days of the report are read from the
+    logs.  With ``first_seen`` (a folder), each log's first-seen table is kept under it and brought up
+    to the report day, and the KPIs use it.
     """
     d = as_date(as_of)
     firsts = {}
@@ -164,8 +169,8 @@ def daily_report_run(spark: SparkSession, feed: DataFrame, messages: DataFrame,
         base = first_seen.rstrip("/")
         firsts = {"feed_first": update_first_seen_store(spark, feed, f"{base}/feed", last),
                   "message_first": update_first_seen_store(spark, messages, f"{base}/messages", last)}
-    rows = daily_report_rows(feed, messages, d, **firsts).select(F.lit(d).alias("as_of"), "section", "metric",
-                                                                "value", "week_ago", "change_pct", "line")
+    rows = daily_report_rows(feed, messages, d, user_days, **firsts).select(
+        F.lit(d).alias("as_of"), "section", "metric", "value", "week_ago", "change_pct", "line")
     overwrite_partition(rows, outbox, "run", d)
     return read_partition(spark, outbox, REPORT_SCHEMA, "run", d).select(*REPORT_SCHEMA.fieldNames())
 

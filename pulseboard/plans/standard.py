@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from pulseboard.operators import activity, anomalies, bootstrap, cohorts, engagement, experiments, kpis, profiles
 from pulseboard.operators import quality, rfm, sampling, sessions
-from pulseboard.plans import jobs
-from pulseboard.session import fresh_dir, shared_dir
+from pulseboard.operators.user_days import both_user_days
+from pulseboard.plans import jobs, loads
+from pulseboard.session import fresh_dir, shared_dir, stored
 from pulseboard.sources.tables import read_event_range as _read_event_range
 from pulseboard.sources.tables import read_named, table_path
 from pulseboard.streaming import monitor
@@ -136,8 +137,11 @@ def service_overlap(spark, data_dir, as_of=AS_OF):
 
 def week_over_week(spark, data_dir, as_of=AS_OF):
     day = as_of - dt.timedelta(days=1)
-    return kpis.week_over_week(feed_daily_kpis(spark, data_dir, as_of, 8), message_daily_kpis(spark, data_dir, as_of, 8),
-                               service_overlap(spark, data_dir, as_of), day)
+    feed, messages = _feed(spark, data_dir), _messages(spark, data_dir)
+    days = stored(both_user_days(feed, messages), "user-days")
+    active = kpis.service_user_days(*(days.where(F.col("service") == s) for s in ("feed", "messages")), as_of, 8)
+    return kpis.week_over_week(kpis.feed_daily_kpis(feed, as_of, 8, user_days=days),
+                               kpis.message_daily_kpis(messages, as_of, 8, user_days=days), kpis.service_overlap(active), day)
 
 
 def stickiness(spark, data_dir, as_of=AS_OF):
@@ -146,19 +150,26 @@ def stickiness(spark, data_dir, as_of=AS_OF):
 
 def period_overlay(spark, data_dir, as_of=AS_OF):
     day = as_of - dt.timedelta(days=1)
-    return kpis.period_overlay(feed_daily_kpis(spark, data_dir, as_of, 14), message_daily_kpis(spark, data_dir, as_of, 14),
-                               day)
+    feed, messages = _feed(spark, data_dir), _messages(spark, data_dir)
+    days = stored(both_user_days(feed, messages), "user-days")
+    current = [stored(k, "kpis") for k in (kpis.feed_daily_kpis(feed, as_of, 14, user_days=days),
+                                           kpis.message_daily_kpis(messages, as_of, 14, user_days=days))]
+    return kpis.period_overlay(*current, day)
 
 
 def kpi_digest(spark, data_dir, as_of=AS_OF):
     return kpis.kpi_digest(jobs.daily_report_rows(_feed(spark, data_dir), _messages(spark, data_dir), as_of))
 
 
-def daily_report_run(spark, data_dir, as_of=AS_OF, outbox=None, first_seen=None):
+def user_day_load(spark, data_dir, location=None):
+    return loads.user_day_load(spark, table_path(data_dir, "feed_actions"), table_path(data_dir, "message_actions"),
+                               location or _home(spark, data_dir, "user_days"))
+
+
+def daily_report_run(spark, data_dir, as_of=AS_OF, outbox=None, user_days=None):
     outbox = outbox or _home(spark, data_dir, "report_outbox")
-    first_seen = first_seen or _home(spark, data_dir, "first_seen")
     return jobs.daily_report_run(spark, _feed(spark, data_dir), _messages(spark, data_dir), as_of, outbox,
-                                 first_seen)
+                                 user_days=user_day_load(spark, data_dir, user_days))
 
 
 def retention_report_run(spark, data_dir, as_of=AS_OF, outbox=None):
