@@ -279,11 +279,6 @@ class BytePairs(Pieces):
         return ids, upto[np.cumsum([0, *map(len, words)])]
 
 
-@functools.lru_cache(maxsize=2)
-def _tables(kind: type[Pieces], spec: str) -> Pieces:
-    return kind(spec)
-
-
 def _with(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, name])
 
@@ -301,7 +296,7 @@ def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text", into:
     place = kept.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _tables(BytePairs, spec.value)
+        tables = BytePairs(spec.value)  # freed when the task ends
         for batch in batches:
             for row, data, offsets in blocks(batch.column(place)):
                 raw, cuts = data.tobytes(), offsets.tolist()
@@ -320,7 +315,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "token_ids", into:
     place = kept.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _tables(Pieces, spec.value)
+        tables = Pieces(spec.value)
         for batch in batches:
             for part in slices(batch):
                 column = part.column(place)

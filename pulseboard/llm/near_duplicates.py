@@ -1,14 +1,18 @@
 """Near-duplicate documents: every link between texts that share most of their five-word runs.
 
-Each text's set of word shingles gets a MinHash signature.  The signature is read as several
-short keys, and the documents that share one of them are a region.  Two texts over the threshold
-share a region in all but about two cases in a million.  Links are found in two rounds:
-
-1. each text is compared with its region's smallest document, which joins most groups of copies
-   with one pair each;
-2. texts of a region that are still apart are all compared with each other.  Signatures tell which
-   groups may be linked, and these are compared on their full texts.  Regions of any size are cut
-   into blocks that meet in pairs, and what is joined on the way is not compared again.
+Each text's set of word shingles gets a MinHash signature, which is cut into the keys of several
+trees.  A tree is an order of all texts by their whole key; texts whose keys begin alike are a region
+of it.  Two texts over the threshold share a region in all but about two cases in a million.
+
+1. Each text is compared with its region's smallest document, which joins most groups of copies
+   with one pair each.
+2. In regions that still hold several groups, each text is compared with its neighbour in the
+   sorted order, whose key has the longest prefix in common with its own, passing over texts of its own
+   group.  The groups that this joins are passed over in the next round, so a crowded region is searched
+   deeper, by as many rows as it has texts.
+3. What is still apart is compared in full, so no link depends on an order.  Signatures tell which
+   groups may be linked, and these are compared on their texts.  Regions of any size are cut into
+   blocks that meet in pairs, and what is joined on the way is not compared again.
 
 Candidate pairs are confirmed on the full shingle sets.  Texts with equal sets are one
 class and only one of them takes part, so a thousand copies cost no pairs.
@@ -34,6 +38,7 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 _PAIR_ROWS = 256
 BLOCK = 128
 SMALL_PAIRS = 500_000
+NEIGHBOUR_ROUNDS = 3
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -88,7 +93,46 @@ def regions(classes: DataFrame, *more: str) -> DataFrame:
     """One row per document and tree, with the region in which the tree puts it."""
     width = 4 * DEPTH
     keys = F.array(*[F.xxhash64(F.lit(t), F.substring("signature", 1 + width * t, 4 * REGION)) for t in range(TREES)])
-    return classes.select("doc_id", *more, F.explode(keys).alias("region"))
+    return classes.select("doc_id", *more, F.posexplode(keys).alias("tree", "region"))
+
+
+def _crowded(rooted: DataFrame) -> DataFrame:
+    """Documents (doc_id, root) of regions with several roots, and their place in the region's order.
+
+    Regions of two documents are left out: these have been compared already.
+    """
+    placed = regions(rooted, "root", "signature")
+    mixed = (placed.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+             .where("low < high and n > 2"))
+    key = F.substring("signature", 1 + 4 * REGION + 4 * DEPTH * F.col("tree"), F.lit(4 * (DEPTH - REGION)))
+    return placed.join(mixed.select("region"), "region", "left_semi").select("region", key.alias("key"), "doc_id", "root")
+
+
+def _neighbour_pairs(crowded: DataFrame) -> DataFrame:
+    """Each document with the one before it in its region's order that has another root (a, b and their roots)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            region, doc, root = (batch.column(c).to_numpy() for c in ("region", "doc_id", "root"))
+            place = np.arange(len(doc))
+            starts = np.append(True, (region[1:] != region[:-1]) | (root[1:] != root[:-1]))[:len(doc)]
+            before = np.maximum.accumulate(np.where(starts, place, 0)) - 1
+            near = (before >= 0) & (region[before] == region)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[before[near]], doc[near], root[before[near]], root[near])],
+                                             names=["a", "b", "ra", "rb"])
+
+    ordered = crowded.repartitionByRange("region", "key", "doc_id").sortWithinPartitions("region", "key", "doc_id")
+    pairs = ordered.select("region", "doc_id", "root").mapInArrow(run, "a long, b long, ra long, rb long")
+    # A few pairs are enough to join two groups; the orders of the trees rarely agree on a wrong one.
+    low, high = F.least("ra", "rb"), F.greatest("ra", "rb")
+    return (pairs.groupBy(low.alias("low"), high.alias("high"))
+            .agg(F.min(F.struct("a", "b")).alias("first"), F.max(F.struct("a", "b")).alias("last"))
+            .select(F.explode(F.array("first", "last")).alias("pair")).select("pair.*").distinct())
+
+
+def _merged(table: DataFrame, roots: DataFrame) -> DataFrame:
+    """``table`` with its column root replaced where ``roots`` (node, root) knows a smaller one."""
+    return (table.join(roots.toDF("root", "_low"), "root", "left")
+            .withColumn("root", F.coalesce("_low", "root")).select(*table.columns))
 
 
 def _centre_pairs(placed: DataFrame) -> DataFrame:
@@ -99,16 +143,15 @@ def _centre_pairs(placed: DataFrame) -> DataFrame:
             .select("a", F.col("doc_id").alias("b")).distinct())
 
 
-def _meetings(members: DataFrame, group: str, least: int = 2) -> DataFrame:
+def _meetings(members: DataFrame, group: str) -> DataFrame:
     """Rows (meeting, doc_id, root) in which any two members of a group with different roots meet.
 
     ``members`` has the group, doc_id and root.  A meeting has at most about two blocks of documents.
-    Those of a group's largest root only meet the others.  Groups of one root, or of fewer than
-    ``least`` documents, are left out.
+    Those of a group's largest root only meet the others.  Groups of one root are left out.
     """
     groups = (members.groupBy(group, "root").agg(F.count("*").alias("n"))
               .groupBy(group).agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
-              .where((F.col("n") > F.col("main.n")) & (F.col("n") >= least))
+              .where(F.col("n") > F.col("main.n"))
               .select(group, F.col("main.root").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("wide"),
                       F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("high")))
     in_main, high = F.col("root") == F.col("main"), F.col("high")
@@ -257,14 +300,21 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, words: int =
     near = confirmed(_likely(_centre_pairs(regions(classes)), classes, least).checkpoint(), documents, threshold, words)
     roots = connected(near)
     rooted = (classes.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-              .withColumn("root", F.coalesce("root", "doc_id")).checkpoint())
-    # A region of two documents has been compared in the first round.
-    likely = _links(_meetings(regions(rooted, "root"), "region", 3), classes, _alike_signatures, least)
+              .withColumn("root", F.coalesce("root", "doc_id")).select("doc_id", "signature", "root").checkpoint())
+    crowded = _crowded(rooted).checkpoint()
+    for _ in range(NEIGHBOUR_ROUNDS):
+        linked = confirmed(_likely(_neighbour_pairs(crowded), classes, least).checkpoint(), documents, threshold, words).checkpoint()
+        if linked.isEmpty():
+            break
+        groups = rooted.select("doc_id", "root")
+        joined = connected(linked.join(groups.toDF("a", "ra"), "a").join(groups.toDF("b", "rb"), "b").select("ra", "rb"))
+        rooted, crowded = _merged(rooted, joined).checkpoint(), _merged(crowded, joined).checkpoint()
+    likely = _links(_meetings(crowded.select("region", "doc_id", "root"), "region"), classes, _alike_signatures, least)
     families = connected(likely).toDF("root", "family")
     families = families.union(families.select("family", "family").distinct())
     more = _links(_meetings(rooted.join(families, "root").select("family", "doc_id", "root"), "family").checkpoint(),
                   documents.select(F.col("doc_id").cast("long"), "text"), _alike_texts, threshold, words)
-    links = roots.toDF("a", "b").union(more).union(copies.select("doc_id", "copy"))
+    links = rooted.where("root <> doc_id").select("root", "doc_id").union(more).union(copies.select("doc_id", "copy"))
     return (signed.select("doc_id", "n_shingles").join(connected(links).toDF("doc_id", "root"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -1,10 +1,12 @@
 """Language-model score of whole texts: an interpolated modified Kneser-Ney model of word pairs.
 
-Pairs are counted over all training texts.  Each task sums up its own pairs first; the sums meet by
-hash, with pairs of short, frequent words spread by the pair and all others by the second word.
+Pairs are counted over all training texts.  Each task sums up its own pairs first; the sums meet in
+buckets, with pairs of short, frequent words spread by the pair and all others by the second word.
+The task of a bucket writes its pairs to the model at once and passes on only sums per word.
 All pairs are kept, also those seen once, which are most of them.
 
-The model is a set of sorted hash arrays in the shared checkpoint folder.  Workers map these files
+The model is a set of sorted hash arrays in the shared checkpoint folder, with counts in the smallest
+type that holds them.  Workers map these files
 into memory and search them for a block of texts at a time, so the model takes no heap.
 """
 
@@ -25,20 +27,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.texts import blocks, mix, word_bounds, word_hashes
-from pulseboard.session import fresh_dir
+from pulseboard.session import fresh_dir, stored
 
 END, BEGIN = np.uint64(1), np.uint64(2)
 SHORT_BYTES = 5
 BUCKET_BYTES = 16 << 20
 PAIRS_PER_TASK = 2_500_000
-WORD, PAIR, TOTAL = 0, 1, 2
+WORD, TOTAL = 0, 1
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_COUNTS = "kind int, key long, a long, b long, c long, d long, e long"
+_COUNTS = "kind int, key long, a long, b long, c long, d long, e long, file string"
 
 
 class Model(NamedTuple):
-    words: tuple[str, ...]  # files of (word, count, continuations, pairs it begins: seen once, twice, more often)
-    pairs: tuple[str, ...]  # files of (pair, count)
+    words: tuple[str, ...]  # by range of hash: word with count, continuations, pairs it begins: seen once, twice, more often
+    pairs: tuple[str, ...]  # by bucket: pair with count
     tokens: int
     distinct: int
     documents: int
@@ -65,6 +67,10 @@ def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * _STEP + token)
 
 
+def _bucket(pair: np.ndarray, token: np.ndarray, short: np.ndarray, buckets: int) -> np.ndarray:
+    return ((np.where(short, pair, mix(token)) >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
+
+
 def _lists(*rows: np.ndarray) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in rows]
 
@@ -88,8 +94,7 @@ def _count(buckets: int):
             for _, data, offsets in blocks(batch.column(0)):
                 token, before, short, _ = _tokens(data, offsets)
                 pair, at, n = np.unique(_pair(before, token), return_index=True, return_counts=True)
-                to = (np.where(short[at], pair, mix(token[at])) >> np.uint64(20)) % np.uint64(buckets)
-                parts.append((pair, to.astype(np.int32), token[at].view(np.int64), before[at].view(np.int64), n.astype(np.int32)))
+                parts.append((pair, _bucket(pair, token[at], short[at], buckets), token[at].view(np.int64), before[at].view(np.int64), n.astype(np.int32)))
                 held += len(pair)
                 if held > PAIRS_PER_TASK:
                     yield from summed(parts)
@@ -105,51 +110,55 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[order][starts], *(np.add.reduceat(v[order].astype(np.int64), starts) if len(starts) else v[:0] for v in values)
 
 
-def _total(table: pa.Table) -> pa.Table:
-    """One bucket of pairs: sums by word, the pairs with their counts, and how many pairs were seen 1 to 4 times."""
-    token, before, n = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("tokens", "befores", "n"))
-    pair = _pair(before.view(np.uint64), token.view(np.uint64)).view(np.int64)
-    order = np.argsort(pair, kind="stable")
-    starts = np.flatnonzero(np.append(True, pair[order][1:] != pair[order][:-1]))
-    n, pair, token, before = np.add.reduceat(n[order].astype(np.int64), starts), pair[order][starts], token[order][starts], before[order][starts]
-    word, count, seen = _sums(token, n, np.ones(len(n), np.int64))
-    context, ones, twos, more = _sums(before, n == 1, n == 2, n > 2)
-    none = lambda rows: np.zeros(len(rows), np.int64)
-    parts = [(WORD, word, count, seen, none(word), none(word), none(word)),
-             (WORD, context, none(context), none(context), ones, twos, more),
-             (PAIR, pair, n, *[none(pair)] * 4),
-             (TOTAL, np.zeros(1, np.int64), *[np.array([(n == i).sum()]) for i in range(1, 5)], np.zeros(1, np.int64))]
-    columns = [np.concatenate([np.full(len(p[1]), p[0], np.int32) for p in parts]),
-               *[np.concatenate([p[i] for p in parts]).astype(np.int64) for i in range(1, 7)]]
-    return pa.table([pa.array(c) for c in columns], names=["kind", "key", "a", "b", "c", "d", "e"])
+def _total(folder: str):
+    """One bucket of pairs: write them to the model; pass on sums by word and how many pairs were seen 1 to 4 times."""
+    def run(table: pa.Table) -> pa.Table:
+        token, before, n = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("tokens", "befores", "n"))
+        pair = _pair(before.view(np.uint64), token.view(np.uint64))
+        order = np.argsort(pair, kind="stable")
+        starts = np.flatnonzero(np.append(True, pair[order][1:] != pair[order][:-1]))
+        n, pair, token, before = np.add.reduceat(n[order].astype(np.int64), starts), pair[order][starts], token[order][starts], before[order][starts]
+        bucket = table.column("bucket")[0].as_py()
+        file = _save(folder, bucket, pair, n)
+        word, count, seen = _sums(token, n, np.ones(len(n), np.int64))
+        context, ones, twos, more = _sums(before, n == 1, n == 2, n > 2)
+        none = lambda rows: np.zeros(len(rows), np.int64)
+        parts = [(WORD, word, count, seen, none(word), none(word), none(word)),
+                 (WORD, context, none(context), none(context), ones, twos, more),
+                 (TOTAL, np.array([bucket]), *[np.array([(n == i).sum()]) for i in range(1, 5)], np.zeros(1, np.int64))]
+        columns = [pa.array(np.concatenate([np.full(len(p[1]), p[0], np.int32) for p in parts])),
+                   *[pa.array(np.concatenate([p[i] for p in parts]).astype(np.int64)) for i in range(1, 7)]]
+        files = pa.concat_arrays([pa.nulls(len(word) + len(context), pa.string()), pa.array([file])])
+        return pa.table([*columns, files], names=["kind", "key", "a", "b", "c", "d", "e", "file"])
+    return run
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri.removeprefix("file:"))
 
 
-def _store(folder: str, columns: int):
-    """Write each range of keys as one file of sorted arrays; a repeated task writes another file and only one is used."""
-    def run(table: pa.Table) -> pa.Table:
-        rows = np.stack([table.column(i).to_numpy() for i in range(1, 2 + columns)])
-        rows = rows[:, np.argsort(rows[0].view(np.uint64))]
-        system, path = _open(folder)
-        system.create_dir(path, recursive=True)
-        name = f"{table.column('range')[0].as_py()}-{os.urandom(8).hex()}.npy"
+def _save(folder: str, part: int, keys: np.ndarray, *values: np.ndarray) -> str:
+    """Write sorted keys and their values as arrays; a repeated task writes other files and only one set is used."""
+    system, path = _open(folder)
+    system.create_dir(path, recursive=True)
+    name = f"{part}-{os.urandom(8).hex()}"
+    small = np.stack(values).astype(np.min_scalar_type(max(int(v.max(initial=0)) for v in values)))
+    for kind, array in (("keys", keys), ("values", small)):
         content = io.BytesIO()
-        np.save(content, np.ascontiguousarray(rows))
-        with system.open_output_stream(f"{path}/{name}") as file:
+        np.save(content, np.ascontiguousarray(array))
+        with system.open_output_stream(f"{path}/{name}.{kind}") as file:
             file.write(content.getbuffer())
-        return pa.table({"range": [table.column("range")[0].as_py()], "file": [f"{folder}/{name}"]})
-    return run
+    return f"{folder}/{name}"
 
 
-def _stored(rows: DataFrame, folder: str, buckets: int, columns: int) -> tuple[str, ...]:
-    bits = max(1, math.ceil(math.log2(buckets)))
-    ranged = rows.withColumn("range", F.shiftrightunsigned("key", 64 - bits).cast("int")).select("range", "key", *"abcde"[:columns])
-    files = ranged.groupBy("range").applyInArrow(_store(folder, columns), "range long, file string").collect()
-    found = {row["range"]: row["file"] for row in files}
-    return tuple(found.get(i, "") for i in range(1 << bits))
+def _store_words(folder: str):
+    """One range of words: add up their sums, write them to the model, and return what the model needs to know of all."""
+    def run(table: pa.Table) -> pa.Table:
+        key, a, b, c, d, e = _sums(table.column("key").to_numpy().view(np.uint64), *(table.column(x).to_numpy() for x in "abcde"))
+        part = table.column("range")[0].as_py()
+        facts = [part, a.sum(), (a > 0).sum(), b.sum(), (b > 2).sum(), a[key == END].sum(), *[(b == i).sum() for i in range(1, 5)]]
+        return pa.table({"facts": [[int(x) for x in facts]], "file": [_save(folder, part, key, a, b, c, d, e)]})
+    return run
 
 
 def _discounts(n: list[int]) -> tuple[float, float, float]:
@@ -166,22 +175,25 @@ def fit(texts: DataFrame) -> Model:
     texts = texts.select("text")
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(8, math.ceil(size / BUCKET_BYTES))
-    counts = (texts.mapInArrow(_count(buckets), "bucket int, tokens array<long>, befores array<long>, n array<int>")
-              .groupBy("bucket").applyInArrow(_total, _COUNTS).checkpoint())
-    words = (counts.where(F.col("kind") == WORD).groupBy("key").agg(*[F.sum(c).alias(c) for c in "abcde"]).checkpoint())
-    times = [F.count_if(F.col("b") == i) for i in (1, 2, 3, 4)]
-    totals = words.agg(F.sum("a"), F.count_if(F.col("a") > 0), F.sum("b"), F.count_if(F.col("b") > 2),
-                       F.sum(F.when(F.col("key") == int(END), F.col("a"))), *times).first()
-    pair_times = counts.where(F.col("kind") == TOTAL).agg(*[F.sum(c) for c in "abcd"]).first()
-    discounts = _discounts(list(totals[5:]))
-    freed = discounts[0] * totals[5] + discounts[1] * totals[6] + discounts[2] * totals[3]
-    return Model(_stored(words, f"{folder}/words", buckets, 5), _stored(counts.where(F.col("kind") == PAIR), f"{folder}/pairs", buckets, 1),
-                 totals[0] or 0, totals[1], totals[4] or 0, _discounts([x or 0 for x in pair_times]), discounts, freed, totals[2] or 0)
+    counts = stored(texts.mapInArrow(_count(buckets), "bucket int, tokens array<long>, befores array<long>, n array<int>")
+                    .groupBy("bucket").applyInArrow(_total(f"{folder}/pairs"), _COUNTS), "ngram-sums")
+    pairs, pair_times = [""] * buckets, [0] * 4
+    for r in counts.where(F.col("kind") == TOTAL).collect():
+        pairs[r["key"]], pair_times = r["file"], [x + r[c] for x, c in zip(pair_times, "abcd")]
+    bits = max(1, math.ceil(math.log2(buckets)))
+    ranged = counts.where(F.col("kind") == WORD).select(F.shiftrightunsigned("key", 64 - bits).cast("int").alias("range"), "key", *"abcde")
+    words, totals = [""] * (1 << bits), [0] * 9
+    for facts, file in ranged.groupBy("range").applyInArrow(_store_words(f"{folder}/words"), "facts array<long>, file string").collect():
+        words[facts[0]], totals = file, [x + y for x, y in zip(totals, facts[1:])]
+    tokens, distinct, continuations, often, ends, *times = totals
+    discounts = _discounts(times)
+    freed = discounts[0] * times[0] + discounts[1] * times[1] + discounts[2] * often
+    return Model(tuple(words), tuple(pairs), tokens, distinct, ends, _discounts(pair_times), discounts, freed, continuations)
 
 
 @functools.lru_cache(maxsize=4096)
 def _mapped(file: str) -> np.ndarray:
-    """A file of the model, mapped into memory; one in remote storage is fetched first and lives until the worker ends."""
+    """An array of the model, mapped into memory; one in remote storage is fetched first and lives until the worker ends."""
     system, path = _open(file)
     if isinstance(system, fs.LocalFileSystem):
         return np.load(path, mmap_mode="r")
@@ -192,17 +204,17 @@ def _mapped(file: str) -> np.ndarray:
         return np.load(copy.name, mmap_mode="r")
 
 
-def _find(files: tuple[str, ...], keys: np.ndarray, columns: int) -> np.ndarray:
-    """The stored values of sorted keys, 0 where there are none."""
+def _find(files: tuple[str, ...], part: np.ndarray, keys: np.ndarray, columns: int) -> np.ndarray:
+    """The stored values of sorted keys in their parts of the model, 0 where there are none."""
     found = np.zeros((columns, len(keys)), np.int64)
-    bits = len(files).bit_length() - 1
-    edges = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(len(files) + 1, dtype=np.uint64))
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange(len(files) + 1))
     for file, a, b in zip(files, edges[:-1], edges[1:]):
         if file and a < b:
-            rows = _mapped(file)
-            at = np.minimum(np.searchsorted(rows[0].view(np.uint64), keys[a:b]), rows.shape[1] - 1)
-            same = rows[0][at].view(np.uint64) == keys[a:b]
-            found[:, a:b][:, same] = rows[1:, at[same]]
+            stored_keys, rows = _mapped(f"{file}.keys"), order[a:b]
+            at = np.minimum(np.searchsorted(stored_keys, keys[rows]), len(stored_keys) - 1)
+            same = stored_keys[at] == keys[rows]
+            found[:, rows[same]] = _mapped(f"{file}.values")[:, at[same]]
     return found
 
 
@@ -216,12 +228,13 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id") -> Data
         for batch in batches:
             results = [[np.zeros(0, np.int64)] * 2 + [np.zeros(0)] * 2]
             for _, data, offsets in blocks(batch.column(1)):
-                token, before, _, upto = _tokens(data, offsets)
+                token, before, short, upto = _tokens(data, offsets)
                 words, place = np.unique(np.concatenate([token, before]), return_inverse=True)
-                count, continued, ones, twos, more = _find(model.words, words, 5)
+                ranges = (words >> np.uint64(65 - len(model.words).bit_length())).astype(np.int64)
+                count, continued, ones, twos, more = _find(model.words, ranges, words, 5)
                 followed = np.where(words == BEGIN, model.documents, count)
-                pairs, pair_place = np.unique(_pair(before, token), return_inverse=True)
-                times = _find(model.pairs, pairs, 1)[0]
+                pairs, at, pair_place = np.unique(_pair(before, token), return_index=True, return_inverse=True)
+                times = _find(model.pairs, _bucket(pairs, token[at], short[at], len(model.pairs)), pairs, 1)[0]
                 taken = np.array([0.0, *model.word_discounts])[np.minimum(continued, 3)]
                 lower = (continued - taken + model.discounted / (model.distinct + 1)) / max(1, model.continuations)
                 if not model.continuations:

@@ -172,6 +172,37 @@ def test_word_pair_model_counts_and_adds_up(documents, empty):
     assert ngram_model.score(documents, ngram_model.fit(empty)).count() == len(DOCUMENTS)
 
 
+def test_scores_equal_a_plain_kneser_ney_model(spark):
+    # Made-up texts over 200 words, some of them long, so that all counts from 1 up occur.
+    draw = random.Random(8)
+    words = [f"w{i}" * (1 + i % 4) for i in range(200)]
+    texts = [" ".join(words[min(199, int(draw.paretovariate(0.6)) - 1)] for _ in range(draw.randrange(12))) for _ in range(400)]
+    asked = texts[:50] + ["w0 unknown w1", "unknown", "", words[150] + " " + words[3]]
+    pairs = collections.Counter(p for t in texts for p in zip([None, *t.split()], [*t.split(), "end"]))
+    counts = collections.Counter(t for text in texts for t in [*text.split(), "end"])
+    continued = collections.Counter(b for _, b in pairs)
+
+    def discounts(values):
+        n = [sum(v == i for v in values) for i in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1]) if all(n) else None
+        return [0] + ([min(i, max(0.0, i - (i + 1) * y * n[i] / n[i - 1])) for i in (1, 2, 3)] if all(n) else [0.5, 0.75, 1.0])
+
+    upper, lower = discounts(pairs.values()), discounts(continued.values())
+    freed = sum(lower[min(3, c)] for c in continued.values())
+
+    def chance(a, b):
+        base = (continued[b] - lower[min(3, continued[b])] + freed / (len(counts) + 1)) / sum(continued.values())
+        followed = len(texts) if a is None else counts[a]
+        left = sum(upper[min(3, n)] for (x, _), n in pairs.items() if x == a) / followed if followed else 1
+        return (pairs[a, b] - upper[min(3, pairs[a, b])]) / max(1, followed) + left * base
+
+    model = ngram_model.fit(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    found = ngram_model.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()
+    plain = [sum(math.log10(max(1e-300, chance(a, b))) for a, b in zip([None, *t.split()], [*t.split(), "end"])) for t in asked]
+    assert [r["score"] for r in sorted(found)] == pytest.approx(plain)
+    assert sum(chance("w0", b) for b in [*counts, "unknown"]) == pytest.approx(1)
+
+
 def test_a_pair_seen_once_is_likelier_than_an_unseen_one(spark):
     texts = spark.createDataFrame([(1, "red apple"), (2, "green pear")], "doc_id long, text string")
     asked = spark.createDataFrame([(1, "red apple"), (2, "red pear")], "doc_id long, text string")
