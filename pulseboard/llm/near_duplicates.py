@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.components import connected
@@ -36,7 +36,7 @@ _PERMUTE = np.random.Generator(np.random.PCG64(7)).integers(0, 2 ** 32, (2, TREE
 _PERMUTE[1] |= 1
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _PAIR_ROWS = 256
-BLOCK = 128
+SIGNATURE_BLOCK, TEXT_BLOCK = 512, 128
 SMALL_PAIRS = 500_000
 NEIGHBOUR_ROUNDS = 3
 
@@ -89,23 +89,27 @@ def signatures(documents: DataFrame, words: int = 5) -> DataFrame:
         run, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
+def _region(tree: int) -> Column:
+    return F.xxhash64(F.lit(tree), F.substring("signature", 1 + 4 * DEPTH * tree, 4 * REGION))
+
+
 def regions(classes: DataFrame, *more: str) -> DataFrame:
     """One row per document and tree, with the region in which the tree puts it."""
-    width = 4 * DEPTH
-    keys = F.array(*[F.xxhash64(F.lit(t), F.substring("signature", 1 + width * t, 4 * REGION)) for t in range(TREES)])
-    return classes.select("doc_id", *more, F.posexplode(keys).alias("tree", "region"))
+    return classes.select("doc_id", *more, F.explode(F.array(*map(_region, range(TREES)))).alias("region"))
 
 
 def _crowded(rooted: DataFrame) -> DataFrame:
-    """Documents (doc_id, root) of regions with several roots, and their place in the region's order.
+    """Documents (doc_id, root) of regions with several roots, and the rest of their key in the region's tree.
 
     Regions of two documents are left out: these have been compared already.
     """
-    placed = regions(rooted, "root", "signature")
-    mixed = (placed.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-             .where("low < high and n > 2"))
-    key = F.substring("signature", 1 + 4 * REGION + 4 * DEPTH * F.col("tree"), F.lit(4 * (DEPTH - REGION)))
-    return placed.join(mixed.select("region"), "region", "left_semi").select("region", key.alias("key"), "doc_id", "root")
+    mixed = (regions(rooted, "root").groupBy("region")
+             .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+             .where("low < high and n > 2").select("region"))
+    rest = lambda tree: F.substring("signature", 1 + 4 * (DEPTH * tree + REGION), 4 * (DEPTH - REGION))
+    places = F.array(*[F.struct(_region(tree).alias("region"), rest(tree).alias("key")) for tree in range(TREES)])
+    return rooted.select("doc_id", "root", F.explode(places).alias("place")).select("place.*", "doc_id", "root").join(
+        mixed, "region", "left_semi")
 
 
 def _neighbour_pairs(crowded: DataFrame) -> DataFrame:
@@ -143,7 +147,7 @@ def _centre_pairs(placed: DataFrame) -> DataFrame:
             .select("a", F.col("doc_id").alias("b")).distinct())
 
 
-def _meetings(members: DataFrame, group: str) -> DataFrame:
+def _meetings(members: DataFrame, group: str, block: int) -> DataFrame:
     """Rows (meeting, doc_id, root) in which any two members of a group with different roots meet.
 
     ``members`` has the group, doc_id and root.  A meeting has at most about two blocks of documents.
@@ -152,8 +156,8 @@ def _meetings(members: DataFrame, group: str) -> DataFrame:
     groups = (members.groupBy(group, "root").agg(F.count("*").alias("n"))
               .groupBy(group).agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
               .where(F.col("n") > F.col("main.n"))
-              .select(group, F.col("main.root").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("wide"),
-                      F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("high")))
+              .select(group, F.col("main.root").alias("main"), F.ceil(F.col("main.n") / block).alias("wide"),
+                      F.ceil((F.col("n") - F.col("main.n")) / block).alias("high")))
     in_main, high = F.col("root") == F.col("main"), F.col("high")
     own = F.pmod(F.xxhash64("doc_id"), F.when(in_main, F.col("wide")).otherwise(high))
     upto = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
@@ -216,6 +220,9 @@ def _links(meetings: DataFrame, contents: DataFrame, alike: Callable, *given) ->
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
 
     content = next(c for c in contents.columns if c != "doc_id")
+    meetings = meetings.checkpoint()
+    if meetings.count() <= SMALL_PAIRS:  # few enough to send to all contents, so that only those needed are shuffled
+        contents = contents.join(F.broadcast(meetings.select("doc_id").distinct()), "doc_id", "left_semi")
     return (meetings.join(contents, "doc_id").select("meeting", "root", content)
             .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "a long, b long").distinct())
 
@@ -309,10 +316,10 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, words: int =
         groups = rooted.select("doc_id", "root")
         joined = connected(linked.join(groups.toDF("a", "ra"), "a").join(groups.toDF("b", "rb"), "b").select("ra", "rb"))
         rooted, crowded = _merged(rooted, joined).checkpoint(), _merged(crowded, joined).checkpoint()
-    likely = _links(_meetings(crowded.select("region", "doc_id", "root"), "region"), classes, _alike_signatures, least)
+    likely = _links(_meetings(crowded.select("region", "doc_id", "root"), "region", SIGNATURE_BLOCK), classes, _alike_signatures, least)
     families = connected(likely).toDF("root", "family")
     families = families.union(families.select("family", "family").distinct())
-    more = _links(_meetings(rooted.join(families, "root").select("family", "doc_id", "root"), "family").checkpoint(),
+    more = _links(_meetings(rooted.join(families, "root").select("family", "doc_id", "root"), "family", TEXT_BLOCK),
                   documents.select(F.col("doc_id").cast("long"), "text"), _alike_texts, threshold, words)
     links = rooted.where("root <> doc_id").select("root", "doc_id").union(more).union(copies.select("doc_id", "copy"))
     return (signed.select("doc_id", "n_shingles").join(connected(links).toDF("doc_id", "root"), "doc_id", "left")
