@@ -10,7 +10,7 @@ of it.  Two texts over the threshold share a region in all but about two cases i
    sorted order, whose key has the longest prefix in common with its own, passing over texts of its own
    group.  The groups that this joins are passed over in the next round, so a crowded region is searched
    deeper, by as many rows as it has texts.
-3. What is still apart is compared in full, so no link depends on an order.  Signatures tell which
+3. What is still apart is compared in full, so no link depends on an order.  Sketches tell which
    groups may be linked, and these are compared on their texts.  Regions of any size are cut into
    blocks that meet in pairs, and what is joined on the way is not compared again.
 
@@ -36,7 +36,7 @@ _PERMUTE = np.random.Generator(np.random.PCG64(7)).integers(0, 2 ** 32, (2, TREE
 _PERMUTE[1] |= 1
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _PAIR_ROWS = 256
-SIGNATURE_BLOCK, TEXT_BLOCK = 512, 128
+SKETCH_BLOCK, TEXT_BLOCK = 512, 128
 SMALL_PAIRS = 500_000
 NEIGHBOUR_ROUNDS = 3
 
@@ -72,21 +72,27 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(documents: DataFrame, words: int = 5) -> DataFrame:
-    """Per document: doc_id, n_shingles, a 128-bit digest of its shingle set, and its MinHash signature."""
+    """Per document: doc_id, n_shingles, a 128-bit digest of its shingle set, its MinHash signature and a sketch of it.
+
+    The sketch is the last byte of each value.  It agrees wherever the signature does and hardly ever
+    elsewhere, so it tells similar texts apart from others at a quarter of the size.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, signs = [], [], []
+            sizes, digests, signs, sketches = [], [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 sizes.append(len(shingles))
                 spread = mix(shingles ^ _STEP)
                 digests.append(np.array([shingles.sum(dtype=np.uint64), spread.sum(dtype=np.uint64)]).tobytes())
-                signs.append(_signature(shingles).astype(">u4").tobytes())
+                signature = _signature(shingles)
+                signs.append(signature.astype(">u4").tobytes())
+                sketches.append(signature.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signs, pa.binary())],
-                names=["doc_id", "n_shingles", "digest", "signature"])
+                [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (digests, signs, sketches))],
+                names=["doc_id", "n_shingles", "digest", "signature", "sketch"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, signature binary")
+        run, "doc_id long, n_shingles long, digest binary, signature binary, sketch binary")
 
 
 def _region(tree: int) -> Column:
@@ -189,9 +195,9 @@ def _joined(roots: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -
     return links
 
 
-def _alike_signatures(signs: pa.Array, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
-    signs = np.frombuffer(b"".join(signs.to_pylist()), np.uint32).reshape(-1, TREES * DEPTH)
-    return lambda row, others: (signs[others] == signs[row]).mean(1) >= least
+def _alike_sketches(sketches: pa.Array, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    sketches = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
+    return lambda row, others: (sketches[others] == sketches[row]).mean(1) >= least
 
 
 def _alike_texts(texts: pa.Array, threshold: float, words: int) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -243,19 +249,16 @@ def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Pairs whose signatures agree often enough; ``least`` lies five standard errors below the threshold."""
-    one = classes.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa"))
-    two = classes.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb"))
-
+def _likely(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """Pairs whose sketches (doc_id, sketch) agree often enough; ``least`` lies five standard errors below the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, TREES * DEPTH)
+            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
                            for i in (2, 3))
             alike = (left == right).mean(1) >= least
             yield batch.select(["a", "b"]).filter(pa.array(alike))
 
-    return (pairs.join(one, "a").join(two, "b").select("a", "b", "sa", "sb")
+    return (pairs.join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
             .mapInArrow(run, "a long, b long"))
 
 
@@ -297,26 +300,26 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, words: int =
     documents = documents.select("doc_id", "text")
     signed = signatures(documents, words).checkpoint()
     filled = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = (filled.groupBy("digest", "n_shingles").agg(F.min(F.struct("doc_id", "signature")).alias("least"))
+    classes = (filled.groupBy("digest", "n_shingles").agg(F.min(F.struct("doc_id", "signature", "sketch")).alias("least"))
                .select("digest", "n_shingles", "least.*"))
     copies = (filled.select("digest", "n_shingles", F.col("doc_id").alias("copy"))
               .join(classes.select("digest", "n_shingles", "doc_id"), ["digest", "n_shingles"]).where("copy > doc_id"))
-    classes = classes.select("doc_id", "signature").checkpoint()
+    classes = classes.select("doc_id", "signature", "sketch").checkpoint()
+    sketches = classes.select("doc_id", "sketch")
     least = threshold - 5 * (threshold * (1 - threshold) / (TREES * DEPTH)) ** 0.5
 
-    near = confirmed(_likely(_centre_pairs(regions(classes)), classes, least).checkpoint(), documents, threshold, words)
+    near = confirmed(_likely(_centre_pairs(regions(classes)), sketches, least).checkpoint(), documents, threshold, words)
     roots = connected(near)
     rooted = (classes.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-              .withColumn("root", F.coalesce("root", "doc_id")).select("doc_id", "signature", "root").checkpoint())
-    crowded = _crowded(rooted).checkpoint()
+              .withColumn("root", F.coalesce("root", "doc_id")).select("doc_id", "signature", "root"))
+    crowded, rooted = _crowded(rooted).checkpoint(), rooted.select("doc_id", "root").checkpoint()
     for _ in range(NEIGHBOUR_ROUNDS):
-        linked = confirmed(_likely(_neighbour_pairs(crowded), classes, least).checkpoint(), documents, threshold, words).checkpoint()
+        linked = confirmed(_likely(_neighbour_pairs(crowded), sketches, least).checkpoint(), documents, threshold, words).checkpoint()
         if linked.isEmpty():
             break
-        groups = rooted.select("doc_id", "root")
-        joined = connected(linked.join(groups.toDF("a", "ra"), "a").join(groups.toDF("b", "rb"), "b").select("ra", "rb"))
+        joined = connected(linked.join(rooted.toDF("a", "ra"), "a").join(rooted.toDF("b", "rb"), "b").select("ra", "rb"))
         rooted, crowded = _merged(rooted, joined).checkpoint(), _merged(crowded, joined).checkpoint()
-    likely = _links(_meetings(crowded.select("region", "doc_id", "root"), "region", SIGNATURE_BLOCK), classes, _alike_signatures, least)
+    likely = _links(_meetings(crowded.select("region", "doc_id", "root"), "region", SKETCH_BLOCK), sketches, _alike_sketches, least)
     families = connected(likely).toDF("root", "family")
     families = families.union(families.select("family", "family").distinct())
     more = _links(_meetings(rooted.join(families, "root").select("family", "doc_id", "root"), "family", TEXT_BLOCK),

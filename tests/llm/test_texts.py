@@ -103,8 +103,8 @@ def test_hundreds_of_edited_copies_match_all_pairs(spark, monkeypatch):
             low, high = sorted((root[a], root[b]))
             root = [low if r == high else r for r in root]
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    for blocks in ((near_duplicates.SIGNATURE_BLOCK, near_duplicates.TEXT_BLOCK), (16, 16)):
-        for name, block in zip(("SIGNATURE_BLOCK", "TEXT_BLOCK"), blocks):
+    for blocks in ((near_duplicates.SKETCH_BLOCK, near_duplicates.TEXT_BLOCK), (16, 16)):
+        for name, block in zip(("SKETCH_BLOCK", "TEXT_BLOCK"), blocks):
             monkeypatch.setattr(near_duplicates, name, block)
         found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(rows).collect()}
         assert found == dict(enumerate(root))
