@@ -29,7 +29,6 @@ LOOKALIKES = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "х": "x",
 HARMLESS = ("trash can", "trash bin", "trash bag", "class clown", "clown fish", "clownfish", "sore loser", "pond scum")
 ENTRY_LETTERS = range(3, 13)
 SAMPLE_DOCUMENTS = 20_000
-LIST_SIZE = 5_000
 
 
 def fold(text: Column) -> Column:
@@ -37,13 +36,14 @@ def fold(text: Column) -> Column:
     return F.translate(F.lower(F.coalesce(text, F.lit(""))), "".join(LOOKALIKES), "".join(LOOKALIKES.values()))
 
 
-def learn_entries(labelled: DataFrame, least_share: float = 0.02, least_weight: float = 4.0) -> dict[str, float]:
+def learn_entries(labelled: DataFrame, least_weight: float = 4.0, chance: float = 1e-6) -> dict[str, float]:
     """Word beginnings that mark toxic documents, with their weights.
 
     ``labelled`` has text and toxic (0 or 1).  A weight is the log of how much more often toxic
-    documents hold the entry than clean ones.  Entries in less than ``least_share`` of the toxic
-    documents, or in fewer than three, are chance; one is left out if a shorter one says as much.
-    At most ``LIST_SIZE`` entries, the heaviest, come to the driver.
+    documents hold the entry than clean ones.  An entry is left out if documents that hold it would be
+    toxic so often by chance with a probability above ``chance`` (Chernoff's bound), so more labels
+    teach rarer words, and one is left out if a shorter one says as much.  Rows that repeat a text all
+    count.  ``labelled`` is a bounded sample, which bounds the entries too.
     """
     words = F.array_distinct(F.regexp_extract_all(fold(F.col("text")), F.lit(r"\p{L}{3,}"), F.lit(0)))
     by_label = [F.count_if(F.col("toxic") == label) for label in (1, 0)]
@@ -54,8 +54,10 @@ def learn_entries(labelled: DataFrame, least_share: float = 0.02, least_weight:
               .agg(by_label[0].alias("t"), by_label[1].alias("c"))
               .select(F.explode(starts).alias("entry"), "t", "c").groupBy("entry").agg(F.sum("t").alias("t"), F.sum("c").alias("c")))
     weight = F.log((F.col("t") + 0.5) / (totals[0] + 1)) - F.log((F.col("c") + 0.5) / (totals[1] + 1))
-    found = (counts.where(F.col("t") >= max(3.0, least_share * totals[0])).withColumn("weight", weight).where(F.col("weight") >= least_weight)
-             .orderBy(F.desc("weight"), "entry").limit(LIST_SIZE).collect())
+    share = (totals[0] + 1) / (totals[0] + totals[1] + 2)
+    surprise = sum(F.col(n) * F.log(F.greatest(F.col(n), F.lit(1)) / (F.col("t") + F.col("c")) / usual) for n, usual in (("t", share), ("c", 1 - share)))
+    found = (counts.withColumn("weight", weight).where((F.col("weight") >= least_weight) & (surprise >= -math.log(chance)))
+             .select("entry", "weight").collect())
     entries: dict[str, float] = {}
     for row in sorted(found, key=lambda r: (len(r["entry"]), r["entry"])):
         shorter = max((entries.get(row["entry"][:n], 0.0) for n in range(3, len(row["entry"]))), default=0.0)
