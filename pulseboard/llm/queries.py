@@ -101,11 +101,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str, held_out: bool = False) -> tuple:
     """A toxicity model from the folder's labels, with or without the fold that is held out.
 
-    The labels are drawn first, so that only a bounded number meets the documents.
+    The labels are drawn first, so that only a bounded number meets the documents.  Copies of a text
+    count once: a text that a crawl repeats would otherwise teach all of its words.
     """
     labels = _table(spark, folder, "labels")
     drawn = toxicity.draw_labels(labels.where(_fold(5) != 0) if held_out else labels)
-    return toxicity.learn(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
+    labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return toxicity.learn(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,16 +46,15 @@ def learn_entries(labelled: DataFrame, least_weight: float = 4.0, chance: float
     count.  ``labelled`` is a bounded sample, which bounds the entries too.
     """
     words = F.array_distinct(F.regexp_extract_all(fold(F.col("text")), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    starts = F.array_distinct(F.flatten(F.transform(words, lambda word: F.transform(
+        F.sequence(F.lit(ENTRY_LETTERS[0]), F.least(F.length(word), F.lit(ENTRY_LETTERS[-1]))), lambda n: F.substring(word, 1, n)))))
     by_label = [F.count_if(F.col("toxic") == label) for label in (1, 0)]
     totals = labelled.agg(*by_label).first()
-    starts = F.transform(F.sequence(F.lit(ENTRY_LETTERS[0]), F.least(F.length("word"), F.lit(ENTRY_LETTERS[-1]))),
-                         lambda n: F.substring("word", 1, n))
-    counts = (labelled.select("toxic", F.explode(words).alias("word")).groupBy("word")
-              .agg(by_label[0].alias("t"), by_label[1].alias("c"))
-              .select(F.explode(starts).alias("entry"), "t", "c").groupBy("entry").agg(F.sum("t").alias("t"), F.sum("c").alias("c")))
+    counts = labelled.select("toxic", F.explode(starts).alias("entry")).groupBy("entry").agg(by_label[0].alias("t"), by_label[1].alias("c"))
     weight = F.log((F.col("t") + 0.5) / (totals[0] + 1)) - F.log((F.col("c") + 0.5) / (totals[1] + 1))
     share = (totals[0] + 1) / (totals[0] + totals[1] + 2)
-    surprise = sum(F.col(n) * F.log(F.greatest(F.col(n), F.lit(1)) / (F.col("t") + F.col("c")) / usual) for n, usual in (("t", share), ("c", 1 - share)))
+    surprise = sum(F.col(n) * F.log(F.greatest(F.col(n), F.lit(1)) / (F.col("t") + F.col("c")) / usual)
+                   for n, usual in (("t", share), ("c", 1 - share)))
     found = (counts.withColumn("weight", weight).where((F.col("weight") >= least_weight) & (surprise >= -math.log(chance)))
              .select("entry", "weight").collect())
     entries: dict[str, float] = {}

@@ -251,8 +251,9 @@ def test_longest_fitting_rule_decides(spark):
 def test_rare_insults_are_learned_and_rare_harmless_words_are_not(spark):
     # Made-up texts: one insult in 39 of 2,000 toxic ones, and a harmless word in as few toxic as clean ones.
     toxic = [(f"{'you snagglewort' if i < 39 else 'you loser'} number {i}{' marigold' if i % 500 == 0 else ''}", 1) for i in range(2000)]
-    clean = [(f"a quiet walk, number {i}{' marigold' if i % 500 == 1 else ''}", 0) for i in range(2000)]
+    clean = [(f"you take a quiet walk, number {i}{' marigold' if i % 500 == 1 else ''}", 0) for i in range(2000)]
     model = toxicity.learn(spark.createDataFrame(toxic + clean, "text string, toxic int"))
+    assert "mar" not in "".join(model[0])
     asked = ["what a snagglewort", "a marigold in bloom", "a quiet walk"]
     scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model)
     assert [r["toxicity"] > 0.5 for r in scored.orderBy("doc_id").collect()] == [True, False, False]
