@@ -9,7 +9,8 @@ other share almost all of their text, so they travel together:
   with the smallest hash.  Neighbouring suffixes mostly have the same one and form a run.
 * second digit: the whole text of a run.  Runs that are equal throughout are decided here.
 * last digit: runs that share the first digit but not the second are taken apart into
-  single suffixes, which are compared over the full threshold length.
+  single suffixes, which are compared over the full threshold length.  Where very many runs
+  share a first digit, a longer one of the same kind first deals them out more finely.
 
 A pass is a shuffle of packed arrays by hash range.  What a task has already seen is summed
 up before it is sent, so a passage in a third of all documents is one row per task.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseboard.llm.texts import blocks, mix, slices
-from pulseboard.session import checkpoint_root
+from pulseboard.session import checkpoint_root, shuffles_freed
 
 SEED_BYTES = 20
 BUCKET_BYTES = 16 << 20
@@ -65,11 +66,10 @@ def string_hashes(data: np.ndarray, *sizes: int) -> list[np.ndarray]:
     return found
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _runs(data: np.ndarray, offsets: np.ndarray, length: int, seed_size: int) -> tuple[np.ndarray, ...]:
     """Runs of suffixes with the same first digit: digit, hash of the run's text, text number, start, count."""
     if len(data) < length:
         return tuple(np.zeros(0, np.uint64 if i < 2 else np.int64) for i in range(5))
-    seed_size = min(SEED_BYTES, length)
     seeds, wholes = string_hashes(data, seed_size, length)
     width, low, reach = length - seed_size + 1, seeds, 1
     while 2 * reach <= width:
@@ -119,7 +119,7 @@ def _first_digit(buckets: int, length: int):
             ids, tags = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             found = []
             for row, data, offsets in blocks(batch.column(1)):
-                seed, content, text, start, count = _runs(data, offsets, length)
+                seed, content, text, start, count = _runs(data, offsets, length, min(SEED_BYTES, length))
                 found.append((seed, content.view(np.int64), ids[row + text], _place(start, count, tags[row + text])))
             if not found:
                 continue
@@ -176,47 +176,74 @@ def _second_digit(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(np.concatenate(x)) for x in zip(*parts)], names=["key", "doc", "place", "open"])
 
 
+def _stretches(doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Single suffixes in the order of their runs, neighbours of one document put together again."""
+    start, _, tag = _parts(place)
+    new = np.append(True, (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1]) | (start[1:] != start[:-1] + 1))[:len(doc)]
+    first = np.flatnonzero(new)
+    count = np.diff(np.append(first, len(doc)))
+    pieces = -(-count // MOST_IN_RUN)  # runs that touch can be longer together than a place can say
+    nth = MOST_IN_RUN * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    first, count = np.repeat(first, pieces), np.repeat(count, pieces)
+    return doc[first], _place(start[first] + nth, np.minimum(count - nth, MOST_IN_RUN), tag[first])
+
+
 def _last_digit(length: int):
     """One part of the open runs: compare single suffixes over the full length; return those to be cut."""
     def run(table: pa.Table) -> pa.Table:
-        text = table.column("content").combine_chunks()
-        sizes = pc.binary_length(text).to_numpy()
-        data = np.frombuffer(b"".join(text.to_pylist()), np.uint8)
-        whole, = string_hashes(data, length)
+        decided = table.column("content").is_null().to_numpy()
+        table, done = table.filter(pa.array(~decided)), table.filter(pa.array(decided))
+        text = table.column("content").to_pylist()
+        sizes = np.fromiter(map(len, text), np.int64, len(text))
+        whole, = string_hashes(np.frombuffer(b"".join(text), np.uint8), length)
         counts = sizes - length + 1
         row = np.repeat(np.arange(len(sizes)), counts)
         nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         whole = whole[(np.cumsum(sizes) - sizes)[row] + nth]
         doc = table.column("doc").to_numpy()[row]
         order = np.lexsort((doc, whole))
-        starts = np.flatnonzero(np.append(True, whole[order][1:] != whole[order][:-1]))
+        starts = np.flatnonzero(np.append(True, whole[order][1:] != whole[order][:-1])[:len(order)])
         lowest = np.repeat(doc[order][starts], np.diff(np.append(starts, len(order))))
         cut = np.sort(order[doc[order] > lowest])
-        place = table.column("place").to_numpy()[row[cut]]
-        start, _, tag = _parts(place)
-        return pa.table([pa.array(doc[cut]), pa.array(_place(start + nth[cut], np.int64(1), tag))],
+        start, _, tag = _parts(table.column("place").to_numpy()[row[cut]])
+        found = _stretches(doc[cut], _place(start + nth[cut], np.int64(1), tag))
+        return pa.table([pa.array(np.append(x, done.column(c).to_numpy())) for x, c in zip(found, ("doc", "place"))],
                         names=["doc", "place"])
     return run
 
 
 def _contents(length: int, parts: int):
-    """The text of each open run.  A crowded digit is dealt out suffix by suffix, by the suffix's own hash."""
+    """The text of each open run.  Runs of a crowded digit are first split by a longer digit.
+
+    Of split runs that are equal throughout, a task sends the text of the earliest document only;
+    the others are decided and go without.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            out = []
-            for doc, text, opened in zip(*(batch.column(c).to_pylist() for c in ("doc", "text", "opened"))):
-                data = (text or "").encode()
-                for run in opened:
-                    start, count, tag = _parts(run["place"])
-                    if not run["crowded"]:
-                        out.append((run["key"] % parts, doc, run["place"], data[start:start + count + length - 1]))
-                        continue
-                    whole, = string_hashes(np.frombuffer(data[start:start + count + length - 1], np.uint8), length)
-                    out += [(int(h) % parts, doc, int(_place(start + i, 1, tag)), data[start + i:start + i + length])
-                            for i, h in enumerate(whole)]
-            columns = zip(*out) if out else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, (
-                pa.int32(), pa.int64(), pa.int64(), pa.binary()))], names=["part", "doc", "place", "content"])
+            opened = batch.column("opened")
+            row = np.repeat(np.arange(len(batch)), pc.list_value_length(opened).to_numpy())
+            key, place, crowded = (opened.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("key", "place", "crowded"))
+            doc, data = batch.column("doc").to_numpy()[row], [(t or "").encode() for t in batch.column("text").to_pylist()]
+            start, count, tag = _parts(place)
+            texts = [data[r][a:b] for r, a, b in zip(row.tolist(), start.tolist(), (start + count + length - 1).tolist())]
+            kept, split = np.flatnonzero(~crowded), np.flatnonzero(crowded)
+            found = [(key[kept], doc[kept], place[kept], [texts[i] for i in kept])]
+            if len(split):
+                offsets = np.append(0, np.cumsum([len(texts[i]) for i in split]))
+                digit, content, of, first, size = _runs(np.frombuffer(b"".join(texts[i] for i in split), np.uint8), offsets, length,
+                                                        (min(SEED_BYTES, length) + length) // 2)
+                of = split[of]
+                order = np.lexsort((doc[of], content))
+                new = np.append(True, content[order][1:] != content[order][:-1])[:len(order)]
+                later = np.zeros(len(order), bool)
+                later[order] = doc[of][order] > doc[of][order][np.flatnonzero(new)][np.cumsum(new) - 1]
+                found.append((digit.view(np.int64), doc[of], _place(start[of] + first, size, tag[of]),
+                              [None if known else texts[i][a:b] for known, i, a, b in
+                               zip(later.tolist(), of.tolist(), first.tolist(), (first + size + length - 1).tolist())]))
+            for key, doc, place, content in found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((key % parts).astype(np.int32)), pa.array(doc), pa.array(place), pa.array(content, pa.binary())],
+                    names=["part", "doc", "place", "content"])
     return run
 
 
@@ -269,8 +296,9 @@ def _cut(documents: DataFrame, length: int, letters: bool) -> DataFrame:
                             F.coalesce(F.pmod(F.xxhash64("text"), F.lit(1024)), F.lit(0)).alias("tag"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(8, math.ceil(size / BUCKET_BYTES))
-    packed = rows.select("doc", "text", "tag").mapInArrow(_first_digit(buckets, length), _PACKED)
-    decided = packed.groupBy("bucket").applyInArrow(_second_digit, "key long, doc long, place long, open boolean").checkpoint()
+    with shuffles_freed(documents.sparkSession):  # the largest shuffle would else lie beside the next ones
+        packed = rows.select("doc", "text", "tag").mapInArrow(_first_digit(buckets, length), _PACKED)
+        decided = packed.groupBy("bucket").applyInArrow(_second_digit, "key long, doc long, place long, open boolean").checkpoint()
 
     opened = decided.where("open")
     crowded = opened.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.lit(True).alias("crowded"))

@@ -6,7 +6,12 @@ import math
 import os
 import random
 import re
+import tempfile
+import time
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulseboard.llm import bpe, language, mixing, near_duplicates, ngram_model, repeated_passages, toxicity, url_rules
@@ -40,8 +45,9 @@ def empty(documents):
     return documents.limit(0)
 
 
-def test_repeats_are_cut_as_by_a_plain_scan(documents, empty):
-    texts = [(i, (t or "").encode()) for i, t in DOCUMENTS]
+def _scanned(rows):
+    """Documents without the bytes of 50-byte strings that also begin in a document with a smaller id."""
+    texts = [(i, (t or "").encode()) for i, t in rows]
     first = {}
     for i, data in texts:
         for p in range(len(data) - 49):
@@ -53,13 +59,57 @@ def test_repeats_are_cut_as_by_a_plain_scan(documents, empty):
             if first[data[p:p + 50]] < i:
                 cut.update(range(p, p + 50))
         expected.append((i, bytes(b for p, b in enumerate(data) if p not in cut)))
+    return sorted(expected)
+
+
+def test_repeats_are_cut_as_by_a_plain_scan(documents, empty):
     result = repeated_passages.cut_repeats(documents)
-    assert sorted((r["doc_id"], bytes(r["kept_bytes"])) for r in result.collect()) == sorted(expected)
+    assert sorted((r["doc_id"], bytes(r["kept_bytes"])) for r in result.collect()) == _scanned(DOCUMENTS)
     assert result.columns[:len(documents.columns)] == documents.columns
     assert repeated_passages.cut_repeats(empty).count() == 0
     assert repeated_passages.without_repeats(documents).columns == documents.columns
 
 
+def test_passages_around_a_phrase_of_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWDED", 5)
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abcde", k=12))
+    before, after = [word() for _ in range(6)], [word() for _ in range(6)]  # so that some neighbours repeat too
+    rows = [(i, f"{word()} {draw.choice(before)} a phrase that all of them have {draw.choice(after)} {word()}") for i in range(200)]
+    found = repeated_passages.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], bytes(r["kept_bytes"])) for r in found) == _scanned(rows)
+
+
+def test_runs_of_a_crowded_digit_travel_in_few_pieces():
+    draw, start = random.Random(5), repeated_passages._place(np.int64(0), np.int64(31), np.int64(0))
+    texts = ["".join(draw.choices("abcdefgh", k=80)) for _ in range(100)]
+    opened = [[{"key": 1, "place": int(start), "crowded": True}]] * len(texts)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts), pa.array(opened)], names=["doc", "text", "opened"])
+    sent = pa.Table.from_batches(repeated_passages._contents(50, 8)([batch])).to_pylist()
+    assert len(sent) < 8 * len(texts)
+    pieces = collections.defaultdict(list)
+    for row in sent:
+        first, count, _ = repeated_passages._parts(row["place"])
+        assert row["content"] == texts[row["doc"]][first:first + count + 49].encode()
+        pieces[row["doc"]] += range(first, first + count)
+    assert all(sorted(pieces[doc]) == list(range(31)) for doc in range(len(texts)))
+
+
+def test_the_largest_shuffle_is_freed_before_the_result_is_read(spark):
+    root = spark.conf.get("spark.local.dir", tempfile.gettempdir())
+    size = lambda: sum(f.stat().st_size for f in Path(root).glob("blockmgr-*/*/shuffle_*.data"))
+    draw = random.Random(6)
+    rows = [(i, "".join(draw.choices("abcdefgh ", k=2000))) for i in range(500)]
+    before = size()
+    cut = repeated_passages.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    for _ in range(50):  # Spark deletes the files in the background
+        if size() - before < 10_000:
+            break
+        time.sleep(0.2)
+    assert size() - before < 10_000
+    assert cut.count() == len(rows)
+
+
 def test_a_cut_inside_a_letter_takes_only_that_letter(spark):
     # Made-up texts: the passage is followed by letters that share their first byte, and in 3 also preceded by such.
     rows = [(1, f"é{PASSAGE}é one"), (2, f"two {PASSAGE}è zwei"), (3, f"three щ{PASSAGE}ж три"), (4, f"four ш{PASSAGE}з"), (5, None)]
