@@ -5,6 +5,7 @@ parts of equal size with few links between them.  A small classifier learns each
 the vector itself.  It then places every row of the table, and sends a query to its most probable
 parts until their probabilities add up to a share that reached the wanted recall on the sample.
 Queries that lie between parts so visit many and clear ones a few; all rows there are compared.
+Parts lie together on shelves, and each shelf returns only a query's best rows over all of its parts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ SAMPLE_ROWS = 6_000
 LINKS = 10
 MOST_PARTS = 64
 PART_ROWS = 500
-GROUP_ROWS = 16_384
+SHELF_BYTES = 32 << 20
+LEAST_SHELVES = 8  # so that searches of small tables also run side by side
 QUERY_ROWS = 2_048
 HIDDEN = 64
 
@@ -122,38 +125,58 @@ def fit_partitions(sample: np.ndarray, rows: int, recall: float = 0.97) -> tuple
 
 
 def _place(model: tuple[np.ndarray, ...], share: float | None):
-    """Add the parts of each vector: the most probable one, or all that a query with ``share`` visits."""
+    """Add to each vector the most probable part or, for a query with ``share``, the list of all that it visits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             chances = _probabilities(model, batch.column(1).flatten().to_numpy().reshape(len(batch), -1))
             if share is None:
-                row, part = np.arange(len(batch)), chances.argmax(1)
+                name, part = "part", pa.array(chances.argmax(1), pa.int32())
             else:
-                row, part = np.nonzero(_visits(chances, share))
-            placed = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*placed.columns, pa.array(part, pa.int32())], names=["vec_id", "embedding", "part"])
+                visited = _visits(chances, share)
+                ends = np.append(0, np.cumsum(visited.sum(1)))
+                name, part = "parts", pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.nonzero(visited)[1], pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, part], names=["vec_id", "embedding", name])
     return run
 
 
+def _shelves(sizes: dict[int, int], room: int) -> list[list[int]]:
+    """The shelves of each part: one for a part that fits in ``room`` rows, several for a larger one."""
+    shelves, before = [], 0
+    for part in range(MOST_PARTS):
+        size = sizes.get(part, 0)
+        middle = (before + size // 2) // room
+        shelves.append([] if not size else [middle] if size <= room else list(range(before // room, (before + size - 1) // room + 1)))
+        before += size
+    return shelves
+
+
 def _rerank(k: int):
+    """One shelf: each query's k best rows over the parts that it visits."""
     def run(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        ids = asked.column("vec_id").to_numpy()
         if len(asked) and len(rows):
             queries, vectors = (t.column("embedding").combine_chunks().flatten().to_numpy().reshape(len(t), -1) for t in (asked, rows))
-            ids, others = asked.column("vec_id").to_numpy(), rows.column("vec_id").to_numpy()
-            for start in range(0, len(ids), 256):
-                mine = ids[start:start + 256]
-                scores = queries[start:start + 256] @ vectors.T
-                scores[mine[:, None] == others[None, :]] = -np.inf
-                top = min(k, len(others))
-                least = np.partition(scores, len(others) - top, axis=1)[:, len(others) - top]
-                q, c = np.nonzero((scores >= least[:, None] - 1e-9) & (scores > -np.inf))
-                exact = np.einsum("ij,ij->i", queries[start + q], vectors[c])
-                kept = best_of_each(mine[q], others[c], exact, k)
-                found = [np.concatenate([x, y[kept]]) for x, y in zip(found, (mine[q], others[c], exact))]
-        return pa.table([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
+            part, parts = rows.column("part").to_numpy(), asked.column("parts").combine_chunks()
+            visitor, visited = np.repeat(np.arange(len(ids)), pc.list_value_length(parts).to_numpy()), parts.flatten().to_numpy()
+            for here in np.unique(part):
+                near, others = vectors[part == here], rows.column("vec_id").to_numpy()[part == here]
+                visitors = visitor[visited == here]
+                for start in range(0, len(visitors), 256):
+                    mine = visitors[start:start + 256]
+                    scores = queries[mine] @ near.T
+                    scores[ids[mine][:, None] == others[None, :]] = -np.inf
+                    top = min(k, len(others))
+                    least = np.partition(scores, len(others) - top, axis=1)[:, len(others) - top]
+                    q, c = np.nonzero((scores >= least[:, None] - 1e-9) & (scores > -np.inf))
+                    exact = np.einsum("ij,ij->i", queries[mine[q]], near[c])
+                    kept = best_of_each(mine[q], others[c], exact, k)
+                    found.append((mine[q][kept], others[c][kept], exact[kept]))
+        query, other, score = (np.concatenate(x) for x in zip(*found))
+        kept = best_of_each(query, other, score, k)
+        return pa.table([pa.array(x[kept]) for x in (ids[query], other, score)], names=["query_id", "vec_id", "score"])
     return run
 
 
@@ -179,18 +202,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     sample = drawn.column("embedding").combine_chunks().flatten().to_numpy().reshape(len(drawn), -1)
     model, share = fit_partitions(sample, rows, recall)
 
-    placed = "vec_id long, embedding array<double>, part int"
     groups = max(1, -(-queries.count() // QUERY_ROWS))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    homes = vectors.mapInArrow(_place(model, None), placed)
-    # Only parts that hold more than a group's rows are sliced, so other parts answer a query once.
+    homes = vectors.mapInArrow(_place(model, None), "vec_id long, embedding array<double>, part int")
     sizes = dict(homes.groupBy("part").count().collect())
-    slices = F.array(*[F.lit(max(1, -(-sizes.get(part, 0) // GROUP_ROWS))) for part in range(MOST_PARTS)])[F.col("part")]
-    homes = homes.withColumn("slice", F.pmod(F.xxhash64("vec_id"), slices).cast("int")).withColumn("group", every(groups))
-    visits = (queries.mapInArrow(_place(model, share), placed)
+    room = max(1, min(SHELF_BYTES // (8 * sample.shape[1]), -(-rows // LEAST_SHELVES)))
+    shelves = F.array(*[F.array(*map(F.lit, each)).cast("array<int>") for each in _shelves(sizes, room)])
+    mine = shelves[F.col("part")]
+    homes = (homes.withColumn("shelf", mine[F.pmod(F.xxhash64("vec_id"), F.size(mine)).cast("int")])
+             .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
+    visits = (queries.mapInArrow(_place(model, share), "vec_id long, embedding array<double>, parts array<int>")
               .withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
-              .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))))
-    keys = ["part", "slice", "group"]
+              .withColumn("shelf", F.explode(F.array_distinct(F.flatten(F.transform("parts", lambda part: shelves[part]))))))
+    keys = ["shelf", "group"]
     found = visits.groupBy(*keys).cogroup(homes.groupBy(*keys)).applyInArrow(_rerank(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,6 +1,7 @@
 """Vector searches against a full comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +42,19 @@ def test_learned_partitions_reach_the_recall(vectors):
     assert sum(pair in got for pair in wanted) >= 0.9 * len(wanted)
     assert all(r["score"] == pytest.approx(rows[r["query_id"]] @ rows[r["vec_id"]]) for r in found)
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_a_shelf_returns_a_query_once_for_all_parts_it_visits():
+    rows = np.random.default_rng(8).normal(size=(90, 4))
+    table = pa.table({"vec_id": range(90), "embedding": rows.tolist(), "part": pa.array([i % 3 for i in range(90)], pa.int32())})
+    asked = pa.table({"vec_id": [0, 1], "embedding": rows[:2].tolist(), "parts": pa.array([[0, 2], [1]], pa.list_(pa.int32()))})
+    found = neighbours._rerank(5)(asked, table).to_pylist()
+    for query, parts in ((0, (0, 2)), (1, (1,))):
+        best = [i for i, _ in _expected(rows, query, 90) if i % 3 in parts][:5]
+        assert [r["vec_id"] for r in found if r["query_id"] == query] == best
+
+
+def test_parts_share_shelves_and_large_ones_get_several():
+    shelves = neighbours._shelves({0: 10, 1: 10, 2: 10, 4: 250}, room=40)
+    assert shelves[:5] == [[0], [0], [0], [], [0, 1, 2, 3, 4, 5, 6]]
+    assert not any(shelves[5:])
