@@ -325,7 +325,8 @@ def without_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
 
     Null texts stay null; all other columns stay as they are.
     """
-    cut = _cut(documents.select(F.struct("*").alias("given"), "doc_id", "text"), length, letters=True)
+    given = F.struct(*[c for c in documents.columns if c != "text"]).alias("given")  # texts travel once
+    cut = _cut(documents.select(given, "doc_id", "text"), length, letters=True)
     text = F.when(F.size("cut_spans") > 0, F.col("kept_bytes").cast("string")).otherwise(F.col("text"))
     return cut.withColumn("text", text).select(*[F.col("text") if c == "text" else F.col("given")[c].alias(c)
                                                  for c in documents.columns])

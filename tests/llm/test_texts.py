@@ -110,6 +110,13 @@ def test_the_largest_shuffle_is_freed_before_the_result_is_read(spark):
     assert cut.count() == len(rows)
 
 
+def test_texts_travel_once_beside_the_other_columns(documents, monkeypatch):
+    seen, cut = [], repeated_passages._cut
+    monkeypatch.setattr(repeated_passages, "_cut", lambda rows, *a, **k: seen.append(rows.schema) or cut(rows, *a, **k))
+    assert repeated_passages.without_repeats(documents).schema == documents.schema
+    assert seen[0].simpleString().count("text:string") == 1
+
+
 def test_a_cut_inside_a_letter_takes_only_that_letter(spark):
     # Made-up texts: the passage is followed by letters that share their first byte, and in 3 also preceded by such.
     rows = [(1, f"é{PASSAGE}é one"), (2, f"two {PASSAGE}è zwei"), (3, f"three щ{PASSAGE}ж три"), (4, f"four ш{PASSAGE}з"), (5, None)]
