@@ -33,6 +33,7 @@ from pulseboard.session import checkpoint_root, shuffles_freed
 
 SEED_BYTES = 20
 BUCKET_BYTES = 16 << 20
+HASHED_BYTES = 1 << 17  # hashing takes about a hundred times the room of the text, so few texts at a time
 CROWDED = 1000
 TASK_ROWS = 2000
 SUFFIX_PARTS = 8  # single suffixes take more room than runs, so their groups are smaller
@@ -53,17 +54,15 @@ def _chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def string_hashes(data: np.ndarray, *sizes: int) -> list[np.ndarray]:
     """For each size, the hash of the string of that many bytes at every position, built by doubling."""
-    by_size, size = {1: _BYTE[data]}, 1
-    while 2 * size <= max(sizes):
-        last = by_size[size]
-        by_size[2 * size] = _chain(last[:-size], last[size:])
-        size *= 2
-    found = []
-    for wanted in sizes:
-        part = by_size[size := 1 << (wanted.bit_length() - 1)]
-        count = max(0, len(data) - wanted + 1)
-        found.append(part[:count] if size == wanted else _chain(part[:count], part[wanted - size:][:count]))
-    return found
+    found, part, size = {}, _BYTE[data], 1
+    while True:
+        for wanted in sizes:
+            if size <= wanted < 2 * size:
+                count = max(0, len(data) - wanted + 1)
+                found[wanted] = part[:count] if size == wanted else _chain(part[:count], part[wanted - size:][:count])
+        if 2 * size > max(sizes):
+            return [found[wanted] for wanted in sizes]
+        part, size = _chain(part[:-size], part[size:]), 2 * size
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int, seed_size: int) -> tuple[np.ndarray, ...]:
@@ -112,37 +111,42 @@ def _packed(bucket, kind, seeds, runs, docs, places) -> Iterator[tuple]:
             (places[rows] >> 15).astype(np.int32), (places[rows] & 0x7FFF).astype(np.int16)
 
 
+def _sent_runs(batch: pa.RecordBatch, buckets: int, length: int) -> Iterator[tuple]:
+    """The packed runs of some texts: copies are decided, and at most two runs of a digit are left to be compared."""
+    ids, tags = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+    found = []
+    for row, data, offsets in blocks(batch.column(1), HASHED_BYTES):
+        seed, content, text, start, count = _runs(data, offsets, length, min(SEED_BYTES, length))
+        found.append((seed, content.view(np.int64), ids[row + text], _place(start, count, tags[row + text])))
+    if not found:
+        return
+    seed, content, doc, place = (np.concatenate(x) for x in zip(*found))
+    del found
+    order = np.lexsort((doc, content, seed))
+    seed, content, doc, place = seed[order], content[order], doc[order], place[order]
+    new_seed = np.append(True, seed[1:] != seed[:-1])[:len(seed)]
+    new_run = new_seed | np.append(True, content[1:] != content[:-1])[:len(seed)]
+    lowest = doc[np.flatnonzero(new_run)][np.cumsum(new_run) - 1] if len(doc) else doc
+    group = np.cumsum(new_seed) - 1
+    nth = np.cumsum(new_run) - 1
+    nth = nth - nth[np.flatnonzero(new_seed)][group] if len(doc) else nth
+    copy = doc > lowest
+    sent = ~copy & (nth < 2)
+    del order, new_seed, new_run, lowest, group, nth
+    bucket = (seed >> np.uint64(32)).astype(np.int64) % buckets
+    short = seed.astype(np.uint32).view(np.int32)
+    for kind, chosen in ((RESOLVE, sent), (OPEN, ~copy & ~sent), (CUT, copy)):
+        # Only runs to be compared must meet their like; the others are dealt out by document.
+        to = bucket[chosen] if kind == RESOLVE else doc[chosen] % buckets
+        extra = content[chosen] if kind != OPEN else bucket[chosen]
+        yield from _packed(to, kind, short[chosen], extra, doc[chosen], place[chosen])
+
+
 def _first_digit(buckets: int, length: int):
-    """Split texts into runs; per batch, decide copies and leave at most two runs of a digit to be compared."""
+    """Split texts into runs and pack them by bucket, some texts at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, TASK_ROWS)):
-            ids, tags = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            found = []
-            for row, data, offsets in blocks(batch.column(1)):
-                seed, content, text, start, count = _runs(data, offsets, length, min(SEED_BYTES, length))
-                found.append((seed, content.view(np.int64), ids[row + text], _place(start, count, tags[row + text])))
-            if not found:
-                continue
-            seed, content, doc, place = (np.concatenate(x) for x in zip(*found))
-            order = np.lexsort((doc, content, seed))
-            seed, content, doc, place = seed[order], content[order], doc[order], place[order]
-            new_seed = np.append(True, seed[1:] != seed[:-1])[:len(seed)]
-            new_run = new_seed | np.append(True, content[1:] != content[:-1])[:len(seed)]
-            lowest = doc[np.flatnonzero(new_run)][np.cumsum(new_run) - 1] if len(doc) else doc
-            group = np.cumsum(new_seed) - 1
-            nth = np.cumsum(new_run) - 1
-            nth = nth - nth[np.flatnonzero(new_seed)][group] if len(doc) else nth
-            copy = doc > lowest
-            sent = ~copy & (nth < 2)
-            bucket = (seed >> np.uint64(32)).astype(np.int64) % buckets
-            short = seed.astype(np.uint32).view(np.int32)
-            rows = []
-            for kind, chosen in ((RESOLVE, sent), (OPEN, ~copy & ~sent), (CUT, copy)):
-                # Only runs to be compared must meet their like; the others are dealt out by document.
-                to = bucket[chosen] if kind == RESOLVE else doc[chosen] % buckets
-                extra = content[chosen] if kind != OPEN else bucket[chosen]
-                rows += _packed(to, kind, short[chosen], extra, doc[chosen], place[chosen])
-            for row in rows:
+            for row in _sent_runs(batch, buckets, length):  # its arrays are gone before the next texts are hashed
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row[0]], pa.int32()), pa.array([row[1]], pa.int32()),
                      *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in row[2:]]],
@@ -159,20 +163,23 @@ def _second_digit(table: pa.Table) -> pa.Table:
         seed, content, doc, start, mark = (
             rows.column(c).combine_chunks().flatten().to_numpy() if len(rows) else np.zeros(0, np.int64)
             for c in ("seeds", "runs", "docs", "starts", "marks"))
-        place = start.astype(np.int64) << 15 | mark
-        key = seed.astype(np.int64) & 0xFFFFFFFF | (content if kind == OPEN else np.full(len(seed), bucket)) << 32
+        del rows
+        order = np.arange(len(seed))
         if kind == RESOLVE and len(seed):
             order = np.lexsort((doc, content, seed))
-            seed, content, doc, place, key = (x[order] for x in (seed, content, doc, place, key))
-            starts = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
-            group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(seed))))
-            mixed = (np.maximum.reduceat(content, starts) != np.minimum.reduceat(content, starts))[group]
-            later = doc > np.minimum.reduceat(doc, starts)[group]
-            parts.append((key[mixed], doc[mixed], place[mixed], np.ones(mixed.sum(), bool)))
-            cut = ~mixed & later
-            parts.append((key[cut], doc[cut], place[cut], np.zeros(cut.sum(), bool)))
-        elif kind != RESOLVE:
-            parts.append((key, doc, place, np.full(len(key), kind == OPEN)))
+            sorted_seed, sorted_content, sorted_doc = seed[order], content[order], doc[order]
+            starts = np.flatnonzero(np.append(True, sorted_seed[1:] != sorted_seed[:-1]))
+            sizes = np.diff(np.append(starts, len(seed)))
+            mixed = np.repeat(np.maximum.reduceat(sorted_content, starts) != np.minimum.reduceat(sorted_content, starts), sizes)
+            later = sorted_doc > np.repeat(np.minimum.reduceat(sorted_doc, starts), sizes)
+            chosen = (order[mixed], True), (order[~mixed & later], False)
+            del sorted_seed, sorted_content, sorted_doc, mixed, later
+        else:
+            chosen = (order, kind == OPEN),
+        for at, is_open in chosen:
+            high = content[at] if kind == OPEN else np.full(len(at), bucket)
+            parts.append((seed[at].astype(np.int64) & 0xFFFFFFFF | high << 32, doc[at],
+                          start[at].astype(np.int64) << 15 | mark[at], np.full(len(at), is_open)))
     return pa.table([pa.array(np.concatenate(x)) for x in zip(*parts)], names=["key", "doc", "place", "open"])
 
 

@@ -8,6 +8,7 @@ import random
 import re
 import tempfile
 import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -95,6 +96,20 @@ def test_runs_of_a_crowded_digit_travel_in_few_pieces():
     assert all(sorted(pieces[doc]) == list(range(31)) for doc in range(len(texts)))
 
 
+def test_first_pass_needs_little_memory_beside_the_texts():
+    draw = np.random.default_rng(8)  # made-up letters; two parts of 2 MB
+    texts = [draw.integers(97, 123, 1000, np.uint8).tobytes().decode() for _ in range(2 * repeated_passages.TASK_ROWS)]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts), pa.array([0] * len(texts))], names=["doc", "text", "tag"])
+    tracemalloc.start()
+    try:
+        sent = sum(len(part.column("docs")[0]) for part in repeated_passages._first_digit(8, 50)([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sent > len(texts)
+    assert peak < 40e6
+
+
 def test_the_largest_shuffle_is_freed_before_the_result_is_read(spark):
     root = spark.conf.get("spark.local.dir", tempfile.gettempdir())
     size = lambda: sum(f.stat().st_size for f in Path(root).glob("blockmgr-*/*/shuffle_*.data"))
