@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from pulseboard.llm.texts import blocks, slices
+from pulseboard.session import limit_batches
 
 # How the vocabulary's authors split texts into words.
 SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 SPLIT_ANY = regex.compile(SPLIT.format(L=r"\p{L}", N=r"\p{N}", S=r"\s"))
 BEYOND_BASIC = re.compile("[\U00010000-\U0010FFFF]")
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
+ENCODED_BYTES = 1 << 18  # splitting makes an object of every word, so few texts at a time
 SHORT_WORDS = (8, 16, 32)
 STEPS_TOGETHER = 32
 NEVER = 1 << 40
@@ -290,6 +292,7 @@ def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text", into:
     started.  A null text counts as empty and has no ids.  A special token's string in a text gives
     that token's id.  A column named ``into`` is replaced; all other columns and rows stay.
     """
+    limit_batches(documents.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
         spec = documents.sparkSession.sparkContext.broadcast(file.read())
     kept = documents.drop(into)
@@ -298,7 +301,7 @@ def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text", into:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = BytePairs(spec.value)  # freed when the task ends
         for batch in batches:
-            for row, data, offsets in blocks(batch.column(place)):
+            for row, data, offsets in blocks(batch.column(place), ENCODED_BYTES):
                 raw, cuts = data.tobytes(), offsets.tolist()
                 ids, upto = tables.encode([raw[a:b].decode() for a, b in zip(cuts, cuts[1:])])
                 yield _with(batch.slice(row, len(cuts) - 1), into,

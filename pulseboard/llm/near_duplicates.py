@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.components import connected
 from pulseboard.llm.texts import blocks, mix, word_bounds, word_hashes
-from pulseboard.session import checkpoint_root
+from pulseboard.session import checkpoint_root, limit_batches
 
 TREES, DEPTH, REGION = 16, 8, 2
 _PERMUTE = np.random.Generator(np.random.PCG64(7)).integers(0, 2 ** 32, (2, TREES * DEPTH), dtype=np.uint32)
@@ -297,6 +297,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, words: int =
     gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
+    limit_batches(documents.sparkSession)
     documents = documents.select("doc_id", "text")
     signed = signatures(documents, words).checkpoint()
     filled = signed.where("n_shingles > 0 and doc_id is not null")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseboard.llm.texts import blocks, mix, slices
-from pulseboard.session import checkpoint_root, shuffles_freed
+from pulseboard.session import checkpoint_root, limit_batches, shuffles_freed
 
 SEED_BYTES = 20
 BUCKET_BYTES = 16 << 20
@@ -298,6 +298,7 @@ def cut_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
 def _cut(documents: DataFrame, length: int, letters: bool) -> DataFrame:
     """``cut_repeats``; with ``letters``, kept_bytes hold whole letters only."""
     checkpoint_root(documents.sparkSession)
+    limit_batches(documents.sparkSession)
     rows = documents.select(F.struct(*[c for c in documents.columns if c not in ("text", "kept_bytes", "cut_spans")]).alias("row"),
                             F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text",
                             F.coalesce(F.pmod(F.xxhash64("text"), F.lit(1024)), F.lit(0)).alias("tag"))

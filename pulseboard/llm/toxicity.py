@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.texts import WORD_PATTERN, slices
-from pulseboard.session import checkpoint_root
+from pulseboard.session import checkpoint_root, limit_batches
 
 # Cyrillic and Greek letters beside the Latin letters they look like, then digits and signs used as letters.
 LOOKALIKES = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "х": "x", "у": "y", "і": "i", "ѕ": "s", "к": "k", "м": "m",
@@ -101,6 +101,7 @@ def match_entries(documents: DataFrame, entries: dict[str, float], harmless: Seq
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.float64())],
                                              names=["row", "words", "weight"])
 
+    limit_batches(documents.sparkSession)
     rows = documents.select(F.struct("*").alias("row"), fold(F.col("text")).alias("folded"), F.coalesce(
         F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).alias("words"))
     return rows.mapInArrow(run, rows.select("row", "words").schema.add("weight", "double"))

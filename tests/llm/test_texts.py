@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pulseboard.llm import bpe, language, mixing, near_duplicates, ngram_model, repeated_passages, toxicity, url_rules
 
@@ -193,6 +194,26 @@ def test_tokens_equal_the_tokenizer_and_decode_to_the_text(documents, empty):
     assert bpe.encode_texts(empty, path).count() == 0
 
 
+def test_long_texts_reach_python_workers_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 50_000).alias("text"))
+    for operator in (lambda: bpe.encode_texts(texts, path), lambda: toxicity.match_entries(texts, {"bad": 1.0}),
+                     lambda: near_duplicates.near_duplicates(texts.limit(1)), lambda: repeated_passages.cut_repeats(texts.limit(1))):
+        spark.conf.unset(setting)
+        operator()
+        found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+        assert sum(found) >= 10_000_000 and max(found) < 5_000_000
+    spark.conf.set(setting, "1000000")
+    bpe.encode_texts(texts, path)
+    assert spark.conf.get(setting) == "1000000"
+    spark.conf.unset(setting)
+
+
 def test_pairs_that_stay_apart_are_those_that_merging_keeps():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tables = bpe.BytePairs(file.read())
